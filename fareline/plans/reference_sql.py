@@ -1,0 +1,187 @@
+"""Reference SQL (DuckDB dialect) for the runs whose result SQL can state.
+
+Each constant computes the same rows as the run of the same name in
+``fareline.plans.runs``, over views named after the tables; the tests compare
+the two.  They are written independently of the Spark operators: windows
+instead of aggregations for the dedup, date arithmetic instead of micro-
+second arithmetic for durations.
+"""
+
+from __future__ import annotations
+
+from fareline.preset import RAW_TRIP_COLUMNS, TRIP_RENAMES, TRIP_TYPES, UNUSED_TRIP_COLUMNS
+
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+_WHOLE = r"^\s*([+-]?\d*)"
+_TS = r"^\s*\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\s*$"
+
+
+def _cast(raw: str, target: str) -> str:
+    c = f'"{raw}"'
+    if target == "int":
+        whole = f"regexp_extract({c}, '{_WHOLE}', 1)"
+        return (f"CASE WHEN regexp_matches({c}, '{_DECIMAL}') THEN "
+                f"(CASE WHEN {whole} IN ('', '+', '-') THEN 0 ELSE TRY_CAST({whole} AS INTEGER) END) END")
+    if target == "double":
+        return f"TRY_CAST({c} AS DOUBLE)"
+    if target == "timestamp":
+        return f"CASE WHEN regexp_matches({c}, '{_TS}') THEN TRY_CAST(trim({c}) AS TIMESTAMP) END"
+    return f"CAST({c} AS VARCHAR)"
+
+
+def _typed_select() -> str:
+    parts = []
+    for raw in RAW_TRIP_COLUMNS:
+        name = TRIP_RENAMES.get(raw, raw)
+        parts.append(f'{_cast(raw, TRIP_TYPES.get(name, "string"))} AS "{name}"')
+    return ",\n    ".join(parts)
+
+
+TYPED = [TRIP_RENAMES.get(c, c) for c in RAW_TRIP_COLUMNS]
+KEPT = [c for c in TYPED if c not in UNUSED_TRIP_COLUMNS]
+DOUBLES = [c for c in TYPED if TRIP_TYPES.get(c) == "double"]
+_COMPLETE = " AND ".join([f'"{c}" IS NOT NULL' for c in TYPED] + [f'NOT isnan("{c}")' for c in DOUBLES])
+_KEY = "pickup_datetime, dropoff_datetime, trip_distance, pickup_location_id, dropoff_location_id"
+_TIE = "index, vendor_id, passenger_count, rate_code_id, payment_type, fare_amount, total_amount"
+_DURATION = ("CAST(epoch_us(date_trunc('second', dropoff_datetime)) - "
+             "epoch_us(date_trunc('second', pickup_datetime)) AS DOUBLE) "
+             "/ CAST(1000000 AS DOUBLE) / CAST(60 AS DOUBLE)")
+
+TYPED_TRIPS_SQL = f"SELECT\n    {_typed_select()}\nFROM raw_trips"
+
+_CHAIN = f"""typed AS ({TYPED_TRIPS_SQL}),
+complete AS (SELECT * FROM typed WHERE {_COMPLETE}),
+filtered AS (
+  SELECT {", ".join(KEPT)} FROM complete
+  WHERE fare_amount > 0 AND fare_amount <= 300
+    AND payment_type IN (1, 2)
+    AND trip_distance > 0 AND trip_distance <= 300),
+deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY {_TIE}) AS rn FROM filtered)
+  WHERE rn = 1),
+timed AS (SELECT *, {_DURATION} AS trip_duration FROM deduped),
+cleaned AS (
+  SELECT * FROM timed
+  WHERE NOT (trip_duration < 10 AND trip_distance < 10 AND fare_amount > 100))"""
+
+RULE_CLEANED_TRIPS_SQL = f"WITH {_CHAIN}\nSELECT * FROM cleaned"
+
+RAW_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows FROM raw_trips"
+
+REMOVAL_REPORT_SQL = f"""WITH {_CHAIN}
+SELECT r.n AS raw_rows, c.n AS clean_rows, r.n - c.n AS removed_rows
+FROM (SELECT CAST(count(*) AS BIGINT) AS n FROM raw_trips) r,
+     (SELECT CAST(count(*) AS BIGINT) AS n FROM cleaned) c"""
+
+CLEANING_FUNNEL_SQL = f"""WITH {_CHAIN},
+stages AS (
+  SELECT 1 AS step, 'raw' AS stage, count(*) AS n FROM raw_trips
+  UNION ALL SELECT 2, 'complete', count(*) FROM complete
+  UNION ALL SELECT 3, 'fare', count(*) FROM complete WHERE fare_amount > 0 AND fare_amount <= 300
+  UNION ALL SELECT 4, 'payment', count(*) FROM complete
+    WHERE fare_amount > 0 AND fare_amount <= 300 AND payment_type IN (1, 2)
+  UNION ALL SELECT 5, 'distance', count(*) FROM filtered
+  UNION ALL SELECT 6, 'dedup', count(*) FROM deduped
+  UNION ALL SELECT 7, 'plausible', count(*) FROM cleaned)
+SELECT CAST(step AS INTEGER) AS step, stage, CAST(n AS BIGINT) AS rows FROM stages"""
+
+REVENUE_PER_VENDOR_SQL = f"""WITH {_CHAIN}
+SELECT vendor_id,
+       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS DOUBLE) / CAST(100 AS DOUBLE) AS revenue
+FROM cleaned WHERE vendor_id IS NOT NULL GROUP BY vendor_id"""
+
+RIDES_PER_HOUR_SQL = f"""WITH {_CHAIN}
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, CAST(count(index) AS BIGINT) AS rides
+FROM cleaned GROUP BY 1"""
+
+_VIEWPORT = "trip_distance BETWEEN 0 AND 200 AND fare_amount BETWEEN 0 AND 300"
+_NORM = ("CASE WHEN trip_duration IS NULL THEN NULL "
+         "ELSE least(greatest((trip_duration - 0) / CAST(120 AS DOUBLE), 0.0), 1.0) END")
+
+DISTANCE_FARE_POINTS_SQL = f"""WITH {_CHAIN}
+SELECT trip_distance, fare_amount FROM cleaned WHERE {_VIEWPORT}"""
+
+DISTANCE_FARE_DURATION_POINTS_SQL = f"""WITH {_CHAIN}
+SELECT trip_distance, fare_amount, trip_duration, {_NORM} AS duration_norm
+FROM cleaned WHERE {_VIEWPORT}"""
+
+_BINS = ("CAST(least(floor(trip_distance / 5), 39) AS INTEGER) AS distance_bin, "
+         "CAST(least(floor(fare_amount / 5), 59) AS INTEGER) AS fare_bin")
+
+DISTANCE_FARE_GRID_SQL = f"""WITH {_CHAIN}
+SELECT distance_bin, fare_bin, CAST(count(*) AS BIGINT) AS trips
+FROM (SELECT {_BINS} FROM cleaned WHERE {_VIEWPORT}) GROUP BY 1, 2"""
+
+DISTANCE_FARE_DURATION_GRID_SQL = f"""WITH {_CHAIN}
+SELECT distance_bin, fare_bin, CAST(count(*) AS BIGINT) AS trips,
+       avg(trip_duration) AS mean_duration, avg(norm) AS mean_norm
+FROM (SELECT {_BINS}, trip_duration, {_NORM} AS norm FROM cleaned WHERE {_VIEWPORT})
+GROUP BY 1, 2"""
+
+CHART_CLIPPING_SQL = f"""WITH {_CHAIN}
+SELECT CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE trip_distance > 200 OR fare_amount > 300) AS BIGINT) AS outside_viewport,
+       CAST(count(*) FILTER (WHERE trip_duration < 0) AS BIGINT) AS negative_duration,
+       CAST(count(*) FILTER (WHERE trip_duration > 120) AS BIGINT) AS over_scale_duration
+FROM cleaned"""
+
+TRIP_INSIGHTS_SQL = f"""WITH {_CHAIN}
+SELECT 'revenue' AS chart, CAST(vendor_id AS DOUBLE) AS x,
+       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS DOUBLE) / CAST(100 AS DOUBLE) AS y,
+       CAST(NULL AS DOUBLE) AS color
+FROM cleaned WHERE vendor_id IS NOT NULL GROUP BY vendor_id
+UNION ALL
+SELECT 'rides', CAST(hour(pickup_datetime) AS DOUBLE), CAST(count(index) AS DOUBLE), NULL
+FROM cleaned GROUP BY hour(pickup_datetime)
+UNION ALL
+SELECT 'points', trip_distance, fare_amount, NULL FROM cleaned
+UNION ALL
+SELECT 'colored', trip_distance, fare_amount, {_NORM} FROM cleaned"""
+
+TYPED_COMPLETE_SQL = f"WITH typed AS ({TYPED_TRIPS_SQL})\nSELECT * FROM typed WHERE {_COMPLETE}"
+
+DEDUPLICATED_TRIPS_SQL = f"""WITH typed AS ({TYPED_TRIPS_SQL}),
+complete AS (SELECT * FROM typed WHERE {_COMPLETE})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY}
+    ORDER BY index, {", ".join(c for c in TYPED if c not in _KEY.split(", ") and c != "index")}) AS rn
+  FROM complete)
+WHERE rn = 1"""
+
+TYPED_WITH_DURATION_SQL = f"""WITH typed AS ({TYPED_TRIPS_SQL})
+SELECT *, {_DURATION} AS trip_duration FROM typed"""
+
+PLAUSIBLE_TYPED_TRIPS_SQL = f"""WITH typed AS ({TYPED_TRIPS_SQL}),
+timed AS (SELECT *, {_DURATION} AS trip_duration FROM typed)
+SELECT * FROM timed
+WHERE (trip_duration < 10 AND trip_distance < 10 AND fare_amount > 100) IS NOT DISTINCT FROM FALSE"""
+
+FARE_RANGE_SQL = f"WITH typed AS ({TYPED_TRIPS_SQL})\nSELECT * FROM typed WHERE fare_amount > 0 AND fare_amount <= 300"
+DISTANCE_RANGE_SQL = (f"WITH typed AS ({TYPED_TRIPS_SQL})\n"
+                      "SELECT * FROM typed WHERE trip_distance > 0 AND trip_distance <= 300")
+CARD_AND_CASH_SQL = f"WITH typed AS ({TYPED_TRIPS_SQL})\nSELECT * FROM typed WHERE payment_type IN (1, 2)"
+UNUSED_DROPPED_SQL = (f"WITH typed AS ({TYPED_TRIPS_SQL})\n"
+                      f"SELECT {', '.join(KEPT)} FROM typed")
+RENAMED_RAW_SQL = "SELECT " + ", ".join(
+    f'"{c}" AS "{TRIP_RENAMES.get(c, c)}"' for c in RAW_TRIP_COLUMNS) + " FROM raw_trips"
+
+DUPLICATE_KEYS_SQL = f"""WITH {_CHAIN}
+SELECT pickup_datetime, dropoff_datetime, trip_distance, pickup_location_id, dropoff_location_id,
+       CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT index) AS BIGINT) AS distinct_index,
+       CAST(min(index) AS INTEGER) AS kept_index
+FROM filtered GROUP BY {_KEY} HAVING count(*) >= 2"""
+
+OUTLIER_FEATURES_SQL = f"""WITH {_CHAIN}
+SELECT index, fare_amount, trip_distance, trip_duration FROM cleaned"""
+
+ENCODED_MESSAGES_SQL = "SELECT encode(concat_ws(',', " + ", ".join(
+    f"coalesce(\"{c}\", '')" for c in RAW_TRIP_COLUMNS) + ")) AS value FROM raw_trips"
+
+QUOTED_ROUND_TRIP_SQL = "SELECT " + ", ".join(
+    f"coalesce(\"{c}\", '') AS \"{c}\"" for c in RAW_TRIP_COLUMNS) + " FROM raw_trips"
+
+RAW_ROWS_SQL = "SELECT * FROM raw_trips"
+
+CLEANED_BY_DAY_SQL = f"""WITH {_CHAIN}
+SELECT *, CAST(pickup_datetime AS DATE) AS pickup_date FROM cleaned"""
