@@ -1,21 +1,21 @@
-"""Durations from zone-less timestamps, free of session time-zone effects."""
+"""Durations from zone-less timestamps, free of session time-zone effects.
+
+Whole seconds are built from the calendar date and the time-of-day fields of
+the wall-clock value, which Spark reads without any zone conversion; the
+sub-second part is simply not used, which truncates to the whole second.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS = 1_000_000
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 of a wall-clock timestamp (floor)."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), ts)
-    return (micros - F.pmod(micros, F.lit(_MICROS))).cast("long") / F.lit(_MICROS)
+    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return (days * F.lit(86400) + F.hour(ts).cast("long") * F.lit(3600)
+            + F.minute(ts).cast("long") * F.lit(60) + F.second(ts).cast("long"))
 
 
 def whole_second_minutes(start: Column, end: Column) -> Column:
@@ -24,8 +24,4 @@ def whole_second_minutes(start: Column, end: Column) -> Column:
     From 00.9 s to 01.1 s this is 1/60; it may be zero or negative and is NULL
     when either end is NULL.  Wall-clock arithmetic: no daylight-saving shift.
     """
-    a = F.timestamp_diff("MICROSECOND", _epoch(), start)
-    b = F.timestamp_diff("MICROSECOND", _epoch(), end)
-    seconds = ((b - F.pmod(b, F.lit(_MICROS))) - (a - F.pmod(a, F.lit(_MICROS)))) \
-        .cast("long") / F.lit(_MICROS)
-    return (seconds / F.lit(60.0)).cast("double")
+    return ((epoch_seconds(end) - epoch_seconds(start)).cast("double") / F.lit(60.0)).cast("double")

@@ -29,8 +29,11 @@ from pyspark.sql.types import (DoubleType, IntegerType, StructField, StructType)
 
 from fareline.operators.quantile import approx_quantile, exact_quantile
 from fareline.preset import (CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES,
+from fareline.workers import ship_by_value
                              OUTLIER_FEATURES)
 
+ship_by_value()
+
 FOREST_SCHEMA = StructType([
     StructField("tree_id", IntegerType()), StructField("node_id", IntegerType()),
     StructField("depth", IntegerType()), StructField("feature", IntegerType()),

@@ -59,19 +59,27 @@ def ensure_text_table(spark: SparkSession, table: str, columns: Sequence[str],
 def append_load(df: DataFrame, table: str, load_id: str) -> None:
     """Append ``df`` to a load-partitioned table as the load ``load_id``.
 
-    Only that load's partition is replaced, so running the same load again
-    (after a failure, or a replayed micro-batch) leaves one copy of its rows.
-    Columns are matched by name.
+    Only that load's partition is replaced (a static-partition INSERT
+    OVERWRITE), so running the same load again, after a failure or for a
+    replayed micro-batch, leaves one copy of its rows.  Columns are matched
+    by name and cast to the table's types.
     """
     spark = df.sparkSession
     target = [f for f in spark.table(table).schema.fields if f.name != LOAD_ID]
     missing = [f.name for f in target if f.name not in df.columns]
     if missing:
         raise ValueError(f"rows lack table columns {missing}")
-    rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target],
-                     F.lit(load_id).alias(LOAD_ID))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(table))
+    if not re.match(r"^[A-Za-z0-9_-]+$", load_id):
+        raise ValueError(f"not a valid load id: {load_id!r}")
+    view = f"_load_{uuid.uuid4().hex[:12]}"
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target]) \
+        .createOrReplaceTempView(view)
+    try:
+        cols = ", ".join(quote_name(f.name) for f in target)
+        spark.sql(f"INSERT OVERWRITE TABLE {qualified(table)} PARTITION ({LOAD_ID} = '{load_id}') "
+                  f"SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def read_text_table(spark: SparkSession, table: str) -> DataFrame:
