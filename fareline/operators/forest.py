@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, StructField, StructType)
 
 from fareline.operators.quantile import approx_quantile, exact_quantile
-from fareline.preset import (CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES,
 from fareline.workers import ship_by_value
+from fareline.preset import (CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES,
                              OUTLIER_FEATURES)
 
 ship_by_value()
@@ -140,25 +140,37 @@ class ForestModel:
         self.path[t[~inner], i[~inner]] = leaf_path[~inner]
         self.norm = average_path(self.psi)
 
+    def arrays(self) -> dict:
+        """The model as plain arrays, the form it is broadcast in."""
+        return {"trees": self.trees, "depth": self.depth, "norm": self.norm,
+                "feature": self.feature, "threshold": self.threshold, "path": self.path}
+
     def score(self, X: np.ndarray) -> np.ndarray:
-        """2^(-mean path length / c(psi)) of each row of X."""
-        if not np.isfinite(X).all():
-            raise ValueError("isolation forest features must be finite and not NULL")
-        rows = np.arange(len(X))
-        total = np.zeros(len(X))
-        for t in range(self.trees):
-            node = np.ones(len(X), dtype=np.int64)
-            for _ in range(self.depth):
-                f = self.feature[t, node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                right = X[rows, np.where(inner, f, 0)] > self.threshold[t, node]
-                node = np.where(inner, 2 * node + right, node)
-            total += self.path[t, node]
-        if self.norm == 0:
-            return np.full(len(X), 0.5)
-        return np.power(2.0, -(total / self.trees) / self.norm)
+        return score_rows(self.arrays(), X)
+
+
+def score_rows(model: dict, X: np.ndarray) -> np.ndarray:
+    """2^(-mean path length / c(psi)) of each row of X under the forest
+    ``model`` (the arrays of ``ForestModel.arrays``), all trees walked level
+    by level for the whole batch at once."""
+    if not np.isfinite(X).all():
+        raise ValueError("isolation forest features must be finite and not NULL")
+    feature, threshold, path = model["feature"], model["threshold"], model["path"]
+    rows = np.arange(len(X))
+    total = np.zeros(len(X))
+    for t in range(model["trees"]):
+        node = np.ones(len(X), dtype=np.int64)
+        for _ in range(model["depth"]):
+            f = feature[t, node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            right = X[rows, np.where(inner, f, 0)] > threshold[t, node]
+            node = np.where(inner, 2 * node + right, node)
+        total += path[t, node]
+    if model["norm"] == 0:
+        return np.full(len(X), 0.5)
+    return np.power(2.0, -(total / model["trees"]) / model["norm"])
 
 
 def load_model(forest: DataFrame, trees: int, sample_size: int) -> ForestModel:
@@ -173,12 +185,12 @@ def load_model(forest: DataFrame, trees: int, sample_size: int) -> ForestModel:
 def score_anomalies(df: DataFrame, model: ForestModel, features: Sequence[str] = OUTLIER_FEATURES,
                     name: str = "anomaly_score") -> DataFrame:
     """Add each row's anomaly score in (0, 1); higher is more anomalous."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = df.sparkSession.sparkContext.broadcast(model.arrays())
 
     @F.pandas_udf("double")
     def score(*cols: pd.Series) -> pd.Series:
         X = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        return pd.Series(shared.value.score(X))
+        return pd.Series(score_rows(shared.value, X))
 
     return df.withColumn(name, score(*[F.col(c).cast("double") for c in features]))
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# One CSV field at the start of the text or after a comma: either quoted, with
-# doubled inner quotes, or a run of non-comma characters.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field, starting at the start of the text or right after a comma
+# (the comma itself is never consumed, so empty fields are found too): either
+# quoted, with doubled inner quotes, or a run of non-comma characters.
+CSV_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
 BOM = "﻿"
 
 

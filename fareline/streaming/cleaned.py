@@ -117,7 +117,12 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
             prev = previous_totals(session, totals, tag, batch_id)
             new = (prev.unionByName(delta_rows).groupBy("chart", "x")
                    .agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents")))
-            append_load(new, totals, f"{tag}-{batch_id:012d}")
+            # The new totals are derived from the table they go into, so they
+            # are staged first; the staging folder is per batch, so a replay
+            # rewrites the same content.
+            staged = f"{totals_location}_staging/{tag}-{batch_id:012d}"
+            new.write.mode("overwrite").parquet(staged)
+            append_load(session.read.parquet(staged), totals, f"{tag}-{batch_id:012d}")
         finally:
             batch.unpersist()
 
