@@ -100,31 +100,31 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        try:
-            append_load(batch, versions, f"{tag}-{batch_id:012d}")
-            add = batch.filter("plausible").select(F.col("vendor_id").alias("v"),
-                                                  F.col("pickup_hour").alias("h"),
-                                                  F.lit(1).alias("n"), F.col("cents").alias("c"))
-            sub = batch.filter("old_plausible").select(F.col("old_vendor_id").alias("v"),
-                                                      F.col("old_pickup_hour").alias("h"),
-                                                      F.lit(-1).alias("n"), (-F.col("old_cents")).alias("c"))
-            deltas = add.unionByName(sub)
-            delta_rows = deltas.groupBy(F.lit("rides").alias("chart"), F.col("h").alias("x")).agg(
-                F.sum("n").alias("rides"), F.lit(0).cast("long").alias("cents")).unionByName(
-                deltas.groupBy(F.lit("revenue").alias("chart"), F.col("v").alias("x")).agg(
-                    F.sum("n").alias("rides"), F.sum("c").alias("cents")))
-            prev = previous_totals(session, totals, tag, batch_id)
-            new = (prev.unionByName(delta_rows).groupBy("chart", "x")
-                   .agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents")))
-            # The new totals are derived from the table they go into, so they
-            # are staged first; the staging folder is per batch, so a replay
-            # rewrites the same content.
-            staged = f"{totals_location}_staging/{tag}-{batch_id:012d}"
-            new.write.mode("overwrite").parquet(staged)
-            append_load(session.read.parquet(staged), totals, f"{tag}-{batch_id:012d}")
-        finally:
-            batch.unpersist()
+        load = f"{tag}-{batch_id:012d}"
+        # The change rows are written once; everything else reads them back,
+        # so the stateful operator runs once per batch.
+        append_load(batch, versions, load)
+        batch = session.table(versions).filter(F.col("load_id") == F.lit(load))
+        add = batch.filter("plausible").select(F.col("vendor_id").alias("v"),
+                                              F.col("pickup_hour").alias("h"),
+                                              F.lit(1).alias("n"), F.col("cents").alias("c"))
+        sub = batch.filter("old_plausible").select(F.col("old_vendor_id").alias("v"),
+                                                  F.col("old_pickup_hour").alias("h"),
+                                                  F.lit(-1).alias("n"), (-F.col("old_cents")).alias("c"))
+        deltas = add.unionByName(sub)
+        delta_rows = deltas.groupBy(F.lit("rides").alias("chart"), F.col("h").alias("x")).agg(
+            F.sum("n").alias("rides"), F.lit(0).cast("long").alias("cents")).unionByName(
+            deltas.groupBy(F.lit("revenue").alias("chart"), F.col("v").alias("x")).agg(
+                F.sum("n").alias("rides"), F.sum("c").alias("cents")))
+        prev = previous_totals(session, totals, tag, batch_id)
+        new = (prev.unionByName(delta_rows).groupBy("chart", "x")
+               .agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents")))
+        # The new totals are derived from the table they go into, so they are
+        # staged first; the staging folder is per batch, so a replay rewrites
+        # the same content.
+        staged = f"{totals_location}_staging/{load}"
+        new.write.mode("overwrite").parquet(staged)
+        append_load(session.read.parquet(staged), totals, load)
 
     query = (changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
