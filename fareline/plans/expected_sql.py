@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the runs whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the runs whose result SQL can state.
 
 Each constant computes the same rows as the run of the same name in
 ``fareline.plans.runs``, over views named after the tables; the tests compare

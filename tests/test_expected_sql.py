@@ -1,10 +1,10 @@
-"""Each run that SQL can state gives the same rows as its reference SQL."""
+"""Each run that SQL can state gives the same rows as its expected-result SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from fareline.plans import reference_sql as S
+from fareline.plans import expected_sql as S
 from fareline.plans import runs
 from tests.compare import assert_same, duckdb_result
 
@@ -43,5 +43,5 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("run,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_matches_reference_sql(spark, sf01, run, sql):
+def test_matches_expected_sql(spark, sf01, run, sql):
     assert_same(run(spark, sf01), duckdb_result(sf01, sql))
