@@ -200,8 +200,9 @@ def write_cleaned_trips_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return T.write_by_day(rule_cleaned(spark, folder), ws.path("cleaned_by_day"))
 
 
-def read_raw_trips_parallel(spark: SparkSession, folder: str, slices: int = 8) -> DataFrame:
-    return T.read_parquet_slices(spark, f"{folder}/raw_trips.parquet", slices)
+def read_raw_trips_parallel(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table read in parallel byte-range slices of its files."""
+    return T.read_parquet_slices(spark, f"{folder}/raw_trips.parquet")
 
 
 # --- message bodies ----------------------------------------------------------------

@@ -143,11 +143,11 @@ def read_jdbc_slices(spark: SparkSession, table: str, jdbc: dict, slice_expr: st
     return spark.read.jdbc(jdbc["url"], table, predicates=preds, properties=props)
 
 
-def read_parquet_slices(spark: SparkSession, path: str, slices: int) -> DataFrame:
-    """Read a Parquet table as exactly ``slices`` parallel partitions.
+def read_parquet_slices(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table in parallel slices without a split column.
 
-    Files are split by byte ranges, so no column has to serve as a split
-    column; the partitions are then rebalanced without a key, and every row is
-    read once whatever ``slices`` is.
+    The scan itself cuts the files into byte-range slices (up to
+    ``spark.sql.files.maxPartitionBytes`` each), one task per slice, and
+    every row belongs to exactly one slice; no shuffle is added.
     """
-    return spark.read.parquet(path).repartition(slices)
+    return spark.read.parquet(path)

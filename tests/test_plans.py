@@ -22,3 +22,17 @@ def test_chart_points_read_only_their_columns(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_trips.parquet")
     text = plan(scatter_points(clean_trip_rules(raw)))
     assert "ReadSchema" in text
+
+
+def test_parallel_read_returns_every_row_once(spark, sf01):
+    from fareline.sources.tables import read_parquet_slices
+    path = f"{sf01}/raw_trips.parquet"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        sliced = read_parquet_slices(spark, path)
+        assert sliced.rdd.getNumPartitions() > 1
+        def rows(df):
+            return sorted(tuple("\0" if v is None else v for v in r) for r in df.collect())
+        assert rows(sliced) == rows(spark.read.parquet(path).coalesce(1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
