@@ -26,15 +26,15 @@ def cents(amount: Column) -> Column:
 
 def revenue_by(df: DataFrame, key: str = "vendor_id", amount: str = "total_amount",
                name: str = "revenue") -> DataFrame:
-    """Sum of ``amount`` per non-NULL ``key``, exact to the cent, by key.
+    """Sum of ``amount`` per non-NULL ``key``, exact to the cent (one row per
+    key, unordered: sorting a handful of rows is left to the reader).
 
     The sum is taken in integer cents (partial sums combine map-side before
     the shuffle), then returned in currency units as a double.
     """
     return (df.filter(F.col(key).isNotNull())
             .groupBy(key)
-            .agg((F.coalesce(F.sum(cents(F.col(amount))), F.lit(0)) / F.lit(100.0)).alias(name))
-            .orderBy(key))
+            .agg((F.coalesce(F.sum(cents(F.col(amount))), F.lit(0)) / F.lit(100.0)).alias(name)))
 
 
 def count_by_hour(df: DataFrame, ts: str = "pickup_datetime", counted: str = "index",
@@ -45,8 +45,7 @@ def count_by_hour(df: DataFrame, ts: str = "pickup_datetime", counted: str = "in
     """
     return (df.filter(F.col(ts).isNotNull())
             .groupBy(F.hour(ts).cast("int").alias(hour_name))
-            .agg(F.count(counted).cast("long").alias(name))
-            .orderBy(hour_name))
+            .agg(F.count(counted).cast("long").alias(name)))
 
 
 def in_viewport(x: Column, y: Column, xlim=VIEWPORT_DISTANCE, ylim=VIEWPORT_FARE) -> Column:
@@ -87,7 +86,7 @@ def binned_points(df: DataFrame, x: str = "trip_distance", y: str = "fare_amount
     aggs = [F.count(F.lit(1)).cast("long").alias("trips")]
     if color:
         aggs += [F.avg(color).alias("mean_duration"), F.avg("_norm").alias("mean_norm")]
-    return cells.groupBy(x_bin, y_bin).agg(*aggs).orderBy(x_bin, y_bin)
+    return cells.groupBy(x_bin, y_bin).agg(*aggs)
 
 
 def chart_clipping(df: DataFrame, xlim=VIEWPORT_DISTANCE, ylim=VIEWPORT_FARE,
