@@ -36,3 +36,20 @@ def test_parallel_read_returns_every_row_once(spark, sf01):
         assert rows(sliced) == rows(spark.read.parquet(path).coalesce(1))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_date_filter_reads_only_its_folders(spark, sf001, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fareline.sources.tables import write_by_day
+    raw = spark.read.parquet(f"{sf001}/raw_trips.parquet")
+    clean = clean_trip_rules(raw)
+    table = write_by_day(clean, f"{scratch}/by_day")
+    day = dt.date(2024, 1, 15)
+    picked = table.filter(F.col("pickup_date") == F.lit(day))
+    text = plan(picked)
+    assert "PartitionFilters: [isnotnull(pickup_date" in text
+    assert picked.count() == clean.filter(F.to_date("pickup_datetime") == F.lit(day)).count()
+    assert table.count() == clean.count()
