@@ -108,3 +108,18 @@ def test_exact_quantile_matches_numpy(spark):
     t = approx_quantile(df, "v", 0.95)
     rank = (values <= t).mean()
     assert abs(rank - 0.95) <= 0.001 + (values == t).mean()
+
+
+def test_approximate_labels_close_to_exact(spark, sf01):
+    from fareline.plans import runs
+    exact = runs.label_trip_outliers(spark, sf01).toPandas()
+    approx = runs.label_trip_outliers_approx(spark, sf01).toPandas()
+    n = len(exact)
+    share = lambda df: (df["outlier_prediction"] == -1).mean()
+    scores = exact["anomaly_score"].to_numpy()
+    ties = (approx["anomaly_score"] == approx.loc[approx.outlier_prediction == 1, "anomaly_score"].max()).mean()
+    assert abs(share(exact) - share(approx)) <= 0.001 + ties + 1 / n
+    p99, p90 = np.percentile(scores, 99), np.percentile(scores, 90)
+    assert (approx.loc[approx.anomaly_score > p99, "outlier_prediction"] == -1).all()
+    assert (approx.loc[approx.anomaly_score < p90, "outlier_prediction"] == 1).all()
+    assert share(exact) <= math.ceil(0.05 * (n - 1)) / n
