@@ -116,6 +116,8 @@ def removal_reasons(raw: DataFrame, row_id: Sequence[str],
     """Every raw row that the cleaning removes, text unchanged, with the first
     rule that removed it.
 
+    Among rows tied on the row number and the cleaned columns, the one with
+    the smallest raw text is kept, so the choice depends only on content.
     ``row_id`` names columns that identify one raw row (for Parquet files the
     file path and row index of ``_metadata``); they pick exactly one kept row
     among identical copies.  The kept row of each key is found by an
@@ -150,8 +152,8 @@ def removal_reasons(raw: DataFrame, row_id: Sequence[str],
     key = list(rules.key)
     rest = [c for c in passing.columns if c not in key and c not in (rules.order_by, "_raw", "_id")]
     keepers = (passing.groupBy(*key)
-               .agg(F.min(F.struct(F.col(rules.order_by), *[F.col(c) for c in rest], F.col("_id")))
-                    .alias("_keeper"))
+               .agg(F.min(F.struct(F.col(rules.order_by), *[F.col(c) for c in rest],
+                                   F.col("_raw"), F.col("_id"))).alias("_keeper"))
                .select(*key, F.col("_keeper._id").alias("_kept_id")))
     judged = with_duration(passing.join(keepers, on=key, how="inner"),
                            "pickup_datetime", "dropoff_datetime")

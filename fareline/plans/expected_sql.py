@@ -49,7 +49,10 @@ _DURATION = ("CAST(epoch_us(date_trunc('second', dropoff_datetime)) - "
 
 TYPED_TRIPS_SQL = f"SELECT\n    {_typed_select()}\nFROM raw_trips"
 
-_CHAIN = f"""typed AS ({TYPED_TRIPS_SQL}),
+
+def _chain(source: str = "raw_trips") -> str:
+    """CTEs typed .. cleaned over a relation of raw text trip rows."""
+    return f"""typed AS (SELECT\n    {_typed_select()}\nFROM {source}),
 complete AS (SELECT * FROM typed WHERE {_COMPLETE}),
 filtered AS (
   SELECT {", ".join(KEPT)} FROM complete
@@ -65,6 +68,9 @@ cleaned AS (
   SELECT * FROM timed
   WHERE NOT (trip_duration < 10 AND trip_distance < 10 AND fare_amount > 100))"""
 
+
+_CHAIN = _chain()
+
 RULE_CLEANED_TRIPS_SQL = f"WITH {_CHAIN}\nSELECT * FROM cleaned"
 
 RAW_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows FROM raw_trips"
@@ -185,3 +191,154 @@ RAW_ROWS_SQL = "SELECT * FROM raw_trips"
 
 CLEANED_BY_DAY_SQL = f"""WITH {_CHAIN}
 SELECT *, CAST(pickup_datetime AS DATE) AS pickup_date FROM cleaned"""
+
+
+# --- messages -----------------------------------------------------------------
+
+_FIELDS = ", ".join(f'f[{i + 1}] AS "{c}"' for i, c in enumerate(RAW_TRIP_COLUMNS))
+_MESSAGES = f"""hdr AS (
+  SELECT decode(value) AS h FROM trip_messages WHERE "offset" = 0 ORDER BY "partition" LIMIT 1),
+msgs AS (
+  SELECT "partition", "offset", value, try(decode(coalesce(value, ''::BLOB))) AS txt FROM trip_messages),
+cls AS (
+  SELECT m.*, string_split(txt, ',') AS f,
+         CASE WHEN txt IS NULL THEN 'reject' WHEN txt = hdr.h THEN 'header'
+              WHEN len(string_split(txt, ',')) = {len(RAW_TRIP_COLUMNS)} THEN 'row'
+              ELSE 'reject' END AS kind
+  FROM msgs m, hdr),
+decoded AS (SELECT {_FIELDS} FROM cls WHERE kind = 'row')"""
+
+DECODED_MESSAGES_SQL = f"""WITH {_MESSAGES}
+SELECT "partition", "offset", {_FIELDS} FROM cls WHERE kind = 'row'"""
+
+DECODED_ROWS_SQL = f"WITH {_MESSAGES}\nSELECT * FROM decoded"
+
+REJECTED_MESSAGES_SQL = f"""WITH {_MESSAGES}
+SELECT "partition", "offset", value,
+       CASE WHEN txt IS NULL THEN 'invalid_utf8' ELSE 'field_count' END AS reason,
+       CAST(CASE WHEN txt IS NULL THEN NULL ELSE len(f) END AS INTEGER) AS field_count
+FROM cls WHERE kind = 'reject'"""
+
+INGEST_COUNTS_SQL = f"""WITH {_MESSAGES}
+SELECT CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE kind = 'header') AS BIGINT) AS header_messages,
+       CAST(count(*) FILTER (WHERE kind = 'row') AS BIGINT) AS loaded_rows,
+       CAST(count(*) FILTER (WHERE kind = 'reject') AS BIGINT) AS rejected_messages
+FROM cls"""
+
+MESSAGE_HEADER_SQL = f"""WITH {_MESSAGES}
+SELECT CAST(i AS INTEGER) AS position, string_split(h, ',')[i] AS raw_name,
+       lower(string_split(h, ',')[i]) AS column_name, 'string' AS data_type
+FROM hdr, range(1, len(string_split(h, ',')) + 1) t(i)"""
+
+RAW_TABLE_COLUMNS_SQL = f"""WITH {_MESSAGES}
+SELECT CAST(i AS INTEGER) AS position, lower(string_split(h, ',')[i]) AS column_name,
+       'string' AS data_type
+FROM hdr, range(1, len(string_split(h, ',')) + 1) t(i)"""
+
+RAW_PLUS_DECODED_SQL = f"""WITH {_MESSAGES}
+SELECT * FROM raw_trips UNION ALL SELECT * FROM decoded"""
+
+TOPIC_MESSAGES_SQL = 'SELECT "partition", "offset", ts, value FROM trip_messages'
+
+STREAM_CLEANED_TRIPS_SQL = f"WITH {_MESSAGES},\n{_chain('decoded')}\nSELECT * FROM cleaned"
+
+STREAM_RIDES_PER_HOUR_SQL = f"""WITH {_MESSAGES},
+{_chain('decoded')}
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, CAST(count(index) AS BIGINT) AS rides
+FROM cleaned GROUP BY 1"""
+
+STREAM_REVENUE_PER_VENDOR_SQL = f"""WITH {_MESSAGES},
+{_chain('decoded')}
+SELECT vendor_id,
+       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS DOUBLE) / CAST(100 AS DOUBLE) AS revenue
+FROM cleaned WHERE vendor_id IS NOT NULL GROUP BY vendor_id"""
+
+# --- CSV lines --------------------------------------------------------------------
+
+# Every field is matched together with the comma before it, on the line with
+# one comma put in front, so empty fields need no special case.
+_UNQUOTE = ("lambda x: CASE WHEN length(x) >= 2 AND x LIKE '\"%\"' "
+            "THEN replace(x[2:-2], '\"\"', '\"') ELSE x END")
+_CSV = f"""lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS l FROM trip_csv_lines),
+recs AS (
+  SELECT file_name, line_no,
+         list_transform(regexp_extract_all(',' || l, ',("(?:[^"]|"")*"|[^,]*)', 1), {_UNQUOTE}) AS f
+  FROM lines WHERE line_no > 1 AND l <> ''),
+first_header AS (
+  SELECT regexp_replace(l, '^\\x{{FEFF}}', '') AS h FROM lines WHERE line_no = 1
+  ORDER BY file_name LIMIT 1)"""
+
+CSV_RECORDS_SQL = f"""WITH {_CSV}
+SELECT {", ".join(f"coalesce(f[{i + 1}], '') AS \"{c}\"" for i, c in enumerate(RAW_TRIP_COLUMNS))}
+FROM recs"""
+
+PUBLISHED_MESSAGES_SQL = f"""WITH {_CSV}
+SELECT encode(h) AS value FROM first_header
+UNION ALL
+SELECT encode(array_to_string(f, ',')) AS value FROM recs"""
+
+INGESTED_CSV_SQL = f"""WITH {_CSV},
+joined AS (SELECT string_split(array_to_string(f, ','), ',') AS f,
+                  array_to_string(f, ',') AS txt FROM recs)
+SELECT {_FIELDS} FROM joined, first_header
+WHERE len(f) = {len(RAW_TRIP_COLUMNS)} AND txt <> h"""
+
+# --- quality reports -----------------------------------------------------------------
+
+
+def _failure_counts() -> str:
+    parts = []
+    for raw in RAW_TRIP_COLUMNS:
+        name = TRIP_RENAMES.get(raw, raw)
+        target = TRIP_TYPES.get(name, "string")
+        cast = _cast(raw, target)
+        nan = f"isnan({cast})" if target == "double" else "false"
+        failed = (f'"{raw}" IS NOT NULL AND trim("{raw}") <> \'\' AND ({cast}) IS NULL'
+                  if target != "string" else "false")
+        parts.append(
+            f"SELECT '{raw}' AS column_name, '{target}' AS target_type, "
+            f"CAST(count(*) FILTER (WHERE \"{raw}\" IS NULL) AS BIGINT) AS null_values, "
+            f"CAST(count(*) FILTER (WHERE trim(\"{raw}\") = '') AS BIGINT) AS empty_values, "
+            f"CAST(count(*) FILTER (WHERE {nan}) AS BIGINT) AS nan_values, "
+            f"CAST(count(*) FILTER (WHERE {failed}) AS BIGINT) AS failed_values FROM raw_trips")
+    return "\nUNION ALL\n".join(parts)
+
+
+CAST_FAILURES_SQL = _failure_counts()
+
+
+def _removal_reasons() -> str:
+    raw_cols = ", ".join(f'"{c}"' for c in RAW_TRIP_COLUMNS)
+    typed = ",\n    ".join(
+        f'{_cast(c, TRIP_TYPES.get(TRIP_RENAMES.get(c, c), "string"))} AS "t_{TRIP_RENAMES.get(c, c)}"'
+        for c in RAW_TRIP_COLUMNS)
+    complete = " AND ".join([f'"t_{c}" IS NOT NULL' for c in TYPED] + [f'NOT isnan("t_{c}")' for c in DOUBLES])
+    key = ", ".join(f"t_{k}" for k in _KEY.split(", "))
+    tie = ", ".join(f"t_{k}" for k in _TIE.split(", "))
+    duration = _DURATION.replace("dropoff_datetime", "t_dropoff_datetime").replace(
+        "pickup_datetime", "t_pickup_datetime")
+    return f"""WITH tagged AS (
+  SELECT {raw_cols},
+    {typed}
+  FROM raw_trips),
+staged AS (
+  SELECT *, CASE WHEN NOT ({complete}) THEN 'incomplete'
+                 WHEN NOT (t_fare_amount > 0 AND t_fare_amount <= 300) THEN 'fare'
+                 WHEN NOT (t_payment_type IN (1, 2)) THEN 'payment'
+                 WHEN NOT (t_trip_distance > 0 AND t_trip_distance <= 300) THEN 'distance'
+            END AS reason
+  FROM tagged),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {tie}, {raw_cols}) AS rn,
+         {duration} AS dur
+  FROM staged WHERE reason IS NULL)
+SELECT {raw_cols}, reason FROM staged WHERE reason IS NOT NULL
+UNION ALL
+SELECT {raw_cols}, CASE WHEN rn > 1 THEN 'duplicate' ELSE 'implausible' END AS reason
+FROM ranked
+WHERE rn > 1 OR (dur < 10 AND t_trip_distance < 10 AND t_fare_amount > 100)"""
+
+
+REMOVAL_REASONS_SQL = _removal_reasons()

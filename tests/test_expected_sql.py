@@ -6,6 +6,7 @@ import pytest
 
 from fareline.plans import expected_sql as S
 from fareline.plans import runs
+from fareline.plans import topic_runs as TR
 from tests.compare import assert_same, duckdb_result
 
 PAIRS = [
@@ -39,6 +40,23 @@ PAIRS = [
     (runs.read_raw_trips_parallel, S.RAW_ROWS_SQL),
     (runs.encode_trip_messages, S.ENCODED_MESSAGES_SQL),
     (runs.quoted_message_round_trip, S.QUOTED_ROUND_TRIP_SQL),
+    (runs.cast_failure_counts, S.CAST_FAILURES_SQL),
+    (runs.removed_trip_reasons, S.REMOVAL_REASONS_SQL),
+    (TR.read_trip_messages, S.TOPIC_MESSAGES_SQL),
+    (TR.trip_message_header, S.MESSAGE_HEADER_SQL),
+    (TR.decode_trip_messages, S.DECODED_MESSAGES_SQL),
+    (TR.quarantine_bad_messages, S.REJECTED_MESSAGES_SQL),
+    (TR.normalize_trip_columns, S.DECODED_ROWS_SQL),
+    (TR.ingest_counts, S.INGEST_COUNTS_SQL),
+    (TR.create_raw_trip_table, S.RAW_TABLE_COLUMNS_SQL),
+    (TR.append_raw_trips, S.RAW_PLUS_DECODED_SQL),
+    (TR.consume_trip_topic, S.DECODED_ROWS_SQL),
+    (TR.clean_trip_topic, S.STREAM_CLEANED_TRIPS_SQL),
+    (TR.stream_rides_per_hour, S.STREAM_RIDES_PER_HOUR_SQL),
+    (TR.stream_revenue_per_vendor, S.STREAM_REVENUE_PER_VENDOR_SQL),
+    (TR.read_trip_csv, S.CSV_RECORDS_SQL),
+    (TR.publish_trip_csv, S.PUBLISHED_MESSAGES_SQL),
+    (TR.ingest_trip_csv, S.INGESTED_CSV_SQL),
 ]
 
 
