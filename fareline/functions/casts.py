@@ -7,11 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, then digits with an optional fraction, or a
-# point and digits; surrounding white space allowed.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
-# The sign and the digits before the decimal point.
-WHOLE_PART = r"^\s*([+-]?\d*)"
+# Characters a decimal number may consist of (surrounding spaces included).
+DECIMAL_CHARS = "0123456789+-. "
 # Wall-clock timestamp text: yyyy-MM-dd HH:mm:ss with an optional fraction.
 TIMESTAMP_TEXT = r"^\s*\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\s*$"
 
@@ -19,13 +16,18 @@ TIMESTAMP_TEXT = r"^\s*\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\s*$"
 def lenient_int(text: Column) -> Column:
     """Text to a 32-bit int, truncating any fraction toward zero.
 
-    ``'2'`` -> 2, ``'1.0'`` -> 1, ``'-1.9'`` -> -1, ``'.5'`` -> 0; exponents,
-    words, ``''`` and values beyond 32 bits give NULL.  The fraction is cut off
-    as text, so no double rounding is involved.
+    ``'2'`` -> 2, ``'1.0'`` -> 1, ``'-1.9'`` -> -1, ``'.5'`` -> 0, spaces around
+    allowed; exponents, words, ``''`` and values beyond 32 bits give NULL.
+
+    The text must consist of sign, digit, point and space characters only and
+    read as a decimal number; the value is then its whole part, cut off as
+    text, so no rounding is involved.  No regular expression is evaluated.
     """
-    whole = F.regexp_extract(text, WHOLE_PART, 1)
-    as_int = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
-    return F.when(text.rlike(DECIMAL_TEXT), as_int).otherwise(F.lit(None).cast("int"))
+    plain = F.translate(text, DECIMAL_CHARS, "") == F.lit("")
+    valid = plain & text.try_cast("decimal(38,18)").isNotNull()
+    whole = F.trim(F.substring_index(text, ".", 1))
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(valid, value).otherwise(F.lit(None).cast("int"))
 
 
 def lenient_double(text: Column) -> Column:
