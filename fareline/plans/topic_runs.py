@@ -122,7 +122,7 @@ def _clean_stream(spark: SparkSession, folder: str) -> Workspace:
     text, names = _header(spark, folder)
     SC.clean_topic_stream(spark, trip_topic(folder), text, names, ws.table("versions"),
                           ws.path("versions"), ws.table("totals"), ws.path("totals"),
-                          ws.path("rejects"), ws.path("checkpoint"))
+                          ws.table("rejects"), ws.path("rejects"), ws.path("checkpoint"))
     return ws
 
 

@@ -36,17 +36,20 @@ def ensure_database(spark: SparkSession, name: str, location: str) -> str:
 
 
 def ensure_table(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]],
-                 location: str) -> list[tuple[int, str, str]]:
+                 location: str, partitions: Sequence[tuple[str, str]] = ()) -> list[tuple[int, str, str]]:
     """Create a load-partitioned table of (name, SQL type) columns unless one
     exists; an existing table is never dropped, emptied or altered.
 
-    Returns the table's columns afterwards as (position, name, type), the load
-    partition column excluded.
+    ``partitions`` adds partition columns below ``load_id`` (filled from the
+    rows at each load).  Returns the table's data columns afterwards as
+    (position, name, type).
     """
-    cols = ", ".join(f"{quote_name(c)} {t}" for c, t in columns)
+    cols = ", ".join(f"{quote_name(c)} {t}" for c, t in list(columns) + list(partitions))
+    parts = ", ".join([LOAD_ID] + [quote_name(c) for c, _ in partitions])
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(table)} ({cols}, {LOAD_ID} STRING) "
-              f"USING parquet PARTITIONED BY ({LOAD_ID}) LOCATION '{location}'")
-    fields = [f for f in spark.table(table).schema.fields if f.name != LOAD_ID]
+              f"USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'")
+    skip = {LOAD_ID, *[c for c, _ in partitions]}
+    fields = [f for f in spark.table(table).schema.fields if f.name not in skip]
     return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
 
 
@@ -56,27 +59,32 @@ def ensure_text_table(spark: SparkSession, table: str, columns: Sequence[str],
     return ensure_table(spark, table, [(c, "STRING") for c in columns], location)
 
 
-def append_load(df: DataFrame, table: str, load_id: str) -> None:
+def append_load(df: DataFrame, table: str, load_id: str, partitions: Sequence[str] = ()) -> None:
     """Append ``df`` to a load-partitioned table as the load ``load_id``.
 
-    Only that load's partition is replaced (a static-partition INSERT
-    OVERWRITE), so running the same load again, after a failure or for a
+    Only that load's partitions are replaced (INSERT OVERWRITE with a static
+    ``load_id``), so running the same load again, after a failure or for a
     replayed micro-batch, leaves one copy of its rows.  Columns are matched
-    by name and cast to the table's types.
+    by name and cast to the table's types; ``partitions`` are the further
+    partition columns, taken from the rows.
     """
     spark = df.sparkSession
-    target = [f for f in spark.table(table).schema.fields if f.name != LOAD_ID]
-    missing = [f.name for f in target if f.name not in df.columns]
+    skip = {LOAD_ID, *partitions}
+    fields = spark.table(table).schema.fields
+    target = [f for f in fields if f.name not in skip]
+    extra = [f for f in fields if f.name in partitions]
+    missing = [f.name for f in target + extra if f.name not in df.columns]
     if missing:
         raise ValueError(f"rows lack table columns {missing}")
     if not re.match(r"^[A-Za-z0-9_-]+$", load_id):
         raise ValueError(f"not a valid load id: {load_id!r}")
     view = f"_load_{uuid.uuid4().hex[:12]}"
-    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target]) \
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target + extra]) \
         .createOrReplaceTempView(view)
     try:
-        cols = ", ".join(quote_name(f.name) for f in target)
-        spark.sql(f"INSERT OVERWRITE TABLE {qualified(table)} PARTITION ({LOAD_ID} = '{load_id}') "
+        cols = ", ".join(quote_name(f.name) for f in target + extra)
+        spec = ", ".join([f"{LOAD_ID} = '{load_id}'"] + [quote_name(f.name) for f in extra])
+        spark.sql(f"INSERT OVERWRITE TABLE {qualified(table)} PARTITION ({spec}) "
                   f"SELECT {cols} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)

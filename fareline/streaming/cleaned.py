@@ -1,133 +1,151 @@
 """Rule-cleaned trips kept up to date from a message stream.
 
-Decoded rows are typed and filtered per row; then one stateful operator per
-trip key remembers the kept row (the lowest row number, ties broken by the
-remaining columns, as in the batch job).  Whenever a key's kept row changes,
-it emits the new row together with what the old one contributed.  From those
-change rows each micro-batch
-
-* appends the new kept rows to a versions table (the cleaned trips are, per
-  key, the version with the lowest row number), and
-* adds the retraction of the old row and the addition of the new one to the
-  rides-per-hour and revenue-per-vendor totals.
-
-Totals are stored per batch number and computed from the previous batch's
-totals, so a replayed batch gives the same totals and never counts twice.
+The stream itself is stateless; the kept row of every trip key lives in a
+versions table, partitioned by load and pickup month.  Each micro-batch
+
+1. decodes, types and filters its messages and reduces them to the best row
+   per trip key (lowest row number, ties broken by the other cleaned columns,
+   as in the batch job), an aggregation that combines before its shuffle;
+2. looks up the keys' previous best rows, reading only the pickup-month
+   partitions the batch touches;
+3. appends a version for every key whose kept row changed, carrying what the
+   old row contributed; and
+4. adds the retraction of old rows and the addition of new ones to the
+   rides-per-hour and revenue-per-vendor totals.
+
+The cleaned trips are, per key, the version with the lowest row number.  The
+batch's own load is excluded from the look-ups and the totals are stored per
+batch number, so a replayed batch writes the same rows and never counts
+twice.  Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fareline.operators.clean import pre_dedup_trips, short_expensive, typed_trips, with_duration
 from fareline.operators.insights import cents
 from fareline.preset import DEFAULT_RULES, TripRules
-from fareline.sources.messages import classify_messages, decoded_rows
-from fareline.sources.tables import append_load, ensure_table
+from fareline.sources.messages import classify_messages, decoded_rows, rejected
+from fareline.sources.tables import LOAD_ID, append_load, ensure_table
 from fareline.sources.topic import Topic, read_topic
-from fareline.streaming.ingest import stream_tag
-from fareline.workers import ship_by_value
-
-ship_by_value()
+from fareline.streaming.ingest import REJECT_COLUMNS, stream_tag
 
 KEY_TYPES = [("pickup_datetime", "TIMESTAMP_NTZ"), ("dropoff_datetime", "TIMESTAMP_NTZ"),
              ("trip_distance", "DOUBLE"), ("pickup_location_id", "INT"),
              ("dropoff_location_id", "INT")]
+KEY = [c for c, _ in KEY_TYPES]
 ORDER = ["index", "vendor_id", "passenger_count", "rate_code_id", "payment_type",
          "fare_amount", "total_amount"]
 ORDER_TYPES = ["INT", "INT", "INT", "INT", "INT", "DOUBLE", "DOUBLE"]
-STATE_SCHEMA = ", ".join(f"{c} {t.lower()}" for c, t in zip(ORDER, ORDER_TYPES)) \
-    + ", pickup_hour int, cents long, plausible boolean"
 CHANGE_COLUMNS = (KEY_TYPES + list(zip(ORDER, ORDER_TYPES))
                   + [("trip_duration", "DOUBLE"), ("pickup_hour", "INT"), ("cents", "BIGINT"),
                      ("plausible", "BOOLEAN"), ("old_vendor_id", "INT"), ("old_pickup_hour", "INT"),
                      ("old_cents", "BIGINT"), ("old_plausible", "BOOLEAN")])
-CHANGE_SCHEMA = ", ".join(f"{c} {t.lower()}" for c, t in CHANGE_COLUMNS)
+MONTH_PARTITION = [("pickup_month", "STRING")]
 TOTAL_COLUMNS = [("chart", "STRING"), ("x", "INT"), ("rides", "BIGINT"), ("cents", "BIGINT")]
-
-
-def _track_kept_row(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per trip key: keep the lowest-ordered row; on a change emit the new
-    row and the old row's contribution."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(ORDER, kind="mergesort")
-    best = rows.iloc[0]
-    new = tuple(int(best[c]) if t == "INT" else float(best[c]) for c, t in zip(ORDER, ORDER_TYPES))
-    old = state.get if state.exists else None
-    if old is not None and tuple(old[:len(ORDER)]) <= new:
-        return
-    out = {name: [key[i]] for i, (name, _) in enumerate(KEY_TYPES)}
-    for c in ORDER + ["trip_duration", "pickup_hour", "cents", "plausible"]:
-        out[c] = [best[c]]
-    out["old_vendor_id"] = [old[1] if old is not None else None]
-    out["old_pickup_hour"] = [old[len(ORDER)] if old is not None else None]
-    out["old_cents"] = [old[len(ORDER) + 1] if old is not None else None]
-    out["old_plausible"] = [old[len(ORDER) + 2] if old is not None else None]
-    state.update(new + (int(best["pickup_hour"]), int(best["cents"]), bool(best["plausible"])))
-    yield pd.DataFrame(out)
-
-
-def kept_row_changes(pre: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Stream of kept-row changes per trip key, from pre-dedup trips."""
-    prepared = with_duration(pre, "pickup_datetime", "dropoff_datetime").select(
-        *[c for c, _ in KEY_TYPES], *ORDER, "trip_duration",
-        F.hour("pickup_datetime").cast("int").alias("pickup_hour"),
-        cents(F.col("total_amount")).alias("cents"),
-        F.coalesce(~short_expensive(rules), F.lit(False)).alias("plausible"))
-    return prepared.groupBy(*[c for c, _ in KEY_TYPES]).applyInPandasWithState(
-        _track_kept_row, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+PAYLOAD = ORDER + ["trip_duration", "pickup_hour", "cents", "plausible"]
+
+
+def prepared_trips(pre: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Pre-dedup trips with what the reports need: duration, pickup hour and
+    month, total in cents and the plausibility verdict."""
+    timed = with_duration(pre, "pickup_datetime", "dropoff_datetime")
+    return timed.select(*KEY, *ORDER, "trip_duration",
+                        F.hour("pickup_datetime").cast("int").alias("pickup_hour"),
+                        cents(F.col("total_amount")).alias("cents"),
+                        F.coalesce(~short_expensive(rules), F.lit(False)).alias("plausible"),
+                        F.date_format(F.to_date("pickup_datetime"), "yyyy-MM").alias("pickup_month"))
+
+
+def best_per_key(trips: DataFrame) -> DataFrame:
+    """One row per trip key: the lowest by row number and cleaned columns."""
+    best = trips.groupBy(*KEY, "pickup_month").agg(
+        F.min(F.struct(*[F.col(c) for c in PAYLOAD])).alias("b"))
+    return best.select(*KEY, "pickup_month", *[F.col(f"b.{c}").alias(c) for c in PAYLOAD])
+
+
+def kept_row_changes(batch_best: DataFrame, previous: DataFrame) -> DataFrame:
+    """Keys whose kept row changes: the new row and the old row's share.
+
+    ``previous`` holds earlier versions of (at least) the batch's keys."""
+    old = (previous.groupBy(*KEY).agg(F.min(F.struct(*[F.col(c) for c in PAYLOAD])).alias("o")))
+    joined = batch_best.join(old, on=KEY, how="left")
+    new_order = F.struct(*[F.col(c) for c in ORDER])
+    old_order = F.struct(*[F.col(f"o.{c}") for c in ORDER])
+    changed = joined.filter(F.col("o").isNull() | (new_order < old_order))
+    return changed.select(*KEY, *PAYLOAD, "pickup_month",
+                          F.col("o.vendor_id").alias("old_vendor_id"),
+                          F.col("o.pickup_hour").alias("old_pickup_hour"),
+                          F.col("o.cents").alias("old_cents"),
+                          F.col("o.plausible").alias("old_plausible"))
+
+
+def total_deltas(changes: DataFrame) -> DataFrame:
+    """(chart, x, rides, cents) changes of the totals from kept-row changes."""
+    add = changes.filter("plausible").select(
+        F.col("vendor_id").alias("v"), F.col("pickup_hour").alias("h"),
+        F.lit(1).alias("n"), F.col("cents").alias("c"))
+    sub = changes.filter(F.coalesce(F.col("old_plausible"), F.lit(False))).select(
+        F.col("old_vendor_id").alias("v"), F.col("old_pickup_hour").alias("h"),
+        F.lit(-1).alias("n"), (-F.col("old_cents")).alias("c"))
+    deltas = add.unionByName(sub)
+    rides = deltas.groupBy(F.lit("rides").alias("chart"), F.col("h").alias("x")).agg(
+        F.sum("n").alias("rides"), F.lit(0).cast("long").alias("cents"))
+    revenue = deltas.groupBy(F.lit("revenue").alias("chart"), F.col("v").alias("x")).agg(
+        F.sum("n").alias("rides"), F.sum("c").alias("cents"))
+    return rides.unionByName(revenue)
 
 
 def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns: Sequence[str],
                        versions: str, versions_location: str, totals: str, totals_location: str,
-                       rejects_location: str, checkpoint: str, rules: TripRules = DEFAULT_RULES,
-                       max_files_per_trigger: int | None = None):
+                       rejects: str, rejects_location: str, checkpoint: str,
+                       rules: TripRules = DEFAULT_RULES, max_files_per_trigger: int | None = None):
     """Run the cleaning stream until caught up (restartable on ``checkpoint``)."""
-    ensure_table(spark, versions, CHANGE_COLUMNS, versions_location)
+    ensure_table(spark, versions, CHANGE_COLUMNS, versions_location, MONTH_PARTITION)
     ensure_table(spark, totals, TOTAL_COLUMNS, totals_location)
+    ensure_table(spark, rejects, REJECT_COLUMNS, rejects_location)
     tag = stream_tag(checkpoint)
-    stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    classified = classify_messages(stream, header, len(columns))
-    rows = decoded_rows(classified, columns)
-    changes = kept_row_changes(pre_dedup_trips(typed_trips(rows, rules), rules), rules)
+    width = len(columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         load = f"{tag}-{batch_id:012d}"
-        # The change rows are written once; everything else reads them back,
-        # so the stateful operator runs once per batch.
-        append_load(batch, versions, load)
-        batch = session.table(versions).filter(F.col("load_id") == F.lit(load))
-        add = batch.filter("plausible").select(F.col("vendor_id").alias("v"),
-                                              F.col("pickup_hour").alias("h"),
-                                              F.lit(1).alias("n"), F.col("cents").alias("c"))
-        sub = batch.filter("old_plausible").select(F.col("old_vendor_id").alias("v"),
-                                                  F.col("old_pickup_hour").alias("h"),
-                                                  F.lit(-1).alias("n"), (-F.col("old_cents")).alias("c"))
-        deltas = add.unionByName(sub)
-        delta_rows = deltas.groupBy(F.lit("rides").alias("chart"), F.col("h").alias("x")).agg(
-            F.sum("n").alias("rides"), F.lit(0).cast("long").alias("cents")).unionByName(
-            deltas.groupBy(F.lit("revenue").alias("chart"), F.col("v").alias("x")).agg(
-                F.sum("n").alias("rides"), F.sum("c").alias("cents")))
-        prev = previous_totals(session, totals, tag, batch_id)
-        new = (prev.unionByName(delta_rows).groupBy("chart", "x")
-               .agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents")))
-        # The new totals are derived from the table they go into, so they are
-        # staged first; the staging folder is per batch, so a replay rewrites
+        batch = batch.persist()
+        classified = classify_messages(batch, header, width)
+        append_load(rejected(classified), rejects, load)
+        rows = decoded_rows(classified, columns)
+        best = best_per_key(prepared_trips(pre_dedup_trips(typed_trips(rows, rules), rules), rules))
+        staged_best = f"{versions_location}_staging/{load}-best"
+        best.write.mode("overwrite").parquet(staged_best)
+        best = session.read.parquet(staged_best)
+        months = [r[0] for r in best.select("pickup_month").distinct().collect()]
+        earlier = (session.table(versions)
+                   .filter(F.col(LOAD_ID).startswith(tag) & (F.col(LOAD_ID) < F.lit(load))
+                           & F.col("pickup_month").isin(months)))
+        previous = earlier.join(best.select(*KEY), on=KEY, how="left_semi")
+        # Changes derive from earlier loads of the table they go into, so they
+        # are staged (per batch) before the load.
+        staged_changes = f"{versions_location}_staging/{load}-changes"
+        kept_row_changes(best, previous).write.mode("overwrite").parquet(staged_changes)
+        changes = session.read.parquet(staged_changes)
+        append_load(changes, versions, load, ["pickup_month"])
+        new = (previous_totals(session, totals, tag, batch_id).unionByName(total_deltas(changes))
+               .groupBy("chart", "x").agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents")))
+        # The new totals derive from the table they go into, so they are
+        # staged first; staging folders are per batch, so a replay rewrites
         # the same content.
         staged = f"{totals_location}_staging/{load}"
         new.write.mode("overwrite").parquet(staged)
         append_load(session.read.parquet(staged), totals, load)
+        batch.unpersist()
 
-    query = (changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+    stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
@@ -135,31 +153,30 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
 def previous_totals(spark: SparkSession, totals: str, tag: str, batch_id: int) -> DataFrame:
     """Totals as of the latest batch before ``batch_id`` (small: one row per
     hour and per vendor)."""
-    t = spark.table(totals).filter(F.col("load_id").startswith(tag)
-                                   & (F.col("load_id") < F.lit(f"{tag}-{batch_id:012d}")))
-    last = t.agg(F.max("load_id").alias("m")).collect()[0]["m"]
+    t = spark.table(totals).filter(F.col(LOAD_ID).startswith(tag)
+                                   & (F.col(LOAD_ID) < F.lit(f"{tag}-{batch_id:012d}")))
+    last = t.agg(F.max(LOAD_ID).alias("m")).collect()[0]["m"]
     cols = [c for c, _ in TOTAL_COLUMNS]
     if last is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in TOTAL_COLUMNS))
-    return t.filter(F.col("load_id") == last).select(*cols)
+    return t.filter(F.col(LOAD_ID) == last).select(*cols)
 
 
 def current_totals(spark: SparkSession, totals: str) -> DataFrame:
-    last = spark.table(totals).agg(F.max("load_id").alias("m")).collect()[0]["m"]
-    return spark.table(totals).filter(F.col("load_id") == F.lit(last))
+    """The totals after the latest batch."""
+    last = spark.table(totals).agg(F.max(LOAD_ID).alias("m")).collect()[0]["m"]
+    return spark.table(totals).filter(F.col(LOAD_ID) == F.lit(last))
 
 
 def cleaned_from_versions(spark: SparkSession, versions: str) -> DataFrame:
     """The cleaned trips: per key the version with the lowest row number,
     kept when plausible."""
     v = spark.table(versions)
-    key = [c for c, _ in KEY_TYPES]
-    best = v.groupBy(*key).agg(F.min(F.struct(*ORDER, "trip_duration", "plausible")).alias("b"))
-    out = best.filter("b.plausible").select(
+    best = v.groupBy(*KEY).agg(F.min(F.struct(*ORDER, "trip_duration", "plausible")).alias("b"))
+    return best.filter("b.plausible").select(
         F.col("b.index").alias("index"), F.col("b.vendor_id").alias("vendor_id"),
         "pickup_datetime", "dropoff_datetime", F.col("b.passenger_count").alias("passenger_count"),
         "trip_distance", F.col("b.rate_code_id").alias("rate_code_id"), "pickup_location_id",
         "dropoff_location_id", F.col("b.payment_type").alias("payment_type"),
         F.col("b.fare_amount").alias("fare_amount"), F.col("b.total_amount").alias("total_amount"),
         F.col("b.trip_duration").alias("trip_duration"))
-    return out

@@ -85,7 +85,7 @@ def test_late_lower_index_copy_replaces_kept_row(spark, scratch):
          .select("partition", "offset", "ts", "key", "value").write.mode("append").parquet(folder))
         SC.clean_topic_stream(spark, Topic(path=folder), header, names, ws.table("versions"),
                               ws.path("versions"), ws.table("totals"), ws.path("totals"),
-                              ws.path("rejects"), ws.path("ck"))
+                              ws.table("rejects"), ws.path("rejects"), ws.path("ck"))
     got = SC.cleaned_from_versions(spark, ws.table("versions")).collect()
     assert [(r["index"], r["vendor_id"]) for r in got] == [(3, 2)]
     totals = {(r["chart"], r["x"]): (r["rides"], r["cents"])
