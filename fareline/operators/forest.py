@@ -226,10 +226,12 @@ def keep_inliers(labelled: DataFrame, score: str = "anomaly_score",
 def remove_outliers(df: DataFrame, features: Sequence[str] = OUTLIER_FEATURES,
                     contamination: float = CONTAMINATION, trees: int = FOREST_TREES,
                     sample_size: int = FOREST_SAMPLE, seed: int = FOREST_SEED,
-                    approx: bool = False, work: str | None = None) -> DataFrame:
+                    approx: bool = False, work: str | None = None,
+                    n: int | None = None) -> DataFrame:
     """Fit, score, label and filter in one go.  The scored rows are written
-    to ``work`` (they are read for the threshold and again for the filter)."""
-    n = df.count()
+    to ``work`` (they are read for the threshold and again for the filter).
+    ``n`` is the row count when the caller knows it."""
+    n = df.count() if n is None else n
     if n < 2:
         return df
     model = load_model(fit_forest(df, features, trees, sample_size, seed, n), trees, sample_size)

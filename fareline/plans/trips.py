@@ -37,29 +37,29 @@ def clean_and_write(raw: DataFrame, ws: Workspace, table: str = "cleaned_trips",
                     seed: int = FOREST_SEED, approx: bool = False) -> CleanReport:
     """Clean raw text trips and replace the cleaned table with the result.
 
-    The raw rows are counted by an observation on the same scan that feeds
-    the cleaning, and the rule-cleaned rows are written once to the run's
-    folder; the forest (when ``contamination`` is set) reads that copy, so
-    the raw table is scanned once.  With ``contamination=None`` the
-    rule-cleaned rows are the result.
+    All counts come from observations on the writes themselves, so the raw
+    table is scanned once and nothing is counted in a separate pass.  Without
+    outlier removal (``contamination=None``) the rule-cleaned rows are
+    written straight into the new table version.  With it, they are written
+    once to the run's folder, and the forest steps read that copy.
     """
     spark = raw.sparkSession
-    obs = Observation("raw_rows")
-    rule_clean = clean_trip_rules(raw.observe(obs, F.count(F.lit(1)).alias("rows")), rules)
+    raw_obs, rule_obs, final_obs = (Observation("raw_rows"), Observation("rule_rows"),
+                                    Observation("clean_rows"))
+    count = F.count(F.lit(1)).alias("rows")
+    rule_clean = clean_trip_rules(raw.observe(raw_obs, count), rules).observe(rule_obs, count)
+    if contamination is None:
+        overwrite_table(rule_clean, ws.table(table), ws.path(table))
+        rule_rows = int(rule_obs.get["rows"])
+        return CleanReport(int(raw_obs.get["rows"]), rule_rows, rule_rows)
     rule_path = ws.path(f"{table}_rules")
     rule_clean.write.mode("overwrite").parquet(rule_path)
-    raw_rows = int(obs.get["rows"])
-    rules_df = spark.read.parquet(rule_path)
-    rule_rows = rules_df.count()
-    if contamination is None:
-        final = rules_df
-    else:
-        from fareline.operators.forest import remove_outliers
-        final = remove_outliers(rules_df, contamination=contamination, seed=seed, approx=approx,
-                                work=ws.path(f"{table}_scores"))
-    overwrite_table(final, ws.table(table), ws.path(table))
-    clean_rows = spark.table(ws.table(table)).count()
-    return CleanReport(raw_rows, rule_rows, clean_rows)
+    rule_rows = int(rule_obs.get["rows"])
+    from fareline.operators.forest import remove_outliers
+    final = remove_outliers(spark.read.parquet(rule_path), contamination=contamination, seed=seed,
+                            approx=approx, work=ws.path(f"{table}_scores"), n=rule_rows)
+    overwrite_table(final.observe(final_obs, count), ws.table(table), ws.path(table))
+    return CleanReport(int(raw_obs.get["rows"]), rule_rows, int(final_obs.get["rows"]))
 
 
 def report_frame(spark: SparkSession, report: CleanReport, columns: list[str]) -> DataFrame:
