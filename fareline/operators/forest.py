@@ -60,10 +60,13 @@ def select_features(df: DataFrame, features: Sequence[str] = OUTLIER_FEATURES,
     return df.select(id_col, *features)
 
 
-def _grow_tree(seed: int, features: Sequence[str]):
+def _grow_tree(seed: int, features: Sequence[str], psi: int):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
-        X = pdf[list(features)].to_numpy(dtype=float)
+        # The tree's rows: the psi lowest draws (ties broken by the features).
+        keys = [pdf["_t"].to_numpy()] + [pdf[c].to_numpy() for c in features]
+        order = np.lexsort(keys[::-1])[:psi]
+        X = pdf[list(features)].to_numpy(dtype=float)[order]
         if not np.isfinite(X).all():
             raise ValueError("isolation forest features must be finite and not NULL")
         limit = max_depth_for(len(X))
@@ -94,17 +97,28 @@ def _grow_tree(seed: int, features: Sequence[str]):
 
 def sample_for_trees(df: DataFrame, features: Sequence[str], trees: int, sample_size: int,
                      seed: int, n: int) -> DataFrame:
-    """(tree_id, features) of the rows each tree is grown on."""
+    """(tree_id, _t, features) rows from which each tree takes its psi rows
+    with the lowest ``_t``.
+
+    Every row gets a hash of (seed, row).  With more than ``trees * psi``
+    rows, the ``trees * psi`` lowest hashes form a pool (a bounded top-k) that
+    is dealt out to the trees in hash order, so each tree gets psi distinct
+    rows, a uniform sample of all rows.  Otherwise every tree draws from all
+    rows by a hash of (seed, tree, row).  Neither depends on partitioning.
+    """
     psi = min(sample_size, n)
     row = F.struct(*[F.col(c) for c in df.columns])
-    hashed = df.select(F.xxhash64(F.lit(seed), row).alias("_h"), row.alias("_row"),
-                       *[F.col(c) for c in features])
-    pool = hashed.orderBy("_h", "_row").limit(trees * psi) if n > trees * psi else hashed
-    per_tree = (pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                .withColumn("_t", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h"), F.col("_row"))))
-    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy("_t", "_row"))
-    return (per_tree.withColumn("_r", rank).filter(F.col("_r") <= psi)
-            .select(F.col("tree_id").cast("int"), *features))
+    hashed = df.select(F.xxhash64(F.lit(seed), row).alias("_h"), *[F.col(c) for c in features])
+    order = [F.col("_h")] + [F.col(c) for c in features]
+    if n > trees * psi:
+        pool = hashed.orderBy(*order).limit(trees * psi)
+        rank = F.row_number().over(Window.orderBy(*order)) - 1
+        return pool.select(F.pmod(rank, F.lit(trees)).cast("int").alias("tree_id"),
+                           F.col("_h").alias("_t"), *features)
+    per_tree = hashed.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    return per_tree.select(F.col("tree_id").cast("int"),
+                           F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")).alias("_t"),
+                           *features)
 
 
 def fit_forest(df: DataFrame, features: Sequence[str] = OUTLIER_FEATURES,
@@ -116,8 +130,9 @@ def fit_forest(df: DataFrame, features: Sequence[str] = OUTLIER_FEATURES,
     n = df.count() if n is None else n
     if n == 0:
         return df.sparkSession.createDataFrame([], FOREST_SCHEMA)
+    psi = min(sample_size, n)
     sample = sample_for_trees(df, features, trees, sample_size, seed, n)
-    return sample.groupBy("tree_id").applyInPandas(_grow_tree(seed, features), FOREST_SCHEMA)
+    return sample.groupBy("tree_id").applyInPandas(_grow_tree(seed, features, psi), FOREST_SCHEMA)
 
 
 class ForestModel:

@@ -123,3 +123,18 @@ def test_approximate_labels_close_to_exact(spark, sf01):
     assert (approx.loc[approx.anomaly_score > p99, "outlier_prediction"] == -1).all()
     assert (approx.loc[approx.anomaly_score < p90, "outlier_prediction"] == 1).all()
     assert share(exact) <= math.ceil(0.05 * (n - 1)) / n
+
+
+def test_pool_dealt_to_trees_when_rows_exceed_it(spark):
+    df, X = planted(spark)
+    trees, size = 10, 64
+    sample = M.sample_for_trees(df, FEATURES, trees, size, 11, 2000).toPandas()
+    assert sorted(sample.groupby("tree_id").size().tolist()) == [size] * trees
+    assert not sample.duplicated(["_t"]).any()
+    nodes = M.fit_forest(df, FEATURES, trees=trees, sample_size=size, seed=11)
+    again = M.fit_forest(df.repartition(3, F.rand(2)), FEATURES, trees=trees, sample_size=size, seed=11)
+    assert nodes.orderBy("tree_id", "node_id").collect() == again.orderBy("tree_id", "node_id").collect()
+    out = M.remove_outliers(df, FEATURES, trees=trees, sample_size=size, seed=11)
+    far = set(np.flatnonzero(X[:, 2] > 500).tolist())
+    kept = {r["index"] for r in out.collect()}
+    assert len(far & kept) <= 0.2 * len(far)
