@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fareline.operators import clean as C
 from fareline.operators.clean import normalize_names
-from fareline.plans.trips import clean_and_write, report_frame, write_insights
+from fareline.plans.trips import (clean_and_write, consume_topic, ingest_csv_lines, report_frame,
+                                  write_insights)
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION
 from fareline.sources import messages as MSG
@@ -17,7 +18,7 @@ from fareline.sources import tables as T
 from fareline.sources.csv_text import parse_csv_lines
 from fareline.sources.topic import Topic, csv_messages, publish, read_topic
 from fareline.streaming import cleaned as SC
-from fareline.streaming.ingest import ingest_topic, stream_to_files
+from fareline.streaming.ingest import stream_to_files
 
 
 def trip_topic(folder: str) -> Topic:
@@ -102,12 +103,10 @@ def append_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def consume_into(spark: SparkSession, folder: str, ws: Workspace, checkpoint: str | None = None,
                  topic: Topic | None = None, max_files_per_trigger: int | None = None) -> None:
-    topic = topic or trip_topic(folder)
-    text = MSG.header_text(read_topic(spark, topic))
-    names = [c[2] for c in MSG.header_columns(text)]
-    ingest_topic(spark, topic, text, names, ws.table("raw_trips"), ws.path("raw_trips"),
-                 ws.table("rejected_messages"), ws.path("rejected_messages"),
-                 checkpoint or ws.path("ingest_checkpoint"), max_files_per_trigger)
+    """Stream a topic (by default the folder's trip messages) into the
+    workspace's raw table."""
+    consume_topic(spark, topic or trip_topic(folder), ws, checkpoint,
+                  max_files_per_trigger=max_files_per_trigger)
 
 
 def consume_trip_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,9 +171,8 @@ def ingest_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files to topic to raw table; a second run on the same checkpoint
     adds no rows."""
     ws = Workspace.create(spark, "ingest_csv")
-    topic = publish_csv(spark, folder, ws)
-    for _ in range(2):
-        consume_into(spark, folder, ws, topic=topic)
+    topic = ingest_csv_lines(spark, _lines(spark, folder), ws)
+    consume_topic(spark, topic, ws)
     return T.read_text_table(spark, ws.table("raw_trips"))
 
 
@@ -182,8 +180,7 @@ def run_trip_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch in order: CSV to topic to raw table, clean with rules
     and forest, then the chart datasets.  An error stops the run."""
     ws = Workspace.create(spark, "batch")
-    topic = publish_csv(spark, folder, ws)
-    consume_into(spark, folder, ws, topic=topic)
+    ingest_csv_lines(spark, _lines(spark, folder), ws)
     raw = T.read_text_table(spark, ws.table("raw_trips"))
     report = clean_and_write(raw, ws, contamination=CONTAMINATION)
     write_insights(spark, ws.table("cleaned_trips"), ws)

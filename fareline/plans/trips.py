@@ -12,7 +12,10 @@ from fareline.operators.clean import clean_trip_rules
 from fareline.operators.insights import insight_frames
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION, DEFAULT_RULES, FOREST_SEED, TripRules
+from fareline.sources import messages as MSG
 from fareline.sources.tables import overwrite_table, read_query
+from fareline.sources.topic import Topic, csv_messages, publish, read_topic
+from fareline.streaming.ingest import ingest_topic
 
 
 @dataclass(frozen=True)
@@ -80,3 +83,31 @@ def write_insights(spark: SparkSession, cleaned_table: str, ws: Workspace,
         paths[chart] = ws.path(f"chart_{chart}")
         frame.write.mode("overwrite").parquet(paths[chart])
     return paths
+
+
+def ingest_csv_lines(spark: SparkSession, lines: DataFrame, ws: Workspace,
+                     topic: Topic | None = None, checkpoint: str | None = None,
+                     raw_table: str = "raw_trips", rejects_table: str = "rejected_messages") -> Topic:
+    """CSV files (held one line per row) to the topic to the raw table.
+
+    The records are published header first; the ingest stream then names the
+    raw table's columns from the header message and loads every other message
+    with exactly as many fields, rejecting the rest.  Rerunning on the same
+    checkpoint adds nothing.
+    """
+    topic = topic or Topic(path=ws.path("topic"))
+    publish(csv_messages(lines), topic)
+    consume_topic(spark, topic, ws, checkpoint, raw_table, rejects_table)
+    return topic
+
+
+def consume_topic(spark: SparkSession, topic: Topic, ws: Workspace, checkpoint: str | None = None,
+                  raw_table: str = "raw_trips", rejects_table: str = "rejected_messages",
+                  max_files_per_trigger: int | None = None) -> None:
+    """Stream the topic into the workspace's raw and reject tables until
+    caught up; the header message fixes the column names first."""
+    text = MSG.header_text(read_topic(spark, topic))
+    names = [c[2] for c in MSG.header_columns(text)]
+    ingest_topic(spark, topic, text, names, ws.table(raw_table), ws.path(raw_table),
+                 ws.table(rejects_table), ws.path(rejects_table),
+                 checkpoint or ws.path(f"{raw_table}_checkpoint"), max_files_per_trigger)

@@ -118,6 +118,15 @@ def overwrite_table(df: DataFrame, table: str, location_root: str,
     return location
 
 
+def overwrite_jdbc(df: DataFrame, table: str, jdbc: dict, batch_size: int = 10_000) -> None:
+    """Replace a JDBC table's rows and schema with ``df`` (the table is
+    dropped and created again from the DataFrame's schema); rows are sent in
+    batches of ``batch_size``."""
+    props = {k: v for k, v in jdbc.items() if k != "url"}
+    props.setdefault("batchsize", str(batch_size))
+    df.write.jdbc(jdbc["url"], table, mode="overwrite", properties=props)
+
+
 def write_by_day(df: DataFrame, path: str, ts: str = "pickup_datetime",
                  date_col: str = "pickup_date") -> DataFrame:
     """Write ``df`` partitioned by the calendar date of ``ts``; replaces the
