@@ -48,6 +48,48 @@ def count_by_hour(df: DataFrame, ts: str = "pickup_datetime", counted: str = "in
             .agg(F.count(counted).cast("long").alias(name)))
 
 
+def whole_seconds(minutes: Column) -> Column:
+    """A duration in minutes taken from whole seconds, back as whole seconds."""
+    return F.round(minutes * F.lit(60)).cast("long")
+
+
+def exact_mean_minutes(minutes: Column) -> Column:
+    """Mean of whole-second durations in minutes: an integer sum, so the
+    result does not depend on the order rows are added in."""
+    return F.sum(whole_seconds(minutes)).cast("double") / F.count(minutes).cast("double") / F.lit(60.0)
+
+
+def exact_mean(value: Column, scale: int = 6) -> Column:
+    """Mean from a decimal sum (``scale`` decimal places), order-free."""
+    return (F.sum(value.cast(f"decimal(38,{scale})")).cast("double")
+            / F.count(value).cast("double"))
+
+
+def zone_summary(df: DataFrame, zone: str = "pickup_location_id") -> DataFrame:
+    """Rides, revenue, fares (exact to the cent) and mean distance and
+    duration per zone.
+
+    Every aggregate combines partially before the shuffle, so a zone holding
+    a large share of the trips sends one partial row per task.
+    """
+    return (df.groupBy(zone)
+            .agg(F.count(F.lit(1)).cast("long").alias("rides"),
+                 (F.sum(cents(F.col("total_amount"))) / F.lit(100.0)).alias("revenue"),
+                 (F.sum(cents(F.col("fare_amount"))) / F.lit(100.0)).alias("fares"),
+                 exact_mean(F.col("trip_distance")).alias("mean_distance"),
+                 exact_mean_minutes(F.col("trip_duration")).alias("mean_duration")))
+
+
+def daily_summary(df: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
+    """Rides, revenue, distinct pickup zones and mean distance per calendar
+    day of pickup (wall clock)."""
+    return (df.groupBy(F.to_date(ts).alias("pickup_date"))
+            .agg(F.count(F.lit(1)).cast("long").alias("rides"),
+                 (F.sum(cents(F.col("total_amount"))) / F.lit(100.0)).alias("revenue"),
+                 F.count_distinct("pickup_location_id").cast("long").alias("pickup_zones"),
+                 exact_mean(F.col("trip_distance")).alias("mean_distance")))
+
+
 def in_viewport(x: Column, y: Column, xlim=VIEWPORT_DISTANCE, ylim=VIEWPORT_FARE) -> Column:
     """Closed viewport test of the scatter charts."""
     return x.between(xlim[0], xlim[1]) & y.between(ylim[0], ylim[1])
@@ -73,19 +115,25 @@ def binned_points(df: DataFrame, x: str = "trip_distance", y: str = "fare_amount
                   color: str | None = None, norm=DURATION_SCALE, cell: float = GRID_CELL,
                   xlim=VIEWPORT_DISTANCE, ylim=VIEWPORT_FARE,
                   x_bin: str = "distance_bin", y_bin: str = "fare_bin") -> DataFrame:
-    """Count viewport points per grid cell; with ``color`` also the mean colour
-    value and mean colour position per cell.  The upper viewport edges fall in
+    """Count viewport points per grid cell; with ``color`` (a duration in
+    minutes from whole seconds) also its mean and mean colour position per cell.  The upper viewport edges fall in
     the last cells.  The result has at most (cells in x) * (cells in y) rows
     whatever the input size.
     """
     inside = df.filter(in_viewport(F.col(x), F.col(y), xlim, ylim))
     cells = inside.select(grid_bin(F.col(x), xlim[0], xlim[1], cell).alias(x_bin),
                           grid_bin(F.col(y), ylim[0], ylim[1], cell).alias(y_bin),
-                          *([F.col(color), clamp_scale(F.col(color), *norm).alias("_norm")]
-                            if color else []))
+                          *([F.col(color)] if color else []))
     aggs = [F.count(F.lit(1)).cast("long").alias("trips")]
     if color:
-        aggs += [F.avg(color).alias("mean_duration"), F.avg("_norm").alias("mean_norm")]
+        # Durations are whole seconds, so both means come from integer sums
+        # and do not depend on the order rows are added in.
+        secs = whole_seconds(F.col(color))
+        lo, hi = int(round(norm[0] * 60)), int(round(norm[1] * 60))
+        clamped = F.least(F.greatest(secs, F.lit(lo)), F.lit(hi)) - F.lit(lo)
+        n = F.count(F.col(color)).cast("double")
+        aggs += [exact_mean_minutes(F.col(color)).alias("mean_duration"),
+                 (F.sum(clamped).cast("double") / n / F.lit(float(hi - lo))).alias("mean_norm")]
     return cells.groupBy(x_bin, y_bin).agg(*aggs)
 
 

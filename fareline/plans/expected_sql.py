@@ -119,10 +119,18 @@ DISTANCE_FARE_GRID_SQL = f"""WITH {_CHAIN}
 SELECT distance_bin, fare_bin, CAST(count(*) AS BIGINT) AS trips
 FROM (SELECT {_BINS} FROM cleaned WHERE {_VIEWPORT}) GROUP BY 1, 2"""
 
+_SECS = "CAST(round(trip_duration * 60) AS BIGINT)"
+_MEAN_MINUTES = (f"CAST(sum({_SECS}) AS DOUBLE) / CAST(count(trip_duration) AS DOUBLE) "
+                 "/ CAST(60 AS DOUBLE)")
+_MEAN_NORM = (f"CAST(sum(least(greatest({_SECS}, 0), 7200)) AS DOUBLE) "
+              "/ CAST(count(trip_duration) AS DOUBLE) / CAST(7200 AS DOUBLE)")
+_MEAN_DISTANCE = ("CAST(sum(CAST(trip_distance AS DECIMAL(38, 6))) AS DOUBLE) "
+                  "/ CAST(count(trip_distance) AS DOUBLE)")
+
 DISTANCE_FARE_DURATION_GRID_SQL = f"""WITH {_CHAIN}
 SELECT distance_bin, fare_bin, CAST(count(*) AS BIGINT) AS trips,
-       avg(trip_duration) AS mean_duration, avg(norm) AS mean_norm
-FROM (SELECT {_BINS}, trip_duration, {_NORM} AS norm FROM cleaned WHERE {_VIEWPORT})
+       {_MEAN_MINUTES} AS mean_duration, {_MEAN_NORM} AS mean_norm
+FROM (SELECT {_BINS}, trip_duration FROM cleaned WHERE {_VIEWPORT})
 GROUP BY 1, 2"""
 
 CHART_CLIPPING_SQL = f"""WITH {_CHAIN}
@@ -342,3 +350,36 @@ WHERE rn > 1 OR (dur < 10 AND t_trip_distance < 10 AND t_fare_amount > 100)"""
 
 
 REMOVAL_REASONS_SQL = _removal_reasons()
+
+
+# --- schema check -------------------------------------------------------------------
+
+_RENAMES = ", ".join(f"('{k}', '{v}')" for k, v in TRIP_RENAMES.items())
+_TYPES = ", ".join(f"('{k}', '{v}')" for k, v in TRIP_TYPES.items())
+RAW_SCHEMA_CHECK_SQL = f"""WITH cols AS (
+  SELECT lower(column_name) AS raw, ordinal_position AS pos
+  FROM information_schema.columns WHERE table_name = 'raw_trips'),
+renames(raw, name) AS (VALUES {_RENAMES}),
+types(name, t) AS (VALUES {_TYPES}),
+tbl AS (SELECT coalesce(r.name, c.raw) AS name FROM cols c LEFT JOIN renames r ON c.raw = r.raw)
+SELECT tbl.name AS column_name, true AS in_table, types.name IS NOT NULL AS in_map,
+       coalesce(types.t, 'string') AS target_type
+FROM tbl LEFT JOIN types ON tbl.name = types.name
+UNION ALL
+SELECT name, false, true, t FROM types WHERE name NOT IN (SELECT name FROM tbl)"""
+
+# --- added trip reports -------------------------------------------------------------
+
+PICKUP_ZONE_SUMMARY_SQL = f"""WITH {_CHAIN}
+SELECT pickup_location_id, CAST(count(*) AS BIGINT) AS rides,
+       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS DOUBLE) / CAST(100 AS DOUBLE) AS revenue,
+       CAST(sum(CAST(round(fare_amount * 100) AS BIGINT)) AS DOUBLE) / CAST(100 AS DOUBLE) AS fares,
+       {_MEAN_DISTANCE} AS mean_distance, {_MEAN_MINUTES} AS mean_duration
+FROM cleaned GROUP BY pickup_location_id"""
+
+DAILY_TRIP_SUMMARY_SQL = f"""WITH {_CHAIN}
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS rides,
+       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS DOUBLE) / CAST(100 AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT pickup_location_id) AS BIGINT) AS pickup_zones,
+       {_MEAN_DISTANCE} AS mean_distance
+FROM cleaned GROUP BY 1"""

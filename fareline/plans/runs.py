@@ -162,6 +162,16 @@ def chart_clipping_counts(spark: SparkSession, folder: str) -> DataFrame:
     return V.chart_clipping(rule_cleaned(spark, folder))
 
 
+def pickup_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, revenue, fares and mean distance and duration per pickup zone."""
+    return V.zone_summary(rule_cleaned(spark, folder))
+
+
+def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, revenue, pickup zones and mean distance per pickup day."""
+    return V.daily_summary(rule_cleaned(spark, folder))
+
+
 def trip_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, write the cleaned table, read it by query and write the four
     chart datasets; returns them together, told apart by ``chart``."""

@@ -41,6 +41,9 @@ PAIRS = [
     (runs.encode_trip_messages, S.ENCODED_MESSAGES_SQL),
     (runs.quoted_message_round_trip, S.QUOTED_ROUND_TRIP_SQL),
     (runs.cast_failure_counts, S.CAST_FAILURES_SQL),
+    (runs.raw_schema_check, S.RAW_SCHEMA_CHECK_SQL),
+    (runs.pickup_zone_summary, S.PICKUP_ZONE_SUMMARY_SQL),
+    (runs.daily_trip_summary, S.DAILY_TRIP_SUMMARY_SQL),
     (runs.removed_trip_reasons, S.REMOVAL_REASONS_SQL),
     (TR.read_trip_messages, S.TOPIC_MESSAGES_SQL),
     (TR.trip_message_header, S.MESSAGE_HEADER_SQL),

@@ -93,3 +93,20 @@ def test_late_lower_index_copy_replaces_kept_row(spark, scratch):
     assert totals[("revenue", 2)] == (1, 3050)
     assert totals.get(("revenue", 1), (0, 0)) == (0, 0)
     assert totals[("rides", 8)][0] == 1
+
+
+def test_clean_stream_restart_adds_nothing(spark, sf001):
+    ws = Workspace.create(spark, "clean_restart")
+    text, names = TR._header(spark, sf001)
+    args = (spark, TR.trip_topic(sf001), text, names, ws.table("versions"), ws.path("versions"),
+            ws.table("totals"), ws.path("totals"), ws.table("rejects"), ws.path("rejects"),
+            ws.path("ck"))
+    SC.clean_topic_stream(*args)
+    first = (multiset(SC.cleaned_from_versions(spark, ws.table("versions"))),
+             multiset(SC.current_totals(spark, ws.table("totals"))),
+             spark.table(ws.table("versions")).count(), spark.table(ws.table("rejects")).count())
+    SC.clean_topic_stream(*args)
+    again = (multiset(SC.cleaned_from_versions(spark, ws.table("versions"))),
+             multiset(SC.current_totals(spark, ws.table("totals"))),
+             spark.table(ws.table("versions")).count(), spark.table(ws.table("rejects")).count())
+    assert first == again
