@@ -3,6 +3,7 @@ files through the topic, and run the whole batch in order."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,9 @@ from fareline.sources.topic import Topic, csv_messages, publish, read_topic
 from fareline.streaming.ingest import ingest_topic
 
 
+log = logging.getLogger("fareline.trips")
+
+
 @dataclass(frozen=True)
 class CleanReport:
     """Row counts of one cleaning run."""
@@ -34,6 +38,12 @@ class CleanReport:
     def removed_rows(self) -> int:
         return self.raw_rows - self.clean_rows
 
+    def log(self) -> "CleanReport":
+        log.info("cleaning: %d raw rows, %d after the rules, %d kept; %d removed in all "
+                 "(%d as outliers)", self.raw_rows, self.rule_rows, self.clean_rows,
+                 self.removed_rows, self.outlier_rows)
+        return self
+
 
 def clean_and_write(raw: DataFrame, ws: Workspace, table: str = "cleaned_trips",
                     rules: TripRules = DEFAULT_RULES, contamination: float | None = CONTAMINATION,
@@ -54,7 +64,7 @@ def clean_and_write(raw: DataFrame, ws: Workspace, table: str = "cleaned_trips",
     if contamination is None:
         overwrite_table(rule_clean, ws.table(table), ws.path(table))
         rule_rows = int(rule_obs.get["rows"])
-        return CleanReport(int(raw_obs.get["rows"]), rule_rows, rule_rows)
+        return CleanReport(int(raw_obs.get["rows"]), rule_rows, rule_rows).log()
     rule_path = ws.path(f"{table}_rules")
     rule_clean.write.mode("overwrite").parquet(rule_path)
     rule_rows = int(rule_obs.get["rows"])
@@ -62,7 +72,7 @@ def clean_and_write(raw: DataFrame, ws: Workspace, table: str = "cleaned_trips",
     final = remove_outliers(spark.read.parquet(rule_path), contamination=contamination, seed=seed,
                             approx=approx, work=ws.path(f"{table}_scores"), n=rule_rows)
     overwrite_table(final.observe(final_obs, count), ws.table(table), ws.path(table))
-    return CleanReport(int(raw_obs.get["rows"]), rule_rows, int(final_obs.get["rows"]))
+    return CleanReport(int(raw_obs.get["rows"]), rule_rows, int(final_obs.get["rows"])).log()
 
 
 def report_frame(spark: SparkSession, report: CleanReport, columns: list[str]) -> DataFrame:
