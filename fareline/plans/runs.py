@@ -26,7 +26,7 @@ R = DEFAULT_RULES
 
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/raw_trips.parquet")
+    return T.read_spread(spark, f"{folder}/raw_trips.parquet")
 
 
 def typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +112,8 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def removed_trip_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Write every removed raw row with its reason to a quarantine table."""
-    raw = spark.read.parquet(f"{folder}/raw_trips.parquet").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    raw = T.spread_small(spark.read.parquet(f"{folder}/raw_trips.parquet").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
     removed = Q.removal_reasons(raw, ["_file", "_row"], R)
     ws = Workspace.create(spark, "quarantine")
     removed.write.mode("overwrite").parquet(ws.path("removed_trips"))

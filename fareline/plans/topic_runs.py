@@ -27,7 +27,7 @@ def trip_topic(folder: str) -> Topic:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic(spark, trip_topic(folder))
+    return T.spread_small(read_topic(spark, trip_topic(folder)))
 
 
 def _header(spark: SparkSession, folder: str) -> tuple[str, list[str]]:
@@ -147,7 +147,7 @@ def stream_revenue_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
 # --- CSV files -------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/trip_csv_lines.parquet")
+    return T.read_spread(spark, f"{folder}/trip_csv_lines.parquet")
 
 
 def read_trip_csv(spark: SparkSession, folder: str) -> DataFrame:

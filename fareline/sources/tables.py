@@ -160,6 +160,23 @@ def read_jdbc_slices(spark: SparkSession, table: str, jdbc: dict, slice_expr: st
     return spark.read.jdbc(jdbc["url"], table, predicates=preds, properties=props)
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread the rows of an input that arrives in fewer slices than the
+    cluster has cores (a small table in one file) over all cores, so that
+    per-row work such as casting and hashing runs in parallel.  An input with
+    enough slices, as any large table has, is returned as it is, without a
+    shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with ``spread_small`` applied."""
+    return spread_small(spark.read.parquet(path))
+
+
 def read_parquet_slices(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table in parallel slices without a split column.
 
