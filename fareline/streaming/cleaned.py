@@ -30,7 +30,7 @@ from fareline.operators.clean import pre_dedup_trips, short_expensive, typed_tri
 from fareline.operators.insights import cents
 from fareline.preset import DEFAULT_RULES, TripRules
 from fareline.sources.messages import classify_messages, decoded_rows, rejected
-from fareline.sources.tables import LOAD_ID, append_load, ensure_table
+from fareline.sources.tables import LOAD_ID, append_load, ensure_table, spread_small
 from fareline.sources.topic import Topic, read_topic
 from fareline.streaming.ingest import REJECT_COLUMNS, stream_tag
 
@@ -114,14 +114,12 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         load = f"{tag}-{batch_id:012d}"
-        batch = batch.persist()
+        batch = spread_small(batch).persist()
         classified = classify_messages(batch, header, width)
         append_load(rejected(classified), rejects, load)
         rows = decoded_rows(classified, columns)
-        best = best_per_key(prepared_trips(pre_dedup_trips(typed_trips(rows, rules), rules), rules))
-        staged_best = f"{versions_location}_staging/{load}-best"
-        best.write.mode("overwrite").parquet(staged_best)
-        best = session.read.parquet(staged_best)
+        best = best_per_key(prepared_trips(pre_dedup_trips(typed_trips(rows, rules), rules),
+                                           rules)).persist()
         months = [r[0] for r in best.select("pickup_month").distinct().collect()]
         earlier = (session.table(versions)
                    .filter(F.col(LOAD_ID).startswith(tag) & (F.col(LOAD_ID) < F.lit(load))
@@ -141,6 +139,7 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
         staged = f"{totals_location}_staging/{load}"
         new.write.mode("overwrite").parquet(staged)
         append_load(session.read.parquet(staged), totals, load)
+        best.unpersist()
         batch.unpersist()
 
     stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=max_files_per_trigger)
