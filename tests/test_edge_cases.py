@@ -1,4 +1,7 @@
-"""Hand-built trips that pin the bounds, casts and step order of the rules."""
+"""Hand-built trips that pin the bounds, casts and step order of the rules.
+
+All trip values here are made up for the tests, including the malformed ones.
+"""
 
 from __future__ import annotations
 

@@ -45,6 +45,7 @@ def messages(spark, values):
 
 
 def test_classification(spark):
+    # Made-up message bodies, including a deliberately invalid UTF-8 byte.
     header = "A,B,C"
     values = [b"A,B,C", b"1,2,3", b"1,2", b"", b"1,2,3,4", b"\xff,2,3", None, b"A,B,C", b"x,,"]
     rows, rejects = MSG.decode_messages(messages(spark, values), header, ["a", "b", "c"])

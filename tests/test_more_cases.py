@@ -22,6 +22,7 @@ def topic(spark, values):
 
 
 def test_header_only_topic_loads_nothing(spark):
+    # Made-up topics of a few tiny messages.
     msgs = topic(spark, [b"A,B"])
     header = MSG.header_text(msgs)
     rows, rejects = MSG.decode_messages(msgs, header, ["a", "b"])
