@@ -121,10 +121,8 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
         best = best_per_key(prepared_trips(pre_dedup_trips(typed_trips(rows, rules), rules),
                                            rules)).persist()
         months = [r[0] for r in best.select("pickup_month").distinct().collect()]
-        earlier = (session.table(versions)
-                   .filter(F.col(LOAD_ID).startswith(tag) & (F.col(LOAD_ID) < F.lit(load))
-                           & F.col("pickup_month").isin(months)))
-        previous = earlier.join(best.select(*KEY), on=KEY, how="left_semi")
+        previous = earlier_versions(session, versions, tag, load, months).join(
+            best.select(*KEY), on=KEY, how="left_semi")
         # Changes derive from earlier loads of the table they go into, so they
         # are staged (per batch) before the load.
         staged_changes = f"{versions_location}_staging/{load}-changes"
@@ -149,6 +147,15 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
     return query
 
 
+def earlier_versions(spark: SparkSession, versions: str, tag: str, load: str,
+                     months: Sequence[str]) -> DataFrame:
+    """Versions written by this stream before ``load``, read only from the
+    pickup-month partitions in ``months``."""
+    return spark.table(versions).filter(F.col(LOAD_ID).startswith(tag)
+                                        & (F.col(LOAD_ID) < F.lit(load))
+                                        & F.col("pickup_month").isin(list(months)))
+
+
 def previous_totals(spark: SparkSession, totals: str, tag: str, batch_id: int) -> DataFrame:
     """Totals as of the latest batch before ``batch_id`` (small: one row per
     hour and per vendor)."""

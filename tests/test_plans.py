@@ -53,3 +53,33 @@ def test_date_filter_reads_only_its_folders(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(pickup_date" in text
     assert picked.count() == clean.filter(F.to_date("pickup_datetime") == F.lit(day)).count()
     assert table.count() == clean.count()
+
+
+def test_dedup_combines_before_its_shuffle(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_trips.parquet")
+    text = plan(clean_trip_rules(raw))
+    assert "partial_min" in text
+
+
+def test_scoring_adds_no_shuffle(spark):
+    import numpy as np
+    import pandas as pd
+
+    from fareline.operators import forest as M
+    pdf = pd.DataFrame(np.random.default_rng(0).normal(size=(300, 3)),
+                       columns=["fare_amount", "trip_distance", "trip_duration"])
+    df = spark.createDataFrame(pdf)
+    model = M.load_model(M.fit_forest(df), 100, 256)
+    assert "Exchange" not in plan(M.score_anomalies(df, model))
+
+
+def test_version_lookup_reads_only_touched_months(spark, scratch):
+    from fareline.plans.workspace import Workspace
+    from fareline.sources.tables import ensure_table
+    from fareline.streaming import cleaned as SC
+    ws = Workspace.create(spark, "lookup_plan")
+    ensure_table(spark, ws.table("versions"), SC.CHANGE_COLUMNS, ws.path("versions"),
+                 SC.MONTH_PARTITION)
+    text = plan(SC.earlier_versions(spark, ws.table("versions"), "abc", "abc-000000000003",
+                                    ["2024-03"]))
+    assert "PartitionFilters" in text and "pickup_month" in text.split("PartitionFilters")[1][:400]
