@@ -166,12 +166,5 @@ def removal_reasons(raw: DataFrame, row_id: Sequence[str],
     return failed.unionByName(later).select("_raw.*", "reason")
 
 
-def kept_raw_rows(raw: DataFrame, row_id: Sequence[str], rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """The raw rows whose cleaned form is in the output (the complement of
-    ``removal_reasons``), for checking that the two add up to the input."""
-    removed = removal_reasons(raw, row_id, rules)
-    return raw.drop(*row_id).exceptAll(removed.drop("reason"))
-
-
 __all__ = ["raw_schema_check", "cast_failures", "duplicate_keys", "cleaning_funnel",
-           "removal_reasons", "kept_raw_rows", "REASONS", "FUNNEL_STAGES"]
+           "removal_reasons", "REASONS", "FUNNEL_STAGES"]

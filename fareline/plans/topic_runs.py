@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import clean as C
 from fareline.operators.clean import normalize_names
 from fareline.plans.trips import (clean_and_write, consume_topic, ingest_csv_lines, report_frame,
                                   write_insights)

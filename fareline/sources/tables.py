@@ -146,18 +146,26 @@ def read_query(spark: SparkSession, sql: str, jdbc: dict | None = None) -> DataF
     return spark.sql(sql)
 
 
-def read_jdbc_slices(spark: SparkSession, table: str, jdbc: dict, slice_expr: str,
-                     slices: int) -> DataFrame:
-    """Read a JDBC table in ``slices`` parallel slices of ``slice_expr`` (a
-    numeric SQL expression of the database, e.g. a hash of a text column).
+def slice_predicates(slice_expr: str, slices: int) -> list[str]:
+    """WHERE clauses that cut a table into ``slices`` parallel reads by a
+    numeric SQL expression: every row satisfies exactly one of them.
 
-    Each slice is ``MOD(slice_expr, n) = i``; a final slice takes rows where
-    the expression is NULL, so every row is read exactly once.
+    SQL ``MOD`` keeps the sign of the dividend, so slice i also takes the
+    remainder -i; a last slice takes rows where the expression is NULL.
     """
-    preds = [f"MOD({slice_expr}, {slices}) = {i}" for i in range(slices)]
+    preds = [f"MOD({slice_expr}, {slices}) IN ({i}, {-i})" for i in range(slices)]
     preds.append(f"({slice_expr}) IS NULL")
+    return preds
+
+
+def read_jdbc_slices(spark: SparkSession, table: str, jdbc: dict, slice_expr: str,
+                     slices: int) -> DataFrame:
+    """Read a JDBC table in ``slices`` parallel slices of ``slice_expr`` (a
+    numeric SQL expression of the database, e.g. a hash of a text column,
+    since text columns cannot serve as a split column)."""
     props = {k: v for k, v in jdbc.items() if k != "url"}
-    return spark.read.jdbc(jdbc["url"], table, predicates=preds, properties=props)
+    return spark.read.jdbc(jdbc["url"], table, predicates=slice_predicates(slice_expr, slices),
+                           properties=props)
 
 
 def spread_small(df: DataFrame) -> DataFrame:

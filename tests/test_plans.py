@@ -83,3 +83,14 @@ def test_version_lookup_reads_only_touched_months(spark, scratch):
     text = plan(SC.earlier_versions(spark, ws.table("versions"), "abc", "abc-000000000003",
                                     ["2024-03"]))
     assert "PartitionFilters" in text and "pickup_month" in text.split("PartitionFilters")[1][:400]
+
+
+def test_jdbc_slices_cover_every_row_once(spark):
+    from fareline.sources.tables import slice_predicates
+    # Made-up values, negative and NULL ones included.
+    df = spark.createDataFrame([(v,) for v in [-7, -4, -1, 0, 1, 3, 4, 9, 2147483647, None]], "x int")
+    df.createOrReplaceTempView("slice_input")
+    preds = slice_predicates("x", 4)
+    hits = [spark.sql(f"SELECT x FROM slice_input WHERE {p}").collect() for p in preds]
+    got = sorted(((r["x"] is None, r["x"] or 0) for h in hits for r in h))
+    assert got == sorted(((v is None, v or 0) for (v,) in df.collect()))
