@@ -229,7 +229,7 @@ def score_threshold(scored: DataFrame, contamination: float = CONTAMINATION,
     if n < 2:
         return None
     q = 1.0 - contamination
-    return approx_quantile(scored, score, q) if approx else exact_quantile(scored, score, q)
+    return approx_quantile(scored, score, q) if approx else exact_quantile(scored, score, q, n=n)
 
 
 def keep_inliers(labelled: DataFrame, score: str = "anomaly_score",

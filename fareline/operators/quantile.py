@@ -48,12 +48,13 @@ def _value_at_rank(df: DataFrame, col: str, rank: int, buckets: int, small: int)
 
 
 def exact_quantile(df: DataFrame, col: str, q: float, buckets: int = 4096,
-                   small: int = 100_000) -> float | None:
+                   small: int = 10_000, n: int | None = None) -> float | None:
     """The ``q`` quantile of ``col`` with linear interpolation between the
     neighbouring ranks (the definition of SQL ``percentile``).  NULLs are
-    ignored; None for an empty column."""
+    ignored; None for an empty column.  ``n``, when given, is the number of
+    non-NULL values."""
     values = df.select(col).filter(F.col(col).isNotNull())
-    n = values.count()
+    n = values.count() if n is None else n
     if n == 0:
         return None
     pos = q * (n - 1)
