@@ -15,7 +15,7 @@ from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION, DEFAULT_RULES, FOREST_SEED, TripRules
 from fareline.sources import messages as MSG
 from fareline.sources.tables import overwrite_table, read_query
-from fareline.sources.topic import Topic, csv_messages, publish, read_topic
+from fareline.sources.topic import Topic, csv_messages, publish, read_first_messages
 from fareline.streaming.ingest import ingest_topic
 
 
@@ -116,7 +116,7 @@ def consume_topic(spark: SparkSession, topic: Topic, ws: Workspace, checkpoint:
                   max_files_per_trigger: int | None = None) -> None:
     """Stream the topic into the workspace's raw and reject tables until
     caught up; the header message fixes the column names first."""
-    text = MSG.header_text(read_topic(spark, topic))
+    text = MSG.header_text(read_first_messages(spark, topic))
     names = [c[2] for c in MSG.header_columns(text)]
     ingest_topic(spark, topic, text, names, ws.table(raw_table), ws.path(raw_table),
                  ws.table(rejects_table), ws.path(rejects_table),

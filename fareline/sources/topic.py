@@ -7,6 +7,7 @@ trigger they stop once all available messages are read.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,21 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
     return reader.parquet(topic.path)
 
 
+def read_first_messages(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The messages at offset 0 (where the header lives), without reading the
+    rest of the topic: a Kafka read ending after the first message of
+    partition 0, or an offset filter pushed into the Parquet scan."""
+    if topic.kafka:
+        name = topic.kafka.get("subscribe") or topic.kafka.get("topic")
+        if not name or "," in name:
+            raise ValueError("the header needs a single subscribed topic")
+        reader = (spark.read.format("kafka").options(**topic.kafka)
+                  .option("startingOffsets", json.dumps({name: {"0": -2}}))
+                  .option("endingOffsets", json.dumps({name: {"0": 1}})))
+        return _kafka_columns(reader.load())
+    return read_topic(spark, topic).filter(F.col("offset") == 0)
+
+
 def publish(messages: DataFrame, topic: Topic) -> None:
     """Append messages (``value``, and for file topics ``partition`` and
     ``offset``) to the topic; keyless."""
