@@ -15,14 +15,15 @@ from fareline.preset import CONTAMINATION
 from fareline.sources import messages as MSG
 from fareline.sources import tables as T
 from fareline.sources.csv_text import parse_csv_lines
-from fareline.sources.topic import Topic, csv_messages, publish, read_topic
+from fareline.sources.topic import Topic, csv_messages, publish, read_topic, topic_of_table
 from fareline.streaming import cleaned as SC
 from fareline.streaming.ingest import stream_to_files
 
 
 def trip_topic(folder: str) -> Topic:
-    """The message files of ``folder`` as a topic."""
-    return Topic(path=folder, glob="trip_messages.parquet")
+    """The folder's trip message table as a topic."""
+    from pyspark.sql import SparkSession
+    return topic_of_table(SparkSession.active(), f"{folder}/trip_messages.parquet")
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,18 @@ class Topic:
     kafka: dict = field(default_factory=dict)
 
 
+def topic_of_table(spark: SparkSession, path: str) -> Topic:
+    """A topic over a message table stored at ``path``: a folder of Parquet
+    files, or a single Parquet file (streamed through its parent folder with
+    a file-name filter, since a file stream watches folders)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return Topic(path=path, glob="*.parquet")
+    return Topic(path=str(hpath.getParent().toString()), glob=hpath.getName())
+
+
 def _kafka_columns(df: DataFrame) -> DataFrame:
     return df.select(F.col("partition").cast("int"), F.col("offset").cast("long"),
                      F.col("timestamp").alias("ts"), "key", "value")
