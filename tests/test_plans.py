@@ -94,3 +94,37 @@ def test_jdbc_slices_cover_every_row_once(spark):
     hits = [spark.sql(f"SELECT x FROM slice_input WHERE {p}").collect() for p in preds]
     got = sorted(((r["x"] is None, r["x"] or 0) for h in hits for r in h))
     assert got == sorted(((v is None, v or 0) for (v,) in df.collect()))
+
+
+def test_hot_trip_key_is_split_by_the_skew_join(spark, sf01, scratch):
+    from pyspark.sql import functions as F
+
+    from fareline.operators.quality import removal_reasons
+    base = spark.read.parquet(f"{sf01}/raw_trips.parquet")
+    # One complete, valid trip repeated 20,000 times: most rows on one key.
+    hot = (base.filter(F.col("unnamed0") == "5").limit(1)
+           .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(20000)))).drop("_copy"))
+    base.unionByName(hot).write.parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw").select(
+        "*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "16"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = removal_reasons(raw, ["_f", "_r"])
+        rows = out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    reasons = {}
+    for r in rows:
+        reasons[r["reason"]] = reasons.get(r["reason"], 0) + 1
+    plain = removal_reasons(raw, ["_f", "_r"]).groupBy("reason").count().collect()
+    assert reasons == {r["reason"]: r["count"] for r in plain}
+    assert reasons["duplicate"] >= 6000
