@@ -26,14 +26,17 @@ R = DEFAULT_RULES
 
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw text trip table of ``folder``."""
     return T.read_spread(spark, f"{folder}/raw_trips.parquet")
 
 
 def typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips renamed and cast by the preset type map."""
     return C.typed_trips(raw_trips(spark, folder))
 
 
 def rule_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips cleaned by the fixed rules (no outlier removal)."""
     return C.clean_trip_rules(raw_trips(spark, folder))
 
 
@@ -65,22 +68,27 @@ def drop_unused_trip_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_plausible_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips with a fare above 0 and at most 300."""
     return C.keep_range(typed(spark, folder), "fare_amount", *R.fare_range)
 
 
 def keep_card_and_cash(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips paid by card or cash (payment types 1 and 2)."""
     return C.keep_values(typed(spark, folder), "payment_type", R.payment_types)
 
 
 def keep_plausible_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips with a distance above 0 and at most 300 miles."""
     return C.keep_range(typed(spark, folder), "trip_distance", *R.distance_range)
 
 
 def add_trip_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips with their duration in minutes from whole seconds."""
     return C.with_duration(typed(spark, folder), "pickup_datetime", "dropoff_datetime")
 
 
 def reject_short_expensive_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips without the short, near and expensive ones."""
     timed = C.with_duration(typed(spark, folder), "pickup_datetime", "dropoff_datetime")
     return C.reject_where(timed, C.short_expensive(R))
 
@@ -101,12 +109,14 @@ def clean_trips_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_removal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows, rows kept by the rule cleaning and rows removed, from one run of the job."""
     ws = Workspace.create(spark, "removal_report")
     report = clean_and_write(raw_trips(spark, folder), ws, contamination=None)
     return report_frame(spark, report, ["raw_rows", "clean_rows", "removed_rows"])
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left after each cleaning stage, counted in a single run."""
     return Q.cleaning_funnel(raw_trips(spark, folder), R)
 
 
@@ -121,44 +131,54 @@ def removed_trip_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table's renamed columns against the type map."""
     return Q.raw_schema_check(spark, raw_trips(spark, folder).columns, R)
 
 
 def cast_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw column: NULLs, blanks, NaNs and values the typing rules cannot read."""
     return Q.cast_failures(raw_trips(spark, folder), R)
 
 
 def duplicate_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip keys held by several rows that pass the rules before the dedup."""
     return Q.duplicate_keys(typed(spark, folder), R)
 
 
 # --- chart datasets -------------------------------------------------------------
 
 def revenue_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Total amount per vendor over the rule-cleaned trips (the revenue chart)."""
     return V.revenue_by(rule_cleaned(spark, folder))
 
 
 def rides_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-cleaned trips per pickup hour of day (the demand chart)."""
     return V.count_by_hour(rule_cleaned(spark, folder))
 
 
 def distance_fare_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance and fare of every rule-cleaned trip inside the scatter viewport."""
     return V.scatter_points(rule_cleaned(spark, folder))
 
 
 def distance_fare_duration_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewport points with the trip duration and its colour position."""
     return V.colored_points(rule_cleaned(spark, folder))
 
 
 def distance_fare_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-cleaned trips per 5-mile by 5-dollar cell of the viewport."""
     return V.binned_points(rule_cleaned(spark, folder))
 
 
 def distance_fare_duration_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewport cell: trips, mean duration and mean colour position."""
     return V.binned_points(rule_cleaned(spark, folder), color="trip_duration")
 
 
 def chart_clipping_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips the charts cannot show faithfully, counted in one pass."""
     return V.chart_clipping(rule_cleaned(spark, folder))
 
 
@@ -200,12 +220,14 @@ def overwrite_cleaned_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_cleaned_trips_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table written, then loaded back through a SQL query."""
     ws = Workspace.create(spark, "report_read")
     T.overwrite_table(rule_cleaned(spark, folder), ws.table("cleaned_trips"), ws.path("cleaned_trips"))
     return T.read_query(spark, f"SELECT * FROM {ws.table('cleaned_trips')}")
 
 
 def write_cleaned_trips_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned trips written partitioned by pickup date, read back."""
     ws = Workspace.create(spark, "by_day")
     return T.write_by_day(rule_cleaned(spark, folder), ws.path("cleaned_by_day"))
 
@@ -218,10 +240,12 @@ def read_raw_trips_parallel(spark: SparkSession, folder: str) -> DataFrame:
 # --- message bodies ----------------------------------------------------------------
 
 def encode_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row as one unquoted, comma-joined UTF-8 message body."""
     return MSG.encode_messages(raw_trips(spark, folder))
 
 
 def quoted_message_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows encoded as quoted CSV messages and decoded back."""
     raw = raw_trips(spark, folder)
     return MSG.decode_quoted(MSG.encode_quoted(raw), raw.columns)
 
@@ -237,10 +261,12 @@ def _rule_table(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
 
 
 def trip_outlier_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Row number and the unscaled outlier features of the rule-cleaned trips."""
     return M.select_features(rule_cleaned(spark, folder))
 
 
 def fit_trip_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded isolation forest fitted on the rule-cleaned trips, as a node table."""
     ws = Workspace.create(spark, "forest")
     df = _rule_table(spark, folder, ws)
     M.fit_forest(df, seed=FOREST_SEED).write.mode("overwrite").parquet(ws.path("forest"))
@@ -248,6 +274,7 @@ def fit_trip_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Rule-cleaned trips with their anomaly scores (written once), and their number."""
     ws = Workspace.create(spark, "scores")
     df = _rule_table(spark, folder, ws)
     n = df.count()
@@ -259,20 +286,24 @@ def _scored(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
 
 
 def score_trip_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-cleaned trips with their anomaly score in (0, 1)."""
     return _scored(spark, folder)[0]
 
 
 def label_trip_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored trips labelled -1 above the exact 95th percentile of scores, else 1."""
     scored, n = _scored(spark, folder)
     return M.label_outliers(scored, M.score_threshold(scored, CONTAMINATION, n=n))
 
 
 def label_trip_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored trips labelled against an approximate 95th-percentile threshold."""
     scored, n = _scored(spark, folder)
     return M.label_outliers(scored, M.score_threshold(scored, CONTAMINATION, approx=True, n=n))
 
 
 def keep_trip_inliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips labelled as inliers, without score and label."""
     return M.keep_inliers(label_trip_outliers(spark, folder))
 
 
@@ -285,6 +316,7 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlier_removal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, rule-cleaned and final rows, outliers and all removals of one run."""
     ws = Workspace.create(spark, "outlier_report")
     report = clean_and_write(raw_trips(spark, folder), ws, contamination=CONTAMINATION)
     return report_frame(spark, report,

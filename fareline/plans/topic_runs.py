@@ -27,10 +27,12 @@ def trip_topic(folder: str) -> Topic:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's messages, undecoded, spread over the cores."""
     return T.spread_small(read_topic(spark, trip_topic(folder)))
 
 
 def _header(spark: SparkSession, folder: str) -> tuple[str, list[str]]:
+    """The header message's text and its lower-cased column names."""
     text = MSG.header_text(_messages(spark, folder))
     return text, [c[2] for c in MSG.header_columns(text)]
 
@@ -45,11 +47,13 @@ def read_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_message_header(spark: SparkSession, folder: str) -> DataFrame:
+    """The header's fields: position, name as sent, lower-cased name, type."""
     text = MSG.header_text(_messages(spark, folder))
     return spark.createDataFrame(MSG.header_columns(text), MSG.HEADER_SCHEMA)
 
 
 def decode_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loadable message as 20 text fields with its position."""
     text, names = _header(spark, folder)
     rows, _ = MSG.decode_messages(_messages(spark, folder), text, names)
     return rows
@@ -73,6 +77,7 @@ def normalize_trip_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, header copies, loaded rows and rejects of the topic."""
     text, names = _header(spark, folder)
     return MSG.ingest_counts(_messages(spark, folder), text, len(names))
 
@@ -117,6 +122,7 @@ def consume_trip_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean_stream(spark: SparkSession, folder: str) -> Workspace:
+    """Run the cleaned-trip stream over the folder's topic in a new workspace."""
     ws = Workspace.create(spark, "clean_stream")
     text, names = _header(spark, folder)
     SC.clean_topic_stream(spark, trip_topic(folder), text, names, ws.table("versions"),
@@ -126,11 +132,13 @@ def _clean_stream(spark: SparkSession, folder: str) -> Workspace:
 
 
 def clean_trip_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned trips kept up to date by the stream over the whole topic."""
     ws = _clean_stream(spark, folder)
     return SC.cleaned_from_versions(spark, ws.table("versions"))
 
 
 def stream_rides_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides per pickup hour as the stream's totals hold them after the last batch."""
     ws = _clean_stream(spark, folder)
     t = SC.current_totals(spark, ws.table("totals"))
     return (t.filter((F.col("chart") == "rides") & (F.col("rides") > 0))
@@ -138,6 +146,7 @@ def stream_rides_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_revenue_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per vendor as the stream's totals hold them after the last batch."""
     ws = _clean_stream(spark, folder)
     t = SC.current_totals(spark, ws.table("totals"))
     return (t.filter((F.col("chart") == "revenue") & (F.col("rides") > 0) & F.col("x").isNotNull())
@@ -147,14 +156,17 @@ def stream_revenue_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
 # --- CSV files -------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's CSV lines table, spread over the cores."""
     return T.read_spread(spark, f"{folder}/trip_csv_lines.parquet")
 
 
 def read_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files' records as text rows named by the first file's header."""
     return parse_csv_lines(_lines(spark, folder))
 
 
 def publish_csv(spark: SparkSession, folder: str, ws: Workspace) -> Topic:
+    """Publish the folder's CSV records to a new topic in the workspace."""
     topic = Topic(path=ws.path("topic"))
     publish(csv_messages(_lines(spark, folder)), topic)
     return topic
