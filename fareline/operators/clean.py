@@ -11,7 +11,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from fareline.functions.casts import cast_as
 from fareline.functions.time import whole_second_minutes
@@ -99,10 +98,6 @@ def reject_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.filter(F.coalesce(~condition, F.lit(False)))
 
 
-def is_double(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, (DoubleType, FloatType))
-
-
 # --- the trip chain ---------------------------------------------------------
 
 def typed_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

@@ -51,6 +51,7 @@ def average_path(m: float) -> float:
 
 
 def max_depth_for(psi: int) -> int:
+    """The depth limit of a tree grown on psi rows: ceil(log2 psi)."""
     return int(math.ceil(math.log2(psi))) if psi > 1 else 0
 
 

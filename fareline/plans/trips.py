@@ -76,6 +76,7 @@ def clean_and_write(raw: DataFrame, ws: Workspace, table: str = "cleaned_trips",
 
 
 def report_frame(spark: SparkSession, report: CleanReport, columns: list[str]) -> DataFrame:
+    """A one-row DataFrame of the chosen report counts."""
     values = {"raw_rows": report.raw_rows, "rule_rows": report.rule_rows,
               "clean_rows": report.clean_rows, "outlier_rows": report.outlier_rows,
               "removed_rows": report.removed_rows}

@@ -17,6 +17,7 @@ BOM = "﻿"
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
+    """An all-text schema with ``columns`` in order."""
     return StructType([StructField(c, StringType()) for c in columns])
 
 

@@ -27,10 +27,12 @@ def quote_name(name: str) -> str:
 
 
 def qualified(name: str) -> str:
+    """Validate and back-quote a (database-qualified) table name."""
     return ".".join(quote_name(p) for p in name.split("."))
 
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> str:
+    """Create a catalog database at ``location`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION '{location}'")
     return name
 

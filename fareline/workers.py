@@ -11,6 +11,7 @@ _done = False
 
 
 def ship_by_value() -> None:
+    """Register this package with PySpark's pickler, once per process."""
     global _done
     if _done:
         return
