@@ -34,6 +34,9 @@ class Topic:
     path: str | None = None
     glob: str = "*.parquet"
     kafka: dict = field(default_factory=dict)
+    # Kafka partitions that publishing spreads files over (one partition
+    # gives a total order, header first).
+    partitions: int = 1
 
 
 def topic_of_table(spark: SparkSession, path: str) -> Topic:
@@ -72,13 +75,16 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
 
 def read_first_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """The messages at offset 0 (where the header lives), without reading the
-    rest of the topic: a Kafka read ending after the first message of
-    partition 0, or an offset filter pushed into the Parquet scan."""
+    rest of the topic: a Kafka read of partition 0 alone, ending after its
+    first message, or an offset filter pushed into the Parquet scan."""
     if topic.kafka:
         name = topic.kafka.get("subscribe") or topic.kafka.get("topic")
         if not name or "," in name:
-            raise ValueError("the header needs a single subscribed topic")
-        reader = (spark.read.format("kafka").options(**topic.kafka)
+            raise ValueError("the header needs a single named topic")
+        opts = {k: v for k, v in topic.kafka.items()
+                if k not in ("subscribe", "subscribePattern", "assign", "topic")}
+        reader = (spark.read.format("kafka").options(**opts)
+                  .option("assign", json.dumps({name: [0]}))
                   .option("startingOffsets", json.dumps({name: {"0": -2}}))
                   .option("endingOffsets", json.dumps({name: {"0": 1}})))
         return _kafka_columns(reader.load())
@@ -86,11 +92,26 @@ def read_first_messages(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def publish(messages: DataFrame, topic: Topic) -> None:
-    """Append messages (``value``, and for file topics ``partition`` and
-    ``offset``) to the topic; keyless."""
+    """Append messages (``value``, ``partition`` and ``offset`` giving the
+    send order) to the topic; keyless.
+
+    For Kafka the message at partition 0, offset 0 (the header) is sent by
+    its own earlier write.  Every other message goes to Kafka partition
+    ``partition mod topic.partitions``, and each Kafka partition is written by
+    one task in offset order, so a file's records keep their line order.
+    """
     if topic.kafka:
-        opts = {k: v for k, v in topic.kafka.items() if k != "subscribe"}
-        messages.select("value").write.format("kafka").options(**opts).save()
+        opts = {k: v for k, v in topic.kafka.items() if k not in ("subscribe", "subscribePattern")}
+        if "topic" not in opts and "subscribe" in topic.kafka:
+            opts["topic"] = topic.kafka["subscribe"]
+        first = (F.col("partition") == 0) & (F.col("offset") == 0)
+        target = F.pmod(F.col("partition"), F.lit(topic.partitions)).cast("int")
+        messages.filter(first).select(F.lit(0).alias("partition"), "value") \
+            .write.format("kafka").options(**opts).save()
+        rest = messages.filter(~first).withColumn("_to", target)
+        (rest.repartition(topic.partitions, "_to").sortWithinPartitions("_to", "partition", "offset")
+         .select(F.col("_to").alias("partition"), "value")
+         .write.format("kafka").options(**opts).save())
         return
     (messages.select(F.col("partition").cast("int"), F.col("offset").cast("long"),
                      F.current_timestamp().alias("ts"), F.lit(None).cast("binary").alias("key"),
