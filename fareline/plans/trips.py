@@ -14,7 +14,7 @@ from fareline.operators.insights import insight_frames
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION, DEFAULT_RULES, FOREST_SEED, TripRules
 from fareline.sources import messages as MSG
-from fareline.sources.tables import overwrite_table, read_query
+from fareline.sources.tables import overwrite_jdbc, overwrite_table, read_query
 from fareline.sources.topic import Topic, csv_messages, publish, read_first_messages
 from fareline.streaming.ingest import ingest_topic
 
@@ -47,22 +47,31 @@ class CleanReport:
 
 def clean_and_write(raw: DataFrame, ws: Workspace, table: str = "cleaned_trips",
                     rules: TripRules = DEFAULT_RULES, contamination: float | None = CONTAMINATION,
-                    seed: int = FOREST_SEED, approx: bool = False) -> CleanReport:
+                    seed: int = FOREST_SEED, approx: bool = False,
+                    jdbc: dict | None = None) -> CleanReport:
     """Clean raw text trips and replace the cleaned table with the result.
 
     All counts come from observations on the writes themselves, so the raw
     table is scanned once and nothing is counted in a separate pass.  Without
     outlier removal (``contamination=None``) the rule-cleaned rows are
     written straight into the new table version.  With it, they are written
-    once to the run's folder, and the forest steps read that copy.
+    once to the run's folder, and the forest steps read that copy.  With
+    ``jdbc`` connection options the cleaned table ``table`` is replaced in that
+    database instead of the catalog.
     """
     spark = raw.sparkSession
     raw_obs, rule_obs, final_obs = (Observation("raw_rows"), Observation("rule_rows"),
                                     Observation("clean_rows"))
     count = F.count(F.lit(1)).alias("rows")
     rule_clean = clean_trip_rules(raw.observe(raw_obs, count), rules).observe(rule_obs, count)
+    def replace(df: DataFrame) -> None:
+        if jdbc:
+            overwrite_jdbc(df, table, jdbc)
+        else:
+            overwrite_table(df, ws.table(table), ws.path(table))
+
     if contamination is None:
-        overwrite_table(rule_clean, ws.table(table), ws.path(table))
+        replace(rule_clean)
         rule_rows = int(rule_obs.get["rows"])
         return CleanReport(int(raw_obs.get["rows"]), rule_rows, rule_rows).log()
     rule_path = ws.path(f"{table}_rules")
@@ -71,7 +80,7 @@ def clean_and_write(raw: DataFrame, ws: Workspace, table: str = "cleaned_trips",
     from fareline.operators.forest import remove_outliers
     final = remove_outliers(spark.read.parquet(rule_path), contamination=contamination, seed=seed,
                             approx=approx, work=ws.path(f"{table}_scores"), n=rule_rows)
-    overwrite_table(final.observe(final_obs, count), ws.table(table), ws.path(table))
+    replace(final.observe(final_obs, count))
     return CleanReport(int(raw_obs.get["rows"]), rule_rows, int(final_obs.get["rows"])).log()
 
 
