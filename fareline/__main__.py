@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from fareline.plans import runs, topic_runs
 from fareline.session import build_session
 
@@ -28,10 +30,12 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(runs, args.run, None) or getattr(topic_runs, args.run, None)
     if job is None or args.run.startswith("_"):
         parser.error(f"unknown run {args.run!r}")
-    spark = build_session(args.master)
+    running = SparkSession.getActiveSession()
+    spark = running or build_session(args.master)
     job(spark, args.folder).write.mode("errorifexists").parquet(args.output)
     print(spark.read.parquet(args.output).count(), "rows written to", args.output)
-    spark.stop()
+    if running is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
