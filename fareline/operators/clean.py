@@ -43,6 +43,19 @@ def cast_columns(df: DataFrame, types: dict[str, str], default: str = "string")
     return df.select(*[cast_as(F.col(c), types.get(c, default)).alias(c) for c in df.columns])
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed here exactly once.
+
+    Catalyst pushes a filter below the projection that computes the columns
+    it tests, copying their expressions: a completeness check over 20 cast
+    columns would run every cast twice for the rows that pass.  A one-row
+    generator over a struct of the columns is a boundary filters are not
+    pushed through, so the casts run once per row and the filters above read
+    their results.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a NULL in any column (or ``subset``); NaN counts as
     missing in float and double columns, an empty string does not."""
@@ -101,8 +114,9 @@ def reject_where(df: DataFrame, condition: Column) -> DataFrame:
 # --- the trip chain ---------------------------------------------------------
 
 def typed_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Raw text trips renamed and cast by the preset type map."""
-    return cast_columns(rename_columns(raw, rules.renames), rules.types)
+    """Raw text trips renamed and cast by the preset type map (each cast
+    evaluated once per row, see ``evaluate_once``)."""
+    return evaluate_once(cast_columns(rename_columns(raw, rules.renames), rules.types))
 
 
 def short_expensive(rules: TripRules = DEFAULT_RULES) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from fareline.functions.casts import cast_as
-from fareline.operators.clean import (deduplicate, pre_dedup_trips, short_expensive,
-                                      stage_filters, typed_trips, with_duration)
+from fareline.operators.clean import (deduplicate, evaluate_once, pre_dedup_trips,
+                                      short_expensive, stage_filters, typed_trips, with_duration)
 from fareline.preset import DEFAULT_RULES, TripRules
 
 SCHEMA_CHECK_SCHEMA = StructType([
@@ -133,7 +133,7 @@ def removal_reasons(raw: DataFrame, row_id: Sequence[str],
                   for c in raw_cols]
     packed = F.struct(*[F.col(c) for c in raw_cols]).alias("_raw")
     ids = F.struct(*[F.col(c) for c in row_id]).alias("_id")
-    typed = raw.select(packed, ids, *typed_cols)
+    typed = evaluate_once(raw.select(packed, ids, *typed_cols))
 
     complete = F.lit(True)
     for c in typed.columns[2:]:
