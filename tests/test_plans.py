@@ -128,3 +128,12 @@ def test_hot_trip_key_is_split_by_the_skew_join(spark, sf01, scratch):
     plain = removal_reasons(raw, ["_f", "_r"]).groupBy("reason").count().collect()
     assert reasons == {r["reason"]: r["count"] for r in plain}
     assert reasons["duplicate"] >= 6000
+
+
+def test_each_cast_is_evaluated_once(spark, sf001):
+    from fareline.operators.clean import pre_dedup_trips, typed_trips
+    from fareline.preset import TRIP_TYPES
+    raw = spark.read.parquet(f"{sf001}/raw_trips.parquet")
+    text = plan(pre_dedup_trips(typed_trips(raw)))
+    ints = sum(1 for t in TRIP_TYPES.values() if t == "int")
+    assert text.count("translate(") == ints
