@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Characters a decimal number may consist of (surrounding spaces included).
 DECIMAL_CHARS = "0123456789+-. "
+# The same with an exponent.
+NUMBER_CHARS = DECIMAL_CHARS + "eE\t\r\n"
 # Wall-clock timestamp text: yyyy-MM-dd HH:mm:ss with an optional fraction.
 TIMESTAMP_TEXT = r"^\s*\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\s*$"
 
@@ -31,8 +33,15 @@ def lenient_int(text: Column) -> Column:
 
 
 def lenient_double(text: Column) -> Column:
-    """Text to double; ``'NaN'`` stays NaN and unreadable text becomes NULL."""
-    return text.try_cast("double")
+    """Decimal text with an optional exponent, or ``'NaN'``, to double.
+
+    Everything else gives NULL, also what Java reads as a number (``'12.5d'``,
+    ``'0x1p3'``, ``'Infinity'``) and values beyond the range of a double.
+    """
+    plain = F.translate(text, NUMBER_CHARS, "") == F.lit("")
+    value = text.try_cast("double")
+    number = plain & (F.abs(value) < F.lit(float("inf")))
+    return F.when(number | F.isnan(value), value).otherwise(F.lit(None).cast("double"))
 
 
 def wallclock_timestamp(text: Column) -> Column:

@@ -23,7 +23,6 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, StructField, StructType)
 
@@ -101,22 +100,25 @@ def sample_for_trees(df: DataFrame, features: Sequence[str], trees: int, sample_
     """(tree_id, _t, features) rows from which each tree takes its psi rows
     with the lowest ``_t``.
 
-    Every row gets a hash of (seed, row).  With more than ``trees * psi``
-    rows, the ``trees * psi`` lowest hashes form a pool (a bounded top-k) that
-    is dealt out to the trees in hash order, so each tree gets psi distinct
-    rows, a uniform sample of all rows.  Otherwise every tree draws from all
-    rows by a hash of (seed, tree, row).  Neither depends on partitioning.
+    Every row gets a hash of (seed, row).  The ``trees * psi`` lowest hashes
+    form a pool, and every tree draws its rows from the pool by a hash of
+    (seed, tree, row); nothing depends on partitioning.  Only hashes below a
+    limit that slightly more rows than the pool's pass are gathered for it.
     """
     psi = min(sample_size, n)
     row = F.struct(*[F.col(c) for c in df.columns])
     hashed = df.select(F.xxhash64(F.lit(seed), row).alias("_h"), *[F.col(c) for c in features])
     order = [F.col("_h")] + [F.col(c) for c in features]
-    if n > trees * psi:
-        pool = hashed.orderBy(*order).limit(trees * psi)
-        rank = F.row_number().over(Window.orderBy(*order)) - 1
-        return pool.select(F.pmod(rank, F.lit(trees)).cast("int").alias("tree_id"),
-                           F.col("_h").alias("_t"), *features)
-    per_tree = hashed.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    size = trees * psi
+    share = min(1.0, 1.1 * size / n)
+    low = hashed
+    while share < 1:
+        low = hashed.filter(F.col("_h") < F.lit(int(2**64 * share) - 2**63))
+        if low.count() >= size:
+            break
+        share, low = 2 * share, hashed  # many equal rows; take a wider range
+    pool = low.orderBy(*order).limit(size)
+    per_tree = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
     return per_tree.select(F.col("tree_id").cast("int"),
                            F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")).alias("_t"),
                            *features)

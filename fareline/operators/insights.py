@@ -19,9 +19,30 @@ def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias(name))
 
 
+# Amounts of this many cents or more are summed as doubles instead.
+CENTS_LIMIT = 10**9
+
+
+def _fits(amount: Column) -> Column:
+    return F.abs(F.round(amount * F.lit(100))) < F.lit(CENTS_LIMIT)
+
+
 def cents(amount: Column) -> Column:
-    """A money amount in whole cents, so sums are exact and order-free."""
-    return F.round(amount * F.lit(100)).cast("long")
+    """A money amount in whole cents, so sums are exact and order-free; NULL
+    for an ``oversized`` amount."""
+    return F.when(_fits(amount), F.round(amount * F.lit(100)).try_cast("long"))
+
+
+def oversized(amount: Column) -> Column:
+    """The amount if it is too large for ``cents``, else NULL."""
+    return F.when(~_fits(amount), amount)
+
+
+def money_sum(amount: Column) -> Column:
+    """Sum of amounts in currency units: exact to the cent, plus the few
+    absurdly large ones as doubles, so no amount is left out or overflows."""
+    return (F.coalesce(F.sum(cents(amount)), F.lit(0)) / F.lit(100.0)
+            + F.coalesce(F.sum(oversized(amount)), F.lit(0.0)))
 
 
 def revenue_by(df: DataFrame, key: str = "vendor_id", amount: str = "total_amount",
@@ -34,7 +55,7 @@ def revenue_by(df: DataFrame, key: str = "vendor_id", amount: str = "total_amoun
     """
     return (df.filter(F.col(key).isNotNull())
             .groupBy(key)
-            .agg((F.coalesce(F.sum(cents(F.col(amount))), F.lit(0)) / F.lit(100.0)).alias(name)))
+            .agg(money_sum(F.col(amount)).alias(name)))
 
 
 def count_by_hour(df: DataFrame, ts: str = "pickup_datetime", counted: str = "index",
@@ -74,8 +95,8 @@ def zone_summary(df: DataFrame, zone: str = "pickup_location_id") -> DataFrame:
     """
     return (df.groupBy(zone)
             .agg(F.count(F.lit(1)).cast("long").alias("rides"),
-                 (F.sum(cents(F.col("total_amount"))) / F.lit(100.0)).alias("revenue"),
-                 (F.sum(cents(F.col("fare_amount"))) / F.lit(100.0)).alias("fares"),
+                 money_sum(F.col("total_amount")).alias("revenue"),
+                 money_sum(F.col("fare_amount")).alias("fares"),
                  exact_mean(F.col("trip_distance")).alias("mean_distance"),
                  exact_mean_minutes(F.col("trip_duration")).alias("mean_duration")))
 
@@ -85,7 +106,7 @@ def daily_summary(df: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
     day of pickup (wall clock)."""
     return (df.groupBy(F.to_date(ts).alias("pickup_date"))
             .agg(F.count(F.lit(1)).cast("long").alias("rides"),
-                 (F.sum(cents(F.col("total_amount"))) / F.lit(100.0)).alias("revenue"),
+                 money_sum(F.col("total_amount")).alias("revenue"),
                  F.count_distinct("pickup_location_id").cast("long").alias("pickup_zones"),
                  exact_mean(F.col("trip_distance")).alias("mean_distance")))
 

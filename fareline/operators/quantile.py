@@ -66,7 +66,9 @@ def exact_quantile(df: DataFrame, col: str, q: float, buckets: int = 4096,
     # is the smallest larger value.
     ties = values.agg(F.count_if(F.col(col) <= F.lit(v_lo)).alias("le"),
                       F.min(F.when(F.col(col) > F.lit(v_lo), F.col(col))).alias("nxt")).collect()[0]
-    v_hi = v_lo if ties["le"] > hi_rank else float(ties["nxt"])
+    if ties["le"] > hi_rank:
+        return v_lo  # interpolating between equal values could round below them
+    v_hi = float(ties["nxt"])
     return (hi_rank - pos) * v_lo + (pos - lo_rank) * v_hi
 
 

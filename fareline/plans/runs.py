@@ -27,7 +27,7 @@ R = DEFAULT_RULES
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The raw text trip table of ``folder``."""
-    return T.read_spread(spark, f"{folder}/raw_trips.parquet")
+    return spark.read.parquet(f"{folder}/raw_trips.parquet")
 
 
 def typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +122,8 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def removed_trip_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Write every removed raw row with its reason to a quarantine table."""
-    raw = T.spread_small(spark.read.parquet(f"{folder}/raw_trips.parquet").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
+    raw = spark.read.parquet(f"{folder}/raw_trips.parquet").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     removed = Q.removal_reasons(raw, ["_file", "_row"], R)
     ws = Workspace.create(spark, "quarantine")
     removed.write.mode("overwrite").parquet(ws.path("removed_trips"))
@@ -213,8 +213,7 @@ def overwrite_cleaned_trips(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace.create(spark, "overwrite")
     raw = raw_trips(spark, folder)
     renamed = C.rename_columns(raw, R.renames)
-    T.ensure_text_table(spark, ws.table("cleaned_trips"), renamed.columns, ws.path("placeholder"))
-    T.append_load(renamed, ws.table("cleaned_trips"), "placeholder")
+    T.overwrite_table(renamed, ws.table("cleaned_trips"), ws.path("placeholder"))
     T.overwrite_table(C.clean_trip_rules(raw, R), ws.table("cleaned_trips"), ws.path("cleaned_trips"))
     return spark.table(ws.table("cleaned_trips"))
 

@@ -27,8 +27,8 @@ def trip_topic(folder: str) -> Topic:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's messages, undecoded, spread over the cores."""
-    return T.spread_small(read_topic(spark, trip_topic(folder)))
+    """The folder's messages, undecoded."""
+    return read_topic(spark, trip_topic(folder))
 
 
 def _header(spark: SparkSession, folder: str) -> tuple[str, list[str]]:
@@ -150,14 +150,14 @@ def stream_revenue_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
     ws = _clean_stream(spark, folder)
     t = SC.current_totals(spark, ws.table("totals"))
     return (t.filter((F.col("chart") == "revenue") & (F.col("rides") > 0) & F.col("x").isNotNull())
-            .select(F.col("x").alias("vendor_id"), (F.col("cents") / F.lit(100.0)).alias("revenue")))
+            .select(F.col("x").alias("vendor_id"), (F.col("cents") / F.lit(100.0) + F.col("large")).alias("revenue")))
 
 
 # --- CSV files -------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's CSV lines table, spread over the cores."""
-    return T.read_spread(spark, f"{folder}/trip_csv_lines.parquet")
+    return spark.read.parquet(f"{folder}/trip_csv_lines.parquet")
 
 
 def read_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,11 +180,11 @@ def publish_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files to topic to raw table; a second run on the same checkpoint
+    """CSV files to topic to raw table; the job runs twice, and its second run
     adds no rows."""
     ws = Workspace.create(spark, "ingest_csv")
-    topic = ingest_csv_lines(spark, _lines(spark, folder), ws)
-    consume_topic(spark, topic, ws)
+    for _ in range(2):
+        ingest_csv_lines(spark, _lines(spark, folder), ws)
     return T.read_text_table(spark, ws.table("raw_trips"))
 
 

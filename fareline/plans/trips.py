@@ -14,8 +14,8 @@ from fareline.operators.insights import insight_frames
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION, DEFAULT_RULES, FOREST_SEED, TripRules
 from fareline.sources import messages as MSG
-from fareline.sources.tables import overwrite_jdbc, overwrite_table, read_query
-from fareline.sources.topic import Topic, csv_messages, publish, read_first_messages
+from fareline.sources.tables import append_load, ensure_table, overwrite_jdbc, overwrite_table, read_query
+from fareline.sources.topic import Topic, csv_messages, path_exists, publish, read_first_messages, read_topic
 from fareline.streaming.ingest import ingest_topic
 
 
@@ -105,6 +105,34 @@ def write_insights(spark: SparkSession, cleaned_table: str, ws: Workspace,
     return paths
 
 
+def publish_new_files(spark: SparkSession, lines: DataFrame, topic: Topic, ws: Workspace) -> None:
+    """Publish the CSV files that this workspace has not published yet.
+
+    Two small tables keep each file's partition number, given once and for
+    all, and the files sent.  A folder topic also shows itself which partitions
+    it has, so a run that broke off right after publishing repeats nothing.
+    Only file names and numbers come to the driver.
+    """
+    columns = [("file_name", "STRING"), ("partition", "INT")]
+    numbered, sent = ws.table("numbered_files"), ws.table("sent_files")
+    ensure_table(spark, numbered, columns, ws.path("numbered_files"))
+    ensure_table(spark, sent, columns, ws.path("sent_files"))
+    number = {r["file_name"]: r["partition"] for r in spark.table(numbered).collect()}
+    names = {r["file_name"] for r in lines.select("file_name").distinct().collect()}
+    new = {name: len(number) + i for i, name in enumerate(sorted(names - set(number)))}
+    schema = "file_name string, partition int"
+    if new:
+        append_load(spark.createDataFrame(list(new.items()), schema), numbered, f"from-{len(number)}")
+    done = {r["partition"] for r in spark.table(sent).collect()}
+    if topic.path and path_exists(spark, topic.path):
+        done |= {r["partition"] for r in read_topic(spark, topic).select("partition").distinct().collect()}
+    waiting = [(name, k) for name, k in (number | new).items() if k not in done and name in names]
+    if waiting:
+        files = spark.createDataFrame(waiting, schema)
+        publish(csv_messages(lines, numbered=files), topic)
+        append_load(files, sent, f"from-{min(k for _, k in waiting)}")
+
+
 def ingest_csv_lines(spark: SparkSession, lines: DataFrame, ws: Workspace,
                      topic: Topic | None = None, checkpoint: str | None = None,
                      raw_table: str = "raw_trips", rejects_table: str = "rejected_messages") -> Topic:
@@ -112,11 +140,11 @@ def ingest_csv_lines(spark: SparkSession, lines: DataFrame, ws: Workspace,
 
     The records are published header first; the ingest stream then names the
     raw table's columns from the header message and loads every other message
-    with exactly as many fields, rejecting the rest.  Rerunning on the same
-    checkpoint adds nothing.
+    with exactly as many fields, rejecting the rest.  Files are published
+    once: running again in the same workspace loads only new files' records.
     """
     topic = topic or Topic(path=ws.path("topic"))
-    publish(csv_messages(lines), topic)
+    publish_new_files(spark, lines, topic, ws)
     consume_topic(spark, topic, ws, checkpoint, raw_table, rejects_table)
     return topic
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # One CSV field, starting at the start of the text or right after a comma
 # (the comma itself is never consumed, so empty fields are found too): either
-# quoted, with doubled inner quotes, or a run of non-comma characters.
-CSV_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
+# quoted, with doubled inner quotes, or a run of non-comma characters.  The
+# possessive repeat keeps no way back, so long fields don't exhaust the stack.
+CSV_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*+"|[^,]*)'
 BOM = "﻿"
 
 

@@ -102,10 +102,12 @@ def overwrite_table(df: DataFrame, table: str, location_root: str,
                     partition_by: Sequence[str] = ()) -> str:
     """Replace a catalog table's rows and schema with ``df``.
 
-    The new version is written completely into a fresh folder first; only then
-    is the catalog entry pointed at it, so a reader sees the old table or the
-    new one, never a half-written one.  Earlier versions' folders are left in
-    place for their readers and can be removed by the table's owner.
+    The table's name is a view of its current version.  The new version is
+    written completely into a fresh folder first; then one catalog change
+    points the view at it, so a reader always sees the old rows or the new
+    ones.  Earlier versions' folders are left in place for their readers and
+    can be removed by the table's owner.  A plain table of that name makes way
+    for the view once.
     """
     spark = df.sparkSession
     location = f"{location_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
@@ -113,10 +115,9 @@ def overwrite_table(df: DataFrame, table: str, location_root: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table)}")
-    spark.catalog.createTable(table, path=location, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {qualified(table)}")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {qualified(table)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(table)} AS SELECT * FROM parquet.`{location}`")
     return location
 
 
@@ -132,10 +133,10 @@ def overwrite_jdbc(df: DataFrame, table: str, jdbc: dict, batch_size: int = 10_0
 def write_by_day(df: DataFrame, path: str, ts: str = "pickup_datetime",
                  date_col: str = "pickup_date") -> DataFrame:
     """Write ``df`` partitioned by the calendar date of ``ts``; replaces the
-    folder's earlier content.  Rows are only sorted within their tasks, so no
-    shuffle is added and a date holding many rows is written by many tasks."""
+    folder's earlier content.  Rebalancing on the date gives a small day one
+    file; a date holding many rows is split over several tasks."""
     out = df.withColumn(date_col, F.to_date(F.col(ts)))
-    out.sortWithinPartitions(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    out.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
     schema = out.schema
     return df.sparkSession.read.schema(schema).parquet(path)
 
@@ -170,23 +171,6 @@ def read_jdbc_slices(spark: SparkSession, table: str, jdbc: dict, slice_expr: st
                            properties=props)
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread the rows of an input that arrives in fewer slices than the
-    cluster has cores (a small table in one file) over all cores, so that
-    per-row work such as casting and hashing runs in parallel.  An input with
-    enough slices, as any large table has, is returned as it is, without a
-    shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_spread(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table with ``spread_small`` applied."""
-    return spread_small(spark.read.parquet(path))
-
-
 def read_parquet_slices(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table in parallel slices without a split column.
 

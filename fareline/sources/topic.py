@@ -25,6 +25,10 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 
+# File streams otherwise skip files that arrive with an old modification time.
+ANY_AGE = "36500d"
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where messages live.  ``kafka`` holds Kafka source/sink options (such
@@ -39,6 +43,11 @@ class Topic:
     partitions: int = 1
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def topic_of_table(spark: SparkSession, path: str) -> Topic:
     """A topic over a message table stored at ``path``: a folder of Parquet
     files, or a single Parquet file (streamed through its parent folder with
@@ -68,6 +77,8 @@ def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
         return _kafka_columns(reader.load())
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(MESSAGE_SCHEMA).option("pathGlobFilter", topic.glob)
+    if streaming:
+        reader = reader.option("maxFileAge", ANY_AGE)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(topic.path)
@@ -121,7 +132,7 @@ def publish(messages: DataFrame, topic: Topic) -> None:
 
 
 def csv_messages(lines: DataFrame, file_col: str = "file_name", line_no: str = "line_no",
-                 line: str = "line", sep: str = ",") -> DataFrame:
+                 line: str = "line", sep: str = ",", numbered: DataFrame | None = None) -> DataFrame:
     """The messages that publishing CSV files sends, in send order.
 
     The header of the first file goes first (partition 0, offset 0), BOM and
@@ -130,15 +141,20 @@ def csv_messages(lines: DataFrame, file_col: str = "file_name", line_no: str = "
     joined by ``sep`` without quoting, whatever their number, as UTF-8.  File
     k (by name) is partition k and keeps its line order in the offsets.  Only
     the list of file names is ranked; records are never globally sorted.
+
+    ``numbered`` (file name and partition) restricts the messages to some
+    files; the header is then sent only along with partition 0.
     """
     header = first_header(lines, file_col, line_no, line)
-    files = lines.select(file_col).distinct()
-    ranked = files.withColumn("partition", (F.row_number().over(Window.orderBy(file_col)) - 1)
-                              .cast("int"))
+    rank = F.row_number().over(Window.orderBy(file_col)) - 1
+    ranked = (lines.select(file_col).distinct().withColumn("partition", rank.cast("int"))
+              if numbered is None else numbered)
     records = csv_records(lines, file_col, line_no, line).join(ranked, on=file_col)
     body = records.select("partition", (F.col(line_no) - 1).cast("long").alias("offset"),
                           F.encode(F.array_join(F.col("fields"), sep), "UTF-8").alias("value"))
     spark = lines.sparkSession
     head = spark.createDataFrame([(0, 0, header.lstrip(BOM).encode("utf-8"))],
                                  "partition int, offset long, value binary")
+    if numbered is not None:
+        head = head.join(numbered.select("partition"), "partition", "left_semi")
     return head.unionByName(body)

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.clean import pre_dedup_trips, short_expensive, typed_trips, with_duration
-from fareline.operators.insights import cents
+from fareline.operators.insights import cents, oversized
 from fareline.preset import DEFAULT_RULES, TripRules
 from fareline.sources.messages import classify_messages, decoded_rows, rejected
-from fareline.sources.tables import LOAD_ID, append_load, ensure_table, spread_small
+from fareline.sources.tables import LOAD_ID, append_load, ensure_table
 from fareline.sources.topic import Topic, read_topic
 from fareline.streaming.ingest import REJECT_COLUMNS, stream_tag
 
@@ -43,11 +43,12 @@ ORDER = ["index", "vendor_id", "passenger_count", "rate_code_id", "payment_type"
 ORDER_TYPES = ["INT", "INT", "INT", "INT", "INT", "DOUBLE", "DOUBLE"]
 CHANGE_COLUMNS = (KEY_TYPES + list(zip(ORDER, ORDER_TYPES))
                   + [("trip_duration", "DOUBLE"), ("pickup_hour", "INT"), ("cents", "BIGINT"),
-                     ("plausible", "BOOLEAN"), ("old_vendor_id", "INT"), ("old_pickup_hour", "INT"),
-                     ("old_cents", "BIGINT"), ("old_plausible", "BOOLEAN")])
+                     ("large", "DOUBLE"), ("plausible", "BOOLEAN"), ("old_vendor_id", "INT"), ("old_pickup_hour", "INT"),
+                     ("old_cents", "BIGINT"), ("old_large", "DOUBLE"), ("old_plausible", "BOOLEAN")])
 MONTH_PARTITION = [("pickup_month", "STRING")]
-TOTAL_COLUMNS = [("chart", "STRING"), ("x", "INT"), ("rides", "BIGINT"), ("cents", "BIGINT")]
-PAYLOAD = ORDER + ["trip_duration", "pickup_hour", "cents", "plausible"]
+TOTAL_COLUMNS = [("chart", "STRING"), ("x", "INT"), ("rides", "BIGINT"), ("cents", "BIGINT"),
+                 ("large", "DOUBLE")]
+PAYLOAD = ORDER + ["trip_duration", "pickup_hour", "cents", "large", "plausible"]
 
 
 def prepared_trips(pre: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -56,7 +57,8 @@ def prepared_trips(pre: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFram
     timed = with_duration(pre, "pickup_datetime", "dropoff_datetime")
     return timed.select(*KEY, *ORDER, "trip_duration",
                         F.hour("pickup_datetime").cast("int").alias("pickup_hour"),
-                        cents(F.col("total_amount")).alias("cents"),
+                        F.coalesce(cents(F.col("total_amount")), F.lit(0)).alias("cents"),
+                        F.coalesce(oversized(F.col("total_amount")), F.lit(0.0)).alias("large"),
                         F.coalesce(~short_expensive(rules), F.lit(False)).alias("plausible"),
                         F.date_format(F.to_date("pickup_datetime"), "yyyy-MM").alias("pickup_month"))
 
@@ -80,7 +82,7 @@ def kept_row_changes(batch_best: DataFrame, previous: DataFrame) -> DataFrame:
     return changed.select(*KEY, *PAYLOAD, "pickup_month",
                           F.col("o.vendor_id").alias("old_vendor_id"),
                           F.col("o.pickup_hour").alias("old_pickup_hour"),
-                          F.col("o.cents").alias("old_cents"),
+                          F.col("o.cents").alias("old_cents"), F.col("o.large").alias("old_large"),
                           F.col("o.plausible").alias("old_plausible"))
 
 
@@ -88,15 +90,15 @@ def total_deltas(changes: DataFrame) -> DataFrame:
     """(chart, x, rides, cents) changes of the totals from kept-row changes."""
     add = changes.filter("plausible").select(
         F.col("vendor_id").alias("v"), F.col("pickup_hour").alias("h"),
-        F.lit(1).alias("n"), F.col("cents").alias("c"))
+        F.lit(1).alias("n"), F.col("cents").alias("c"), F.col("large").alias("g"))
     sub = changes.filter(F.coalesce(F.col("old_plausible"), F.lit(False))).select(
         F.col("old_vendor_id").alias("v"), F.col("old_pickup_hour").alias("h"),
-        F.lit(-1).alias("n"), (-F.col("old_cents")).alias("c"))
+        F.lit(-1).alias("n"), (-F.col("old_cents")).alias("c"), (-F.col("old_large")).alias("g"))
     deltas = add.unionByName(sub)
     rides = deltas.groupBy(F.lit("rides").alias("chart"), F.col("h").alias("x")).agg(
-        F.sum("n").alias("rides"), F.lit(0).cast("long").alias("cents"))
+        F.sum("n").alias("rides"), F.lit(0).cast("long").alias("cents"), F.lit(0.0).alias("large"))
     revenue = deltas.groupBy(F.lit("revenue").alias("chart"), F.col("v").alias("x")).agg(
-        F.sum("n").alias("rides"), F.sum("c").alias("cents"))
+        F.sum("n").alias("rides"), F.sum("c").alias("cents"), F.sum("g").alias("large"))
     return rides.unionByName(revenue)
 
 
@@ -114,7 +116,7 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         load = f"{tag}-{batch_id:012d}"
-        batch = spread_small(batch).persist()
+        batch = batch.persist()
         classified = classify_messages(batch, header, width)
         append_load(rejected(classified), rejects, load)
         rows = decoded_rows(classified, columns)
@@ -130,7 +132,8 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
         changes = session.read.parquet(staged_changes)
         append_load(changes, versions, load, ["pickup_month"])
         new = (previous_totals(session, totals, tag, batch_id).unionByName(total_deltas(changes))
-               .groupBy("chart", "x").agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents")))
+               .groupBy("chart", "x").agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents"),
+                                              F.sum("large").alias("large")))
         # The new totals derive from the table they go into, so they are
         # staged first; staging folders are per batch, so a replay rewrites
         # the same content.

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.sources.csv_text import text_schema
 from fareline.sources.messages import classify_messages, decoded_rows, rejected
 from fareline.sources.tables import append_load, ensure_table, ensure_text_table
-from fareline.sources.topic import Topic, read_topic
+from fareline.sources.topic import ANY_AGE, Topic, read_topic
 
 REJECT_COLUMNS = [("partition", "INT"), ("offset", "BIGINT"), ("value", "BINARY"),
                   ("reason", "STRING"), ("field_count", "INT")]
@@ -71,7 +71,8 @@ def ingest_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
     tag = stream_tag(checkpoint)
     reader = (spark.readStream.schema(text_schema(columns)).option("header", True)
               .option("enforceSchema", True).option("quote", '"').option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(folder)
