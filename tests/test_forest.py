@@ -130,5 +130,12 @@ def test_trees_draw_from_a_pool_when_rows_exceed_it(spark):
     trees, size = 10, 64
     sample = M.sample_for_trees(df, FEATURES, trees, size, 11, 2000).toPandas()
     assert sample.groupby("tree_id").size().tolist() == [trees * size] * trees
-    drawn = [frozenset(map(tuple, g.nsmallest(size, "_t")[list(FEATURES)].to_numpy())) for _, g in sample.groupby("tree_id")]
-    assert len(set(drawn)) == trees
+    assert len(sample[list(FEATURES)].drop_duplicates()) <= trees * size
+    assert not sample.duplicated(["_t"]).any()
+    nodes = M.fit_forest(df, FEATURES, trees=trees, sample_size=size, seed=11)
+    again = M.fit_forest(df.repartition(3, F.rand(2)), FEATURES, trees=trees, sample_size=size, seed=11)
+    assert nodes.orderBy("tree_id", "node_id").collect() == again.orderBy("tree_id", "node_id").collect()
+    out = M.remove_outliers(df, FEATURES, trees=trees, sample_size=size, seed=11)
+    far = set(np.flatnonzero(X[:, 2] > 500).tolist())
+    kept = {r["index"] for r in out.collect()}
+    assert len(far & kept) <= 0.2 * len(far)

@@ -135,5 +135,5 @@ def test_each_cast_is_evaluated_once(spark, sf001):
     from fareline.preset import TRIP_TYPES
     raw = spark.read.parquet(f"{sf001}/raw_trips.parquet")
     text = plan(pre_dedup_trips(typed_trips(raw)))
-    ints = sum(1 for t in TRIP_TYPES.values() if t == "int")
-    assert text.count("translate(") == ints
+    numbers = sum(1 for t in TRIP_TYPES.values() if t in ("int", "double"))
+    assert text.count("translate(") == numbers
