@@ -14,18 +14,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructType
 
 from fareline.llm.text import map_batches, staged, utf8
-from fareline.workers import ship_by_value
 
 BUCKETS = 1 << 17  # hash buckets of each of the two feature families
 CHAR_GRAMS = (3, 4, 5)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# Feature vectors are stored as plain structs and read as vectors, without a Python step.
+VECTORS = StructType().add("label", DoubleType()).add("held", BooleanType()).add("features", VectorUDT())
+SLICES = 8
+
 SYMBOLS = b"#*$%&|<>"
+NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))  # white space and UTF-8 continuation bytes
 REPEAT_WINDOW = 8
 
 
@@ -39,11 +45,14 @@ class QualityRules:
     min_quality: float = 0.5
 
 
-def word_features(words: list[bytes]) -> np.ndarray:
+def word_codes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+
+
+def word_features(codes: np.ndarray) -> np.ndarray:
     """Hash buckets of the words and of the pairs of neighbouring words."""
-    one = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    two = one[:-1] * np.uint64(0x100000001B3) + one[1:]
-    return (np.concatenate([one, two]) * MIX >> np.uint64(47)).astype(np.int64)
+    two = codes[:-1] * np.uint64(0x100000001B3) + codes[1:]
+    return (np.concatenate([codes, two]) * MIX >> np.uint64(47)).astype(np.int64)
 
 
 def char_features(text: bytes) -> np.ndarray:
@@ -62,26 +71,36 @@ def char_features(text: bytes) -> np.ndarray:
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Sparse feature vector: each family's n-gram frequencies."""
     at, value = [], []
-    for family, found in enumerate((word_features(text.split()), char_features(text))):
+    for family, found in enumerate((word_features(word_codes(text.split())), char_features(text))):
         bucket, count = np.unique(found, return_counts=True)
         at.append(bucket + family * BUCKETS)
         value.append(count / max(1, len(found)))
     return np.concatenate(at), np.concatenate(value)
 
 
-def score(text: bytes, words: list[bytes], weights: np.ndarray) -> float:
+def score(text: bytes, codes: np.ndarray, weights: np.ndarray) -> float:
     """Weighted sum of the frequencies, without building the vector."""
     total = 0.0
-    for family, found in enumerate((word_features(words), char_features(text))):
+    for family, found in enumerate((word_features(codes), char_features(text))):
         if len(found):
             total += float(weights[family * BUCKETS:][found].mean())
     return total
 
 
-def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
+def may_repeat(codes: np.ndarray, window: int) -> bool:
+    """False only if all windows differ: equal windows have equal hashes."""
+    size = 1
+    while size < window:
+        step = min(size, window - size)
+        codes = codes[:-step] * MIX + (codes[step:] ^ codes[step:] >> np.uint64(29))
+        size += step
+    codes = np.sort(codes)
+    return bool((codes[1:] == codes[:-1]).any())
+
+
+def repeated_words(words: list[bytes], codes: np.ndarray, window: int = REPEAT_WINDOW) -> int:
     """Words that lie in a window of words found at least twice in the text."""
-    n = len(words) - window + 1
-    if n < 2:
+    if len(words) <= window or not may_repeat(codes, window):
         return 0
     number: dict[bytes, int] = {}
     ranks = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
@@ -101,13 +120,12 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int((np.cumsum(cover[:-1]) > 0).sum())
 
 
-def statistics(text: bytes, words: list[bytes]) -> tuple[int, int, int, int, int]:
+def statistics(text: bytes, words: list[bytes], codes: np.ndarray) -> tuple[int, int, int, int, int]:
     """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
-    count = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    chars = len(text) - int(count[0x80:0xC0].sum()) - int(count[9:14].sum()) - int(count[0x20])
-    symbols = int(count[list(SYMBOLS)].sum())
-    lines = [line for line in text.split(b"\n") if line.split()]
-    return len(words), chars, symbols, len(lines) - len(set(lines)), repeated_words(words)
+    chars = len(text.translate(None, NOT_COUNTED))
+    symbols = len(text) - len(text.translate(None, SYMBOLS))
+    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
+    return len(words), chars, symbols, len(lines) - len(set(lines)), repeated_words(words, codes)
 
 
 class QualityModel(NamedTuple):
@@ -157,43 +175,35 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Quali
     def vectors(batches):
         for batch in batches:
             at, value = zip(*map(features, utf8(batch, "text"))) if len(batch) else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("quality"), pa.array(at, pa.list_(pa.int32())),
-                 pa.array(value, pa.list_(pa.float32()))], names=["doc_id", "quality", "at", "value"])
-
-    kinds = dict(texts.dtypes)
-    found = staged(map_batches(texts, vectors, f"doc_id {kinds['doc_id']}, quality {kinds['quality']}, "
-                                               "at array<int>, value array<float>"), "features")
-    ship_by_value()
-    sparse = F.udf(lambda at, value: Vectors.sparse(2 * BUCKETS, at, value), VectorUDT())
-    held = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0
-    rows = found.select(F.col("quality").cast("double").alias("label"), sparse("at", "value").alias("features"),
-                        held.alias("held"))
-    train = rows.where("not held")
-    if train.select("label").distinct().count() < 2:
-        train = rows
+            sparse = pa.StructArray.from_arrays(
+                [pa.array([0] * len(batch), pa.int8()), pa.array([2 * BUCKETS] * len(batch), pa.int32()),
+                 pa.array(at, pa.list_(pa.int32())), pa.array(value, pa.list_(pa.float64()))],
+                names=["type", "size", "indices", "values"])
+            held = [zlib.crc32(str(i).encode()) % 5 == 0 for i in batch.column("doc_id").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("quality").cast(pa.float64()), pa.array(held, pa.bool_()), sparse],
+                                             names=["label", "held", "features"])
+
+    # The sample is bounded, so a few slices hold it at any size of the input.
+    stored = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+    found = staged(map_batches(texts, vectors, f"label double, held boolean, features {stored}").repartition(SLICES),
+                   "features", VECTORS)
+    classes = {(r.label, r.held) for r in found.select("label", "held").distinct().collect()}
+    train = found.where("not held") if {(0.0, False), (1.0, False)} <= classes else found
+    test = found.where("held") if {(0.0, True), (1.0, True)} <= classes else found
     fitted = LogisticRegression(maxIter=30, regParam=0.01).fit(train)
-    weights = fitted.coefficients.toArray()
-
-    def scored(batches):
-        for batch in batches:
-            value = [float(np.dot(weights[a], v)) for a, v in zip(
-                batch.column("at").to_pylist(), batch.column("value").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("quality").cast(pa.int32()), pa.array(value, pa.float64())],
-                                             names=["quality", "score"])
-
-    test = found.where(held) if found.where(held).select("quality").distinct().count() == 2 else found
-    pairs = map_batches(test, scored, "quality int, score double").collect()  # a fifth of the bounded sample
-    slope, offset = calibrate(np.array([p.score for p in pairs]), np.array([p.quality for p in pairs]))
-    return QualityModel(weights.astype(np.float32), slope, offset)
+    margin = F.element_at(vector_to_array("rawPrediction"), 2)
+    pairs = fitted.transform(test).select("label", margin.alias("margin")).collect()  # a fifth of the bounded sample
+    slope, offset = calibrate(np.array([p.margin for p in pairs]), np.array([p.label for p in pairs]))
+    return QualityModel(fitted.coefficients.toArray().astype(np.float32), slope, slope * fitted.intercept + offset)
 
 
 def judged(text: bytes, model: QualityModel | None, rules: QualityRules) -> tuple:
     """The statistics, whether a fixed rule failed, the probability and the verdict."""
     words = text.split()
-    stats = statistics(text, words)
+    codes = word_codes(words)
+    stats = statistics(text, words, codes)
     failed = stats[0] < rules.min_words or 100 * stats[4] > rules.max_repeat_percent * stats[0]
-    quality = None if model is None else model.probability(score(text, words, model.weights))
+    quality = None if model is None else model.probability(score(text, codes, model.weights))
     return *stats, failed, quality, not failed and (quality is None or quality >= rules.min_quality)
 
 

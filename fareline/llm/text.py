@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from fareline.session import shared_root
 from fareline.workers import ship_by_value
@@ -31,13 +32,14 @@ def strings(batch: pa.RecordBatch, name: str) -> list[str]:
     return [t or "" for t in batch.column(name).to_pylist()]
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
     """Write a frame once under the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs only its own slices.
+    executor costs only its own slices.  ``schema`` reads the columns as other
+    types with the same storage.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark).rstrip('/')}/llm-{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)

@@ -103,7 +103,7 @@ def test_repeated_words_equal_brute_force():
         found = [str(rng.randrange(3)).encode() for _ in range(rng.randrange(60))]
         grams = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
         cover = {i + k for i, g in enumerate(grams) if grams.count(g) > 1 for k in range(8)}
-        assert quality_model.repeated_words(found) == len(cover)
+        assert quality_model.repeated_words(found, quality_model.word_codes(found)) == len(cover)
 
 
 def test_classifier_separates_held_out_documents(spark):
