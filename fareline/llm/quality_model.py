@@ -190,7 +190,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Quali
     classes = {(r.label, r.held) for r in found.select("label", "held").distinct().collect()}
     train = found.where("not held") if {(0.0, False), (1.0, False)} <= classes else found
     test = found.where("held") if {(0.0, True), (1.0, True)} <= classes else found
-    fitted = LogisticRegression(maxIter=30, regParam=0.01).fit(train)
+    fitted = LogisticRegression(maxIter=30, regParam=0.01).fit(train.coalesce(SLICES))
     margin = F.element_at(vector_to_array("rawPrediction"), 2)
     pairs = fitted.transform(test).select("label", margin.alias("margin")).collect()  # a fifth of the bounded sample
     slope, offset = calibrate(np.array([p.margin for p in pairs]), np.array([p.label for p in pairs]))
