@@ -28,7 +28,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # Feature vectors are stored as plain structs and read as vectors, without a Python step.
 VECTORS = StructType().add("label", DoubleType()).add("held", BooleanType()).add("features", VectorUDT())
-SLICES = 4  # so few that gradients are summed without a shuffle
+SLICES = 4  # each sends one gradient per training step
 
 SYMBOLS = b"#*$%&|<>"
 NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))  # white space and UTF-8 continuation bytes
