@@ -227,6 +227,18 @@ SELECT "partition", "offset", value,
        CAST(CASE WHEN txt IS NULL THEN NULL ELSE len(f) END AS INTEGER) AS field_count
 FROM cls WHERE kind = 'reject'"""
 
+_FREE_TEXT = RAW_TRIP_COLUMNS.index("store_and_fwd_flag")
+_EXTRA = f"len(f) - {len(RAW_TRIP_COLUMNS)}"
+_RECOVERED_FIELDS = ", ".join(
+    f"CASE WHEN {_EXTRA} > 0 THEN " + (
+        f"f[{i + 1}]" if i < _FREE_TEXT else f"f[{i + 1} + {_EXTRA}]" if i > _FREE_TEXT
+        else f"array_to_string(f[{i + 1}:{i + 1} + {_EXTRA}], ',')") + f' END AS "{c}"'
+    for i, c in enumerate(RAW_TRIP_COLUMNS))
+
+RECOVERED_MESSAGES_SQL = f"""WITH {_MESSAGES}
+SELECT "partition", "offset", coalesce({_EXTRA} > 0, false) AS recovered, {_RECOVERED_FIELDS}
+FROM cls WHERE kind = 'reject'"""
+
 INGEST_COUNTS_SQL = f"""WITH {_MESSAGES}
 SELECT CAST(count(*) AS BIGINT) AS messages,
        CAST(count(*) FILTER (WHERE kind = 'header') AS BIGINT) AS header_messages,

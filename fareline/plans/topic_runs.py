@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.clean import normalize_names
-from fareline.plans.trips import (clean_and_write, consume_topic, ingest_csv_lines, report_frame,
-                                  write_insights)
+from fareline.plans.trips import (clean_and_write, consume_topic, ingest_csv_lines, recover_rejects,
+                                  report_frame, write_insights)
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION
 from fareline.sources import messages as MSG
@@ -121,6 +121,14 @@ def consume_trip_topic(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_text_table(spark, ws.table("raw_trips"))
 
 
+def recover_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the raw table, then load the rejected messages
+    that only have commas in their free text."""
+    ws = Workspace.create(spark, "recover")
+    consume_into(spark, folder, ws)
+    return recover_rejects(spark, ws)
+
+
 def _clean_stream(spark: SparkSession, folder: str) -> Workspace:
     """Run the cleaned-trip stream over the folder's topic in a new workspace."""
     ws = Workspace.create(spark, "clean_stream")

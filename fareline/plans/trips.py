@@ -4,6 +4,7 @@ files through the topic, and run the whole batch in order."""
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +15,8 @@ from fareline.operators.insights import insight_frames
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION, DEFAULT_RULES, FOREST_SEED, TripRules
 from fareline.sources import messages as MSG
-from fareline.sources.tables import append_load, ensure_table, overwrite_jdbc, overwrite_table, read_query
+from fareline.sources.tables import (LOAD_ID, append_load, ensure_table, overwrite_jdbc, overwrite_table,
+                                     read_query, replace_loads)
 from fareline.sources.topic import Topic, csv_messages, path_exists, publish, read_first_messages, read_topic
 from fareline.streaming.ingest import ingest_topic
 
@@ -159,3 +161,28 @@ def consume_topic(spark: SparkSession, topic: Topic, ws: Workspace, checkpoint:
     ingest_topic(spark, topic, text, names, ws.table(raw_table), ws.path(raw_table),
                  ws.table(rejects_table), ws.path(rejects_table),
                  checkpoint or ws.path(f"{raw_table}_checkpoint"), max_files_per_trigger)
+
+
+def recover_rejects(spark: SparkSession, ws: Workspace, free_text: str = "store_and_fwd_flag",
+                    raw_table: str = "raw_trips", rejects_table: str = "rejected_messages") -> DataFrame:
+    """Load the rejected messages whose only fault is a comma in the free text.
+
+    Returns every message of the quarantine with the decision and its fields.
+    The recovered rows of each load form a load of their own in the raw table,
+    written before they leave the quarantine.  A run that breaks off can thus
+    be repeated, and a further run finds nothing to add.  Do not run it while
+    the ingest stream is writing.
+    """
+    raw, rejects = ws.table(raw_table), ws.table(rejects_table)
+    columns = [c for c in spark.table(raw).columns if c != LOAD_ID]
+    path = ws.path(f"recovery-{uuid.uuid4().hex[:12]}")
+    MSG.recovered_messages(spark.table(rejects), columns, free_text).write.parquet(path)
+    decided = spark.read.schema(MSG.recovered_messages(spark.table(rejects), columns, free_text).schema).parquet(path)
+    replace_loads(decided.where("recovered").withColumn(LOAD_ID, F.concat(F.lit("recovered-"), LOAD_ID)), raw)
+    loads = decided.groupBy(LOAD_ID).agg(F.count_if("recovered").alias("gone"), F.count("*").alias("all"))
+    touched = {r[LOAD_ID]: r["gone"] < r["all"] for r in loads.where("gone > 0").collect()}  # one row per load
+    left = decided.where(~F.col("recovered"))
+    replace_loads(left.where(F.col(LOAD_ID).isin([k for k, some in touched.items() if some])), rejects)
+    for load_id in (k for k, some in touched.items() if not some):
+        append_load(left.limit(0), rejects, load_id)
+    return decided.select("partition", "offset", "recovered", *columns)

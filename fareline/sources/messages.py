@@ -97,6 +97,24 @@ def rejected(classified: DataFrame) -> DataFrame:
             .select("partition", "offset", "value", "reason", "field_count"))
 
 
+def recovered_messages(rejects: DataFrame, columns: Sequence[str], free_text: str, sep: str = ",") -> DataFrame:
+    """Rejected messages with ``recovered`` and their fields as text columns.
+
+    Only ``free_text`` may hold separators.  A valid message with too many
+    fields is therefore read from both ends, and all text in between belongs
+    to that column.  Other messages are not recovered and have NULL fields.
+    """
+    at, width = list(columns).index(free_text), len(columns)
+    n = F.size("_fields")
+    between = F.array_join(F.slice("_fields", at + 1, n - width + 1), sep)
+    fields = [F.get("_fields", F.lit(i)) if i < at else between if i == at else F.get("_fields", n - width + i)
+              for i in range(width)]
+    found = F.coalesce(n > width, F.lit(False))
+    return (rejects.withColumn("_fields", split_fields(utf8_text(F.col("value")), sep)).withColumn("recovered", found)
+            .select(*rejects.columns, "recovered",
+                    *[F.when(F.col("recovered"), f).alias(c) for c, f in zip(columns, fields)]))
+
+
 def decode_messages(messages: DataFrame, header: str, columns: Sequence[str], sep: str = ",",
                     keep: Sequence[str] = ("partition", "offset")) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of a batch of messages; header copies are skipped."""

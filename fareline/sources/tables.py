@@ -92,6 +92,22 @@ def append_load(df: DataFrame, table: str, load_id: str, partitions: Sequence[st
         spark.catalog.dropTempView(view)
 
 
+def replace_loads(df: DataFrame, table: str) -> None:
+    """Replace the loads that ``df`` names in its load column; other loads stay.
+
+    ``df`` has all columns of the table.  A load without rows in ``df`` is
+    left as it is.
+    """
+    spark = df.sparkSession
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+
+
 def read_text_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a load-partitioned text table, without the load column."""
     df = spark.table(table)

@@ -49,6 +49,7 @@ PAIRS = [
     (TR.trip_message_header, S.MESSAGE_HEADER_SQL),
     (TR.decode_trip_messages, S.DECODED_MESSAGES_SQL),
     (TR.quarantine_bad_messages, S.REJECTED_MESSAGES_SQL),
+    (TR.recover_rejected_messages, S.RECOVERED_MESSAGES_SQL),
     (TR.normalize_trip_columns, S.DECODED_ROWS_SQL),
     (TR.ingest_counts, S.INGEST_COUNTS_SQL),
     (TR.create_raw_trip_table, S.RAW_TABLE_COLUMNS_SQL),
