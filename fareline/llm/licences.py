@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.text import staged
+from fareline.operators.clean import evaluate_once
 
 # Usual notices of each licence family.
 NOTICES = {
@@ -42,6 +45,19 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
+# Titles and identifiers.  They have so few words that all must be there, side by side.
+TITLES = {
+    "Apache": ["Apache License", "Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "SPDX-License-Identifier: BSD",
+            "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause"],
+    "Creative Commons": ["Creative Commons Attribution", "Creative Commons License", "Creative Commons Legal Code",
+                         "SPDX-License-Identifier: CC", "SPDX-License-Identifier: CC-BY-4.0",
+                         "SPDX-License-Identifier: CC-BY-SA-4.0", "SPDX-License-Identifier: CC0-1.0"],
+    "GPL": ["GNU General Public License", "GNU General Public License, Version 2", "GNU General Public License, Version 3",
+            "SPDX-License-Identifier: GPL", "SPDX-License-Identifier: GPL-2.0", "SPDX-License-Identifier: GPL-3.0"],
+    "MIT": ["MIT License", "SPDX-License-Identifier: MIT"],
+    "MPL": ["Mozilla Public License", "Mozilla Public License, Version 2.0", "SPDX-License-Identifier: MPL-2.0"],
+}
 UNKNOWN = "unknown"
 
 # Words that say nothing about a licence.  Without them every notice keeps more
@@ -50,6 +66,8 @@ COMMON = ("a", "an", "and", "any", "are", "as", "by", "can", "except", "in", "is
           "that", "this", "to", "under", "use", "with", "you", "work", "v", "0", "2", "3", "4")
 MISSING = 0.3
 FEATURES = 1 << 14
+# Most words in a notice of several lines: twice the longest one's, as its first and last line may hold other text.
+LONGEST = 2 * max(len(re.findall(r"\w+", notice)) for notices in NOTICES.values() for notice in notices)
 
 
 def words(text: Column) -> Column:
@@ -62,8 +80,9 @@ def grams(found: Column) -> Column:
 
 
 def notices(spark) -> DataFrame:
-    """family, notice and its distinct words."""
-    rows = F.array(*(F.struct(F.lit(f).alias("family"), F.lit(t).alias("notice")) for f, ts in NOTICES.items() for t in ts))
+    """family, notice, whether it is a title, and its distinct words."""
+    rows = F.array(*(F.struct(F.lit(f).alias("family"), F.lit(t).alias("notice"), F.lit(table is TITLES).alias("title"))
+                     for table in (NOTICES, TITLES) for f, ts in table.items() for t in ts))
     return (spark.range(1).select(F.explode(rows).alias("row")).select("row.*")
             .withColumn("known", F.array_distinct(words(F.col("notice")))))
 
@@ -79,6 +98,19 @@ def closeness(paragraph: Column, known: Column) -> Column:
     return F.size(F.array_intersect(paragraph, known)) / F.size(known)
 
 
+def titled(paragraph: Column, title: Column) -> Column:
+    """Whether the paragraph has the title's words side by side and few others."""
+    return ((F.size(paragraph) <= 2 * F.size(title))
+            & F.contains(F.concat(F.lit(" "), F.array_join(paragraph, " "), F.lit(" ")),
+                         F.concat(F.lit(" "), F.array_join(title, " "), F.lit(" "))))
+
+
+def likeness(paragraph: Column, known: Column) -> Column:
+    """The best closeness to any of the notices; 1 for a title."""
+    return F.array_max(F.transform(known, lambda k: F.when(k["title"], titled(paragraph, k["known"]).cast("double"))
+                                   .otherwise(closeness(paragraph, k["known"]))))
+
+
 class LicenceModel:
     """A fitted classifier; probabilities under ``threshold`` count as unknown."""
 
@@ -89,7 +121,8 @@ class LicenceModel:
 def fit_licences(paragraphs: DataFrame, sample: int = 4000, variants: int = 60) -> LicenceModel:
     """Train on varied notices and on a bounded sample of ordinary paragraphs.
 
-    Each notice gives ``variants`` examples with some of its words left out.
+    Each notice gives ``variants`` examples with some of its words left out;
+    titles stay whole.
     About ``sample`` paragraphs that resemble no notice are the unknown class;
     every fourth is held out, and the threshold is set above nearly all of the
     held-out ones' best licence probabilities.
@@ -100,8 +133,8 @@ def fit_licences(paragraphs: DataFrame, sample: int = 4000, variants: int = 60)
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     lucky = F.pmod(F.xxhash64("variant", "i", "w"), F.lit(6)) > 0
     varied = (known.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(variants))))
-              .select("family", "notice", "variant", F.posexplode(words(F.col("notice"))).alias("i", "w"))
-              .where(lucky | (F.col("variant") == 1)).groupBy("family", "notice", "variant")
+              .select("family", "notice", "title", "variant", F.posexplode(words(F.col("notice"))).alias("i", "w"))
+              .where(lucky | F.col("title") | (F.col("variant") == 1)).groupBy("family", "notice", "variant")
               .agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "w"))), lambda x: x.w).alias("words"))
               .select("family", "words"))
     total = paragraphs.count()
@@ -127,22 +160,66 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
             .where(F.length(F.trim("paragraph")) > 0).withColumn("words", words(F.col("paragraph"))))
 
 
+def possible_notices(docs: DataFrame, known: DataFrame, confirm: float) -> DataFrame:
+    """doc_id, place, paragraph and words of every stretch of lines that resembles a notice.
+
+    Lines that resemble one by themselves come first.  The others are joined
+    with the lines after them, up to a blank one, so that it does not matter
+    where a notice is wrapped or whether other text adjoins it.  Of stretches
+    that overlap, the one closest to a notice is kept, then the shortest.
+    """
+    telling_words = telling(known)
+    table = F.array(*(F.struct(F.lit(r.title).alias("title"), F.array(*map(F.lit, r.known)).alias("known"))
+                      for r in known.select("title", "known").collect()))
+    lines = F.split(F.col("text").cast("string"), "\n")
+    found = F.transform(F.transform(lines, words), lambda w: F.struct(
+        w.alias("words"), F.size(w).alias("n"), F.arrays_overlap(w, telling_words).alias("telling")))
+    read = evaluate_once(docs.select("doc_id", lines.alias("lines"), found.alias("found")))
+    read = read.where(F.exists("found", lambda x: x["telling"]))
+
+    def joined(at, n):
+        return F.flatten(F.transform(F.slice("found", at + 1, n), lambda x: x["words"]))
+
+    def reach(at):
+        """How many lines from this one on make up at most LONGEST words."""
+        def add(so_far, x):
+            fits = (x["n"] > 0) & (so_far["n"] + x["n"] <= LONGEST)
+            return F.struct(F.when(fits, so_far["n"] + x["n"]).otherwise(LONGEST).alias("n"),
+                            (so_far["lines"] + fits.cast("int")).alias("lines"))
+        none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("lines"))
+        return F.greatest(F.aggregate(F.slice("found", at + 1, LONGEST), none, add)["lines"], F.lit(1))
+
+    def stretches(at):
+        ends = F.filter(F.sequence(F.lit(1), reach(at)), lambda n: F.get("found", at + n - 1)["telling"])
+        return F.transform(ends, lambda n: F.struct(
+            (n > 1).alias("several"), (-likeness(joined(at, n), table)).alias("unlike"), n.alias("n"), at.alias("at")))
+
+    starts = F.filter(F.sequence(F.lit(0), F.size("found") - 1), lambda at: F.get("found", at)["telling"])
+    alike = F.filter(F.flatten(F.transform(starts, stretches)), lambda s: s["unlike"] <= -confirm)
+    kept = F.aggregate(F.array_sort(alike), F.slice(alike, 1, 0), lambda kept, s: F.when(
+        F.exists(kept, lambda k: (k["at"] < s["at"] + s["n"]) & (s["at"] < k["at"] + k["n"])), kept)
+        .otherwise(F.concat(kept, F.array(s))))
+    return (read.withColumn("s", F.explode(kept))
+            .select("doc_id", F.col("s.at").alias("place"),
+                    F.array_join(F.slice("lines", F.col("s.at") + 1, F.col("s.n")), "\n").alias("paragraph"),
+                    joined(F.col("s.at"), F.col("s.n")).alias("words")))
+
+
 def find_licences(docs: DataFrame, model: LicenceModel | None = None, confirm: float = 1 - MISSING) -> DataFrame:
     """doc_id, place, paragraph, family and probability of every licence notice.
 
-    A paragraph is a line of text.  It is reported if the classifier gives a
+    A paragraph is a line of text, or several lines over which a notice is
+    wrapped; place is its first line.  It is reported if the classifier gives a
     licence family with more than the calibrated probability, and the paragraph
     has at least the share ``confirm`` of the words of one of that family's
-    notices.  Paragraphs without any telling word of a notice cannot pass that
-    comparison and are not classified.  NULL and blank texts have no
-    paragraphs; repeated rows repeat; other columns are ignored.
+    notices, or one of its titles or identifiers.  Only paragraphs that pass
+    this comparison with some family are classified.  NULL and blank texts have
+    no paragraphs; repeated rows repeat; other columns are ignored.
     """
-    spark = docs.sparkSession
-    paragraphs = paragraphs_of(docs)
-    model = model or fit_licences(paragraphs)
-    known = notices(spark)
-    table = known.groupBy("family").agg(F.collect_list("known").alias("known"))  # one row per family
-    possible = paragraphs.where(F.arrays_overlap("words", telling(known))).withColumn("grams", grams(F.col("words")))
+    model = model or fit_licences(paragraphs_of(docs))
+    known = notices(docs.sparkSession)
+    table = known.groupBy("family").agg(F.collect_list(F.struct("title", "known")).alias("known"))  # one row per family
+    possible = possible_notices(docs, known, confirm).withColumn("grams", grams(F.col("words")))
     scored = model.classifier.transform(
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(possible))
     chance = F.slice(vector_to_array("probability"), 1, len(model.families) - 1)
@@ -151,5 +228,5 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None, confirm: f
             .withColumn("family", F.element_at(F.array(*map(F.lit, model.families)),
                                                F.array_position("chance", F.col("probability")).cast("int")))
             .join(F.broadcast(table), "family")
-            .where(F.exists("known", lambda k: closeness(F.col("words"), k) >= confirm))
+            .where(likeness(F.col("words"), F.col("known")) >= confirm)
             .select("doc_id", "place", "paragraph", "family", "probability"))

@@ -161,6 +161,28 @@ def test_licence_notices_are_told_from_prose(spark):
     assert got == {(60, 0): "MIT", (62, 1): "Apache"}
 
 
+def test_wrapped_notices_titles_and_identifiers_are_found(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\n"
+           "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    gpl = ("This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n"
+           "(at your option) any later version.")
+    around = words(5, 12)
+    texts = [f"MIT License\n\n{mit}", f"{around}\n{bsd}\n{around}", f"{around}\n\n{gpl}\n\n{around}",
+             "// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: GPL-2.0-or-later\n" + around,
+             "SPDX-License-Identifier: ISC", "Apache License\nVersion 2.0, January 2004",
+             "Released under the MIT License.\nLicensed under CC BY-NC 4.0.", mit.replace(" ", "\n", 12)]
+    texts += [words(i, 30) + "\n" + words(i + 99, 12) for i in range(60)]
+    got = sorted((r.doc_id, r.place, r.family) for r in licences.find_licences(frame(spark, texts)).collect())
+    assert got == [(0, 0, "MIT"), (0, 2, "MIT"), (1, 1, "BSD"), (2, 2, "GPL"), (3, 0, "MIT"), (4, 0, "GPL"),
+                   (6, 0, "Apache"), (7, 0, "MIT"), (7, 1, "Creative Commons"), (8, 0, "MIT")]
+
+
 def test_mix_meets_its_targets(spark):
     docs = frame(spark, [words(i, 5 + i % 40) for i in range(900)] + [None], lambda i: [None, "a", "b", "c"][min(i % 7, 3)])
     rows = mixing.mix_sources(docs).select("doc.doc_id", "doc.source", "mix.*").collect()
