@@ -3,11 +3,12 @@
 If a test item occurs in a text with at most k edits, one of k + 1 pieces of
 the item occurs there unchanged.  One automaton finds the pieces of all items
 in a single pass over each text, and Myers' bit-parallel algorithm computes the
-edit distance around each hit.
+edit distance around each hit.  Short items must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import ahocorasick
@@ -17,8 +18,12 @@ from pyspark.sql import functions as F
 
 from fareline.llm.text import map_batches, strings
 
+log = logging.getLogger(__name__)
+
 # ASCII punctuation and control characters count as word gaps.
 GAPS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
+# Shorter items, such as "yes" or "in the end", occur in texts that have nothing to do with them.
+PHRASE_BYTES = 16
 
 
 def normal(text: str) -> str:
@@ -60,8 +65,27 @@ class Part:
         return self.distance(text[max(0, begin - self.budget):begin + self.length + self.budget])
 
 
-def automaton(items: list[tuple], edits: float):
-    """The automaton of all items' pieces.
+def inside_word(outer: str, inner: str) -> bool:
+    """Whether two neighbouring characters belong to one word; from U+2E80 on, scripts have no word gaps."""
+    return outer.isalnum() and inner.isalnum() and max(outer, inner) < "\u2e80"
+
+
+class Whole:
+    """A short item: no edits, and no other letters or digits right before or after it."""
+
+    budget = 0
+
+    def __init__(self, length: int):
+        self.length = length
+
+    def near(self, text: str, start: int) -> int:
+        end = start + self.length
+        return int(start > 0 and inside_word(text[start - 1], text[start])
+                   or end < len(text) and inside_word(text[end], text[end - 1]))
+
+
+def automaton(items: list[tuple], edits: float, min_chars: int):
+    """The automaton of all items' pieces; items under ``min_chars`` are one piece.
 
     Each piece knows where it lies and the ever longer stretches around it, up
     to the whole item.  n pieces together may have n - 1 edits; if a stretch
@@ -80,6 +104,9 @@ def automaton(items: list[tuple], edits: float):
         grow(item_id, text, cuts, (i + j) // 2, j, around)
 
     for item_id, text in items:
+        if len(text) < min_chars:
+            pieces.setdefault(text, []).append((item_id, 0, (Whole(len(text)),)))
+            continue
         n = int(len(text) * edits) + 1
         grow(item_id, text, [len(text) * i // n for i in range(n + 1)], 0, n, ())
     found = ahocorasick.Automaton()
@@ -106,12 +133,30 @@ def leaks(text: str, pieces) -> dict:
     return found
 
 
-def item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple]]:
-    """The normalised items in blocks of bounded size; short and empty ones left out."""
+def too_short(text: str) -> bool:
+    """Whether a normalised item is hard to tell from a common phrase.
+
+    Bytes are counted, since a character of a script with long codes says more.
+    """
+    return len(text.encode()) < PHRASE_BYTES
+
+
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """item_id of the items that are too short to search for; NULL and blank ones don't count."""
+    def short(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([bool(t.strip()) and too_short(normal(t)) for t in strings(batch, "text")], pa.bool_()))
+
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
+    return map_batches(items, short, items.schema).select("item_id").distinct()
+
+
+def item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
+    """The normalised items in blocks of bounded size, without those too short to search for."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         text = normal(row.text)
-        if len(text) < min_chars:
+        if too_short(text):
             continue
         if size + len(text) > block_chars and block:
             yield block
@@ -129,20 +174,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, min_c
     An item may differ by ``edits`` times its length in letters, digits and
     word gaps; case and punctuation don't count.  The item set is matched in
     blocks of at most ``block_chars`` characters, each a pass over the texts,
-    so the broadcast stays bounded for any benchmark.  NULL and empty texts
-    match nothing, nor do items under ``min_chars`` characters, which common
-    phrases would match.  Repeated documents repeat; repeated items count
-    once; other columns are ignored.
+    so the broadcast stays bounded for any benchmark.  Items under ``min_chars``
+    characters must occur without edits, as whole words.  Items too short to
+    tell from common phrases are not searched for: each has a row whose doc_id
+    and distance are NULL.  NULL and empty texts match nothing.  Repeated
+    documents repeat; repeated items count once; other columns are ignored.
     """
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kinds = {"doc_id": dict(source.dtypes)["doc_id"], "item_id": dict(benchmark.dtypes)["item_id"]}
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, distance int"
-    out = docs.sparkSession.createDataFrame([], schema)
-    for block in item_blocks(benchmark, min_chars, block_chars):
+    out = unsearched_items(benchmark).select(F.lit(None).cast(kinds["doc_id"]).alias("doc_id"), "item_id",
+                                             F.lit(None).cast("int").alias("distance"))
+    for block in item_blocks(benchmark, block_chars):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def match(batches, shared=shared):
-            pieces = automaton(shared.value, edits)
+            pieces = automaton(shared.value, edits, min_chars)
             for batch in batches:
                 rows = [(i, item, n) for i, text in enumerate(strings(batch, "text"))
                         for item, n in leaks(normal(text), pieces).items()]
@@ -158,12 +205,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, min_c
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, min_chars: int = 40,
                  block_chars: int = 1_000_000) -> DataFrame:
-    """The documents without any test item, all columns, filtered where they are read."""
-    for block in item_blocks(benchmark, min_chars, block_chars):
+    """The documents without any test item, all columns, filtered where they are read.
+
+    Items match as in ``find_leaks``.  Those too short to search for are logged
+    as a warning; ``unsearched_items`` lists them.
+    """
+    unsearched = sorted(r.item_id for r in unsearched_items(benchmark).toLocalIterator() if r.item_id is not None)
+    if unsearched:
+        log.warning("%d benchmark items are too short to search for: %s", len(unsearched), unsearched)
+    for block in item_blocks(benchmark, block_chars):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches, shared=shared):
-            pieces = automaton(shared.value, edits)
+            pieces = automaton(shared.value, edits, min_chars)
             for batch in batches:
                 yield batch.filter(pa.array([not leaks(normal(t), pieces) for t in strings(batch, "text")], pa.bool_()))
 

@@ -131,6 +131,18 @@ def test_leaks_survive_small_edits_only(spark):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
 
 
+def test_short_items_match_as_whole_words(spark, caplog):
+    # Benchmark items made up for the test.
+    docs = frame(spark, ["quiz: Who wrote Hamlet? Shakespeare", "who wrote hamlets", "\u201cWho wrote Hamlet\u201d", "who wrote",
+                         "\u95ee\u9898\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\u5417", "yes", None])
+    tests = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc"), (3, "Yes."),
+                                   (4, " "), (5, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance) for r in decontaminate.find_leaks(docs, tests).collect()}
+    assert found == {(0, 1, 0), (2, 1, 0), (4, 2, 0), (None, 3, None)}
+    assert sorted(r.doc_id for r in decontaminate.remove_leaks(docs, tests).collect()) == [1, 3, 5, 6]
+    assert "1 benchmark items are too short to search for: [3]" in caplog.text
+
+
 def test_removed_repeats_equal_brute_force(spark):
     shared = words(100, 40)
     texts = [f"{words(i, 30)} {shared[:150 + i]} {words(i + 50, 20)}" for i in range(12)] + ODD
