@@ -3,9 +3,9 @@
 Documents are dealt to blocks by hash.  Each source's quota is a number of its
 blocks; the quotas are split over the output shards by a tree of multivariate
 hypergeometric draws, and each shard then takes its own stretch of the source's
-permuted blocks.  Only the block table, whose size is bounded, is planned
-globally; documents meet it in a broadcast join and are never shuffled to be
-counted or chosen.
+permuted blocks.  Only the block table, whose size depends on the number of
+sources alone, is planned globally.  Documents meet it in a broadcast join,
+unless there are many sources, and are not shuffled to be counted or chosen.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fareline.llm.text import WORD, staged
 
 WEIGHTS = (5, 2, 1)
+LEAST_BLOCKS = 64  # of a source that is not taken whole; a power of two
 
 
 def word_count(text: Column) -> Column:
@@ -50,20 +51,24 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, total: float = 1.
                     F.least("limit", F.coalesce(F.col("weight") * F.col("level"), "limit")).alias("target")))
 
 
-def split_over_shards(slots: DataFrame, depth: int, seed: int) -> DataFrame:
+def split_over_shards(slots: DataFrame, depth: int, seed: int, at_once: int = 65536) -> DataFrame:
     """Split (source, slot) rows over 2 ** depth shards of equal counts.
 
     Each node of the tree sends a random half of its slots left, so the
     sources' counts there follow the multivariate hypergeometric law and the
-    quotas add up exactly.
+    quotas add up exactly.  More than ``at_once`` slots are halved in random
+    groups of about that size, each by its own task; a group's halves differ by
+    one slot at most.
     """
-    slots = slots.withColumn("shard", F.lit(0))
+    groups = slots.count() // at_once + 1
+    group = F.pmod(F.xxhash64("source", "slot", F.lit(seed), F.lit("group")), F.lit(groups))
+    slots = slots.withColumn("shard", F.lit(0)).withColumn("group", group)
     for level in range(depth):
-        node = W.partitionBy("shard")
+        node = W.partitionBy("shard", "group")
         rank = F.row_number().over(node.orderBy(F.xxhash64("source", "slot", F.lit(seed), F.lit(level)), "source", "slot"))
         slots = (slots.withColumn("right", (rank * 2 > F.count("*").over(node)).cast("int"))
-                 .select("source", "slot", (F.col("shard") * 2 + F.col("right")).alias("shard")))
-    return slots
+                 .select("source", "slot", "group", (F.col("shard") * 2 + F.col("right")).alias("shard")))
+    return slots.drop("group")
 
 
 def mix_plan(sized: DataFrame, weights: tuple = WEIGHTS, total: float = 1.5, most: float = 2.0,
@@ -72,18 +77,20 @@ def mix_plan(sized: DataFrame, weights: tuple = WEIGHTS, total: float = 1.5, mos
 
     ``sized`` has source, part (0 to blocks - 1, a hash) and size.  Returns
     source, source_size, target, n_blocks, block and shards, an array with one
-    shard per copy taken of that block; at most ``blocks`` rows plus one per
-    source.  Of ``tries`` permutations per source, the one is used whose whole
+    shard per copy taken of that block; at most ``blocks`` rows plus
+    LEAST_BLOCKS per source.  Of ``tries`` permutations per source, the one is used whose whole
     blocks come closest to the target.
     """
     parts = staged(sized.groupBy("source", "part").agg(F.sum("size").alias("size")), "parts")
     targets = source_targets(parts.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total, most)
     share = F.col("source_size") / F.greatest(F.sum("source_size").over(W.partitionBy()), F.lit(1))
     # Powers of two, so that a document's block follows from its part alone.
-    count = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(share * blocks, F.lit(1.0))))).cast("int")
+    whole = F.col("target") % F.greatest("source_size", F.lit(1)) == 0
+    least = F.when(whole, 1.0).otherwise(float(min(LEAST_BLOCKS, blocks)))
+    count = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(share * blocks, least)))).cast("int")
     targets = staged(targets.withColumn("n_blocks", count), "targets")
     same = F.col("p.source").eqNullSafe(F.col("t.source"))
-    table = (parts.alias("p").join(F.broadcast(targets.alias("t")), same)
+    table = (parts.alias("p").join(targets.alias("t"), same)
              .groupBy("t.source", "source_size", "target", "n_blocks", (F.col("part") % F.col("n_blocks")).alias("block"))
              .agg(F.sum("size").alias("size")))
     table = staged(table, "blocks")
@@ -129,7 +136,7 @@ def mix_sources(docs: DataFrame, parts: int = 4096, seed: int = 7, **options) ->
     rows = plan.count()
     sources = plan.select("source", "source_size", "target", "n_blocks").distinct()
     blocks = plan.select("source", "block", "shards")
-    if rows <= 4 * parts:  # always, unless there are thousands of sources
+    if rows <= 4 * parts:  # always, unless there are hundreds of sources
         sources, blocks = F.broadcast(sources), F.broadcast(blocks)
     rowed = docs.select(F.struct("*").alias("doc"), F.col("source").alias("of"), part.alias("part"),
                         word_count(F.col("text")).alias("size"))

@@ -211,6 +211,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    docs = frame(spark, [words(i, 5 + i % 11) for i in range(9000)], lambda i: f"s{i % 150}")
+    rows = mixing.mix_sources(docs, parts=128).groupBy("doc.source").agg(
+        F.first("mix.target").alias("target"), F.sum(F.col("mix.size") * F.size("mix.shards")).alias("taken")).collect()
+    assert len(rows) == 150 and all(r.taken == pytest.approx(r.target, rel=0.05) for r in rows)
+
+
+def test_many_slots_are_split_evenly_in_groups(spark):
+    slots = spark.range(20000).select((F.col("id") % 50).cast("string").alias("source"), F.col("id").alias("slot"))
+    counts = [r["count"] for r in mixing.split_over_shards(slots, 3, 7, at_once=2000).groupBy("shard").count().collect()]
+    assert len(counts) == 8 and sum(counts) == 20000 and max(counts) - min(counts) <= 3 * 11
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     docs = frame(spark, [words(i, 1 + i % 50) for i in range(2000)] + ["the same text"] * 1000 + [None, ""])
     rows = sharding.shard_documents(docs, 8).select("doc.doc_id", F.octet_length("doc.text").alias("n"), "shard", "slot").collect()
