@@ -149,8 +149,9 @@ def mix_sources(docs: DataFrame, parts: int = 4096, seed: int = 7, **options) ->
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its columns unchanged.
 
-    Rows lie in the order of their output shards' tasks, shuffled within each
-    task by hash.
+    Rows are moved to their output shards and shuffled there by hash.  A shard
+    is a stretch of the partitions in order, so a large one spans several tasks.
     """
     taken = mix_sources(docs, **options).select("doc", F.posexplode("mix.shards").alias("copy", "shard"))
-    return taken.sortWithinPartitions("shard", F.xxhash64("doc.doc_id", "copy")).select("doc.*")
+    order = ["shard", F.xxhash64("doc.doc_id", "copy")]
+    return taken.repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")

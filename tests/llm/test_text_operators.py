@@ -218,6 +218,13 @@ def test_small_sources_meet_their_targets(spark):
     assert len(rows) == 150 and all(r.taken == pytest.approx(r.target, rel=0.05) for r in rows)
 
 
+def test_every_part_of_the_mix_holds_all_sources(spark):
+    docs = frame(spark, [words(i, 5 + i % 11) for i in range(4000)], lambda i: f"s{i // 1000}")
+    mixed = mixing.mixed_documents(docs)
+    parts = mixed.groupBy(F.spark_partition_id()).agg(F.count_distinct("source").alias("n")).collect()
+    assert mixed.columns == docs.columns and {r.n for r in parts} == {4}
+
+
 def test_many_slots_are_split_evenly_in_groups(spark):
     slots = spark.range(20000).select((F.col("id") % 50).cast("string").alias("source"), F.col("id").alias("slot"))
     counts = [r["count"] for r in mixing.split_over_shards(slots, 3, 7, at_once=2000).groupBy("shard").count().collect()]
