@@ -1,10 +1,9 @@
 """Removal of passages that an earlier document already has.
 
-Suffixes that start at repeated places are grouped by prefixes of variable
-length, so that each group fits in a task's memory.  Within a group the sorted
-suffixes are the leaves of a suffix tree, cut off at the window length.  An
-internal node at that depth with leaves of several documents is a repeat, and
-neighbouring repeats join to maximal ones when the words are removed.
+Windows of a fixed number of words that start at repeated places are hashed,
+dealt to tasks by ranges of their hashes and sorted.  Equal windows then lie
+side by side; those of several documents are repeats, and neighbouring repeats
+join to maximal ones when the words are removed.
 
 Two steps keep the suffixes few.  Copies of a whole text are settled by their
 hash.  And a window of words can only be repeated if its anchor is: the run of
