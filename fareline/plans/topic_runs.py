@@ -148,7 +148,7 @@ def clean_trip_topic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rides_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Rides per pickup hour as the stream's totals hold them after the last batch."""
     ws = _clean_stream(spark, folder)
-    t = SC.current_totals(spark, ws.table("totals"))
+    t = SC.current_totals(spark, ws.table("totals"), ws.path("checkpoint"))
     return (t.filter((F.col("chart") == "rides") & (F.col("rides") > 0))
             .select(F.col("x").alias("pickup_hour"), F.col("rides").cast("long")))
 
@@ -156,7 +156,7 @@ def stream_rides_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 def stream_revenue_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per vendor as the stream's totals hold them after the last batch."""
     ws = _clean_stream(spark, folder)
-    t = SC.current_totals(spark, ws.table("totals"))
+    t = SC.current_totals(spark, ws.table("totals"), ws.path("checkpoint"))
     return (t.filter((F.col("chart") == "revenue") & (F.col("rides") > 0) & F.col("x").isNotNull())
             .select(F.col("x").alias("vendor_id"), (F.col("cents") / F.lit(100.0) + F.col("large")).alias("revenue")))
 

@@ -108,6 +108,38 @@ def replace_loads(df: DataFrame, table: str) -> None:
         spark.conf.set(mode, before)
 
 
+def partitions_of(spark: SparkSession, table: str) -> list[dict[str, str]]:
+    """The table's partitions as {column: value}, from the catalog alone."""
+    return [dict(part.split("=", 1) for part in row[0].split("/"))
+            for row in spark.sql(f"SHOW PARTITIONS {qualified(table)}").collect()]
+
+
+def _spec(partition: dict[str, str]) -> str:
+    pairs = []
+    for column, value in partition.items():
+        if not re.match(r"^[A-Za-z0-9_-]+$", value):
+            raise ValueError(f"not a valid partition value: {value!r}")
+        pairs.append(f"{quote_name(column)} = '{value}'")
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def register_partitions(spark: SparkSession, table: str, places: Sequence[tuple[dict[str, str], str]]) -> None:
+    """Make folders that are already written partitions of ``table``, all in one catalog change."""
+    if places:
+        added = " ".join(f"{_spec(partition)} LOCATION '{path}'" for partition, path in places)
+        spark.sql(f"ALTER TABLE {qualified(table)} ADD {added}")
+
+
+def retire_partitions(spark: SparkSession, table: str, partitions: Sequence[dict[str, str]]) -> None:
+    """Take partitions out of the catalog in one change.
+
+    Their files stay, so that queries that are reading them can finish; the
+    table's owner can remove them later.
+    """
+    if partitions:
+        spark.sql(f"ALTER TABLE {qualified(table)} DROP IF EXISTS {', '.join(map(_spec, partitions))}")
+
+
 def read_text_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a load-partitioned text table, without the load column."""
     df = spark.table(table)

@@ -13,7 +13,13 @@ versions table, partitioned by load and pickup month.  Each micro-batch
 4. adds the retraction of old rows and the addition of new ones to the
    rides-per-hour and revenue-per-vendor totals.
 
-The cleaned trips are, per key, the version with the lowest row number.  The
+The cleaned trips are, per key, the version with the lowest row number.  As
+batches add up, so do versions; every few batches, those of the months that
+have several loads are folded into one row per key.  Versions are compared,
+never counted, so a reader that sees a folded row beside its originals still
+gets each trip once.
+
+The
 batch's own load is excluded from the look-ups and the totals are stored per
 batch number, so a replayed batch writes the same rows and never counts
 twice.  Everything runs in the JVM.
@@ -21,7 +27,8 @@ twice.  Everything runs in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +37,10 @@ from fareline.operators.clean import pre_dedup_trips, short_expensive, typed_tri
 from fareline.operators.insights import cents, oversized
 from fareline.preset import DEFAULT_RULES, TripRules
 from fareline.sources.messages import classify_messages, decoded_rows, rejected
-from fareline.sources.tables import LOAD_ID, append_load, ensure_table
+from fareline.sources.tables import (LOAD_ID, append_load, ensure_table, partitions_of, register_partitions,
+                                     retire_partitions)
 from fareline.sources.topic import Topic, read_topic
-from fareline.streaming.ingest import REJECT_COLUMNS, stream_tag
+from fareline.streaming.ingest import REJECT_COLUMNS, finished_batches, stream_tag
 
 KEY_TYPES = [("pickup_datetime", "TIMESTAMP_NTZ"), ("dropoff_datetime", "TIMESTAMP_NTZ"),
              ("trip_distance", "DOUBLE"), ("pickup_location_id", "INT"),
@@ -49,6 +57,7 @@ MONTH_PARTITION = [("pickup_month", "STRING")]
 TOTAL_COLUMNS = [("chart", "STRING"), ("x", "INT"), ("rides", "BIGINT"), ("cents", "BIGINT"),
                  ("large", "DOUBLE")]
 PAYLOAD = ORDER + ["trip_duration", "pickup_hour", "cents", "large", "plausible"]
+FOLD_EVERY = 16  # batches
 
 
 def prepared_trips(pre: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -105,9 +114,16 @@ def total_deltas(changes: DataFrame) -> DataFrame:
 def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns: Sequence[str],
                        versions: str, versions_location: str, totals: str, totals_location: str,
                        rejects: str, rejects_location: str, checkpoint: str,
-                       rules: TripRules = DEFAULT_RULES, max_files_per_trigger: int | None = None):
-    """Run the cleaning stream until caught up (restartable on ``checkpoint``)."""
-    ensure_table(spark, versions, CHANGE_COLUMNS, versions_location, MONTH_PARTITION)
+                       rules: TripRules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                       fold_every: int = FOLD_EVERY, added: Sequence[tuple[str, str]] = (),
+                       add: Callable[[DataFrame], DataFrame] = lambda changes: changes):
+    """Run the cleaning stream until caught up (restartable on ``checkpoint``).
+
+    Before every ``fold_every``-th batch the versions of earlier batches are
+    folded.  ``add`` may give each kept row further columns, named with their
+    types in ``added``; they must depend on the row alone.
+    """
+    ensure_table(spark, versions, CHANGE_COLUMNS + list(added), versions_location, MONTH_PARTITION)
     ensure_table(spark, totals, TOTAL_COLUMNS, totals_location)
     ensure_table(spark, rejects, REJECT_COLUMNS, rejects_location)
     tag = stream_tag(checkpoint)
@@ -116,6 +132,8 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         load = f"{tag}-{batch_id:012d}"
+        if batch_id and batch_id % fold_every == 0:
+            fold_versions(session, versions, versions_location, totals, tag, batch_id)
         batch = batch.persist()
         classified = classify_messages(batch, header, width)
         append_load(rejected(classified), rejects, load)
@@ -128,7 +146,7 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
         # Changes derive from earlier loads of the table they go into, so they
         # are staged (per batch) before the load.
         staged_changes = f"{versions_location}_staging/{load}-changes"
-        kept_row_changes(best, previous).write.mode("overwrite").parquet(staged_changes)
+        add(kept_row_changes(best, previous)).write.mode("overwrite").parquet(staged_changes)
         changes = session.read.parquet(staged_changes)
         append_load(changes, versions, load, ["pickup_month"])
         new = (previous_totals(session, totals, tag, batch_id).unionByName(total_deltas(changes))
@@ -150,6 +168,47 @@ def clean_topic_stream(spark: SparkSession, topic: Topic, header: str, columns:
     return query
 
 
+def fold_versions(spark: SparkSession, versions: str, versions_location: str, totals: str, tag: str,
+                  before: int) -> None:
+    """Fold the stream's versions from batches under ``before`` into one row per trip key.
+
+    Only pickup months with several loads are read.  The folded rows become
+    partitions first and the originals leave the catalog afterwards, so a
+    break in between costs readers time but no rows, and the next fold clears
+    it up.  Totals older than the last ones leave as well.  All batches under
+    ``before`` must be finished: a retried one compares itself with earlier
+    loads, which must still be told apart from its own.
+    """
+    end = f"{tag}-{before:012d}"
+    months: dict[str, list[dict[str, str]]] = {}
+    for part in partitions_of(spark, versions):
+        if part[LOAD_ID].startswith(tag) and part[LOAD_ID] < end:
+            months.setdefault(part["pickup_month"], []).append(part)
+    old = {month: parts for month, parts in months.items() if len(parts) > 1}
+    if old:
+        table = spark.table(versions)
+        rest = [c for c in table.columns if c not in {*KEY, *ORDER, LOAD_ID, "pickup_month"}]
+        fold = uuid.uuid4().hex[:8]
+        path = f"{versions_location}_folds/{tag}-{fold}"
+        best = (table.filter(F.col(LOAD_ID).startswith(tag) & (F.col(LOAD_ID) < end) & F.col("pickup_month").isin(list(old)))
+                .groupBy(*KEY, "pickup_month").agg(F.min(F.struct(*ORDER, *rest)).alias("b")))
+        best.select(*KEY, "b.*", "pickup_month").write.partitionBy("pickup_month").parquet(path)
+        # Sorts after the last folded batch and before the next one.
+        load = f"{tag}-{before - 1:012d}-{fold}"
+        register_partitions(spark, versions, [({LOAD_ID: load, "pickup_month": month}, f"{path}/pickup_month={month}")
+                                              for month in old])
+        retire_partitions(spark, versions, [part for parts in old.values() for part in parts])
+    done = sorted(p[LOAD_ID] for p in partitions_of(spark, totals) if p[LOAD_ID].startswith(tag) and p[LOAD_ID] < end)
+    retire_partitions(spark, totals, [{LOAD_ID: load} for load in done[:-1]])
+
+
+def fold_cleaned_trips(spark: SparkSession, versions: str, versions_location: str, totals: str,
+                       checkpoint: str) -> None:
+    """Fold the versions of all finished batches; not while the stream runs, which folds by itself."""
+    fold_versions(spark, versions, versions_location, totals, stream_tag(checkpoint),
+                  finished_batches(spark, checkpoint))
+
+
 def earlier_versions(spark: SparkSession, versions: str, tag: str, load: str,
                      months: Sequence[str]) -> DataFrame:
     """Versions written by this stream before ``load``, read only from the
@@ -171,21 +230,26 @@ def previous_totals(spark: SparkSession, totals: str, tag: str, batch_id: int) -
     return t.filter(F.col(LOAD_ID) == last).select(*cols)
 
 
-def current_totals(spark: SparkSession, totals: str) -> DataFrame:
-    """The totals after the latest batch."""
-    last = spark.table(totals).agg(F.max(LOAD_ID).alias("m")).collect()[0]["m"]
+def current_totals(spark: SparkSession, totals: str, checkpoint: str | None = None) -> DataFrame:
+    """The totals after the latest batch of the stream on ``checkpoint``, which
+    can be left out while the table holds a single stream's totals."""
+    loads = [p[LOAD_ID] for p in partitions_of(spark, totals)]
+    tags = {stream_tag(checkpoint)} if checkpoint else {load.rpartition("-")[0] for load in loads}
+    if len(tags) > 1:
+        raise ValueError(f"{totals} holds the totals of several streams; name one by its checkpoint")
+    last = max((load for load in loads if load.startswith(tuple(tags))), default=None)
     return spark.table(totals).filter(F.col(LOAD_ID) == F.lit(last))
 
 
-def cleaned_from_versions(spark: SparkSession, versions: str) -> DataFrame:
+def cleaned_from_versions(spark: SparkSession, versions: str, added: Sequence[str] = ()) -> DataFrame:
     """The cleaned trips: per key the version with the lowest row number,
-    kept when plausible."""
+    kept when plausible, with the columns ``added`` by the stream."""
     v = spark.table(versions)
-    best = v.groupBy(*KEY).agg(F.min(F.struct(*ORDER, "trip_duration", "plausible")).alias("b"))
+    best = v.groupBy(*KEY).agg(F.min(F.struct(*ORDER, "trip_duration", "plausible", *added)).alias("b"))
     return best.filter("b.plausible").select(
         F.col("b.index").alias("index"), F.col("b.vendor_id").alias("vendor_id"),
         "pickup_datetime", "dropoff_datetime", F.col("b.passenger_count").alias("passenger_count"),
         "trip_distance", F.col("b.rate_code_id").alias("rate_code_id"), "pickup_location_id",
         "dropoff_location_id", F.col("b.payment_type").alias("payment_type"),
         F.col("b.fare_amount").alias("fare_amount"), F.col("b.total_amount").alias("total_amount"),
-        F.col("b.trip_duration").alias("trip_duration"))
+        F.col("b.trip_duration").alias("trip_duration"), *[F.col(f"b.{c}").alias(c) for c in added])

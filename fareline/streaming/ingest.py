@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.sources.csv_text import text_schema
@@ -25,11 +26,22 @@ REJECT_COLUMNS = [("partition", "INT"), ("offset", "BIGINT"), ("value", "BINARY"
                   ("reason", "STRING"), ("field_count", "INT")]
 
 
+FILE_NAME = "file_name"
+
+
 def stream_tag(checkpoint: str) -> str:
     """A short name of the stream, stable across restarts on one checkpoint."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
+def finished_batches(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the first batch that the checkpoint does not record as finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return max([int(n) + 1 for n in names if n.isdigit()], default=0)
+
+
 def ingest_topic(spark: SparkSession, topic: Topic, header: str, columns: Sequence[str],
                  table: str, table_location: str, rejects: str, rejects_location: str,
                  checkpoint: str, max_files_per_trigger: int | None = None,
@@ -61,13 +73,20 @@ def ingest_topic(spark: SparkSession, topic: Topic, header: str, columns: Sequen
     return query
 
 
+def delivered_name(folder: str) -> Column:
+    """The name in the watched ``folder`` under which a file, or a folder of its parts, was delivered."""
+    watched = folder.rstrip("/*").rpartition("/")[2]
+    return F.substring_index(F.substring_index("_metadata.file_path", f"/{watched}/", -1), "/", 1)
+
+
 def ingest_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str], table: str,
-                      table_location: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      table_location: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                      keep_names: bool = False) -> StreamingQuery:
     """Load every CSV file that has arrived in ``folder`` and not been loaded
     yet, with a fixed all-text schema; a file is never loaded twice, also
-    after a restart on the same checkpoint."""
-    ensure_text_table(spark, table, columns, table_location)
+    after a restart on the same checkpoint.  With ``keep_names`` the table has
+    a last column file_name, by which a file can be withdrawn."""
+    ensure_text_table(spark, table, [*columns, FILE_NAME] if keep_names else columns, table_location)
     tag = stream_tag(checkpoint)
     reader = (spark.readStream.schema(text_schema(columns)).option("header", True)
               .option("enforceSchema", True).option("quote", '"').option("escape", '"')
@@ -76,6 +95,8 @@ def ingest_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(folder)
+    if keep_names:
+        stream = stream.select("*", delivered_name(folder).alias(FILE_NAME))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         append_load(batch.na.fill(""), table, f"{tag}-{batch_id}")
