@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.clean import normalize_names
-from fareline.plans.trips import (clean_and_write, consume_topic, ingest_csv_lines, recover_rejects,
+from fareline.operators.saved_forest import save_detector
+from fareline.plans.trips import (clean_and_write, consume_topic, ingest_csv_lines, label_new_trips, recover_rejects,
                                   report_frame, write_insights)
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION
@@ -145,6 +146,15 @@ def clean_trip_topic(spark: SparkSession, folder: str) -> DataFrame:
     return SC.cleaned_from_versions(spark, ws.table("versions"))
 
 
+def flag_new_trip_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save an outlier model on the folder's existing trips, then label
+    the trips that stream in from the topic by the saved model."""
+    ws = Workspace.create(spark, "new_outliers")
+    clean_and_write(spark.read.parquet(f"{folder}/raw_trips.parquet"), ws, "existing_trips", contamination=None)
+    save_detector(spark.table(ws.table("existing_trips")), ws.path("detector"))
+    return label_new_trips(spark, trip_topic(folder), ws, ws.path("detector"))
+
+
 def stream_rides_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Rides per pickup hour as the stream's totals hold them after the last batch."""
     ws = _clean_stream(spark, folder)

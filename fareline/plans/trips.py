@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from fareline.operators.clean import clean_trip_rules
 from fareline.operators.insights import insight_frames
+from fareline.operators.saved_forest import VERDICT_COLUMNS, load_detector
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION, DEFAULT_RULES, FOREST_SEED, TripRules
 from fareline.sources import messages as MSG
 from fareline.sources.tables import (LOAD_ID, append_load, ensure_table, overwrite_jdbc, overwrite_table,
                                      read_query, replace_loads)
-from fareline.sources.topic import Topic, csv_messages, path_exists, publish, read_first_messages, read_topic
+from fareline.sources.topic import Topic, csv_messages, publish, read_first_messages, sent_positions
+from fareline.streaming.cleaned import clean_topic_stream, cleaned_from_versions
 from fareline.streaming.ingest import ingest_topic
 
 
@@ -111,9 +113,10 @@ def publish_new_files(spark: SparkSession, lines: DataFrame, topic: Topic, ws: W
     """Publish the CSV files that this workspace has not published yet.
 
     Two small tables keep each file's partition number, given once and for
-    all, and the files sent.  A folder topic also shows itself which partitions
-    it has, so a run that broke off right after publishing repeats nothing.
-    Only file names and numbers come to the driver.
+    all, and the files sent completely.  Of all other files, only messages
+    whose position the topic doesn't have yet are sent.  So a run that broke
+    off at any point, also inside a file, can be repeated without losing or
+    repeating a record.  Only file names and numbers come to the driver.
     """
     columns = [("file_name", "STRING"), ("partition", "INT")]
     numbered, sent = ws.table("numbered_files"), ws.table("sent_files")
@@ -126,12 +129,14 @@ def publish_new_files(spark: SparkSession, lines: DataFrame, topic: Topic, ws: W
     if new:
         append_load(spark.createDataFrame(list(new.items()), schema), numbered, f"from-{len(number)}")
     done = {r["partition"] for r in spark.table(sent).collect()}
-    if topic.path and path_exists(spark, topic.path):
-        done |= {r["partition"] for r in read_topic(spark, topic).select("partition").distinct().collect()}
     waiting = [(name, k) for name, k in (number | new).items() if k not in done and name in names]
     if waiting:
         files = spark.createDataFrame(waiting, schema)
-        publish(csv_messages(lines, numbered=files), topic)
+        messages = csv_messages(lines, numbered=files)
+        there = sent_positions(spark, topic, [k for _, k in waiting])
+        if there is not None:
+            messages = messages.join(there, ["partition", "offset"], "left_anti")
+        publish(messages, topic)
         append_load(files, sent, f"from-{min(k for _, k in waiting)}")
 
 
@@ -163,6 +168,22 @@ def consume_topic(spark: SparkSession, topic: Topic, ws: Workspace, checkpoint:
                  checkpoint or ws.path(f"{raw_table}_checkpoint"), max_files_per_trigger)
 
 
+def label_new_trips(spark: SparkSession, topic: Topic, ws: Workspace, detector: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the topic into cleaned trips, each labelled by the saved outlier
+    ``detector`` as it is written; returns the labelled trips so far.
+
+    Run again in the same workspace, it goes on after the last finished batch.
+    """
+    text = MSG.header_text(read_first_messages(spark, topic))
+    names = [c[2] for c in MSG.header_columns(text)]
+    clean_topic_stream(spark, topic, text, names, ws.table("labelled"), ws.path("labelled"), ws.table("totals"),
+                       ws.path("totals"), ws.table("rejects"), ws.path("rejects"), ws.path("labelled_checkpoint"),
+                       max_files_per_trigger=max_files_per_trigger, added=VERDICT_COLUMNS,
+                       add=load_detector(spark, detector).label)
+    return cleaned_from_versions(spark, ws.table("labelled"), [c for c, _ in VERDICT_COLUMNS])
+
+
 def recover_rejects(spark: SparkSession, ws: Workspace, free_text: str = "store_and_fwd_flag",
                     raw_table: str = "raw_trips", rejects_table: str = "rejected_messages") -> DataFrame:
     """Load the rejected messages whose only fault is a comma in the free text.

@@ -101,6 +101,20 @@ def refresh_trips(ws: Workspace, raw: DataFrame, keys: DataFrame, table: str = "
     return changes
 
 
+def cleaned_trips(ws: Workspace, table: str = "cleaned_trips") -> DataFrame:
+    """The cleaned table's trips, without the partition column."""
+    return ws.spark.table(ws.table(table)).drop(DAY)
+
+
+def add_file(spark: SparkSession, ws: Workspace, checkpoint: str, name: str, raw_table: str = "raw_trips",
+             table: str = "cleaned_trips", rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Carry a CSV file that was loaded late into the cleaned table; returns
+    the changes.  Running it again, or for a name without records, changes
+    nothing."""
+    rows = merge_raw_loads(spark, ws, checkpoint, raw_table)
+    return refresh_trips(ws, rows, trip_keys(rows.where(F.col(FILE_NAME) == name), rules), table, rules)
+
+
 def withdraw_file(spark: SparkSession, ws: Workspace, checkpoint: str, name: str, raw_table: str = "raw_trips",
                   table: str = "cleaned_trips", rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Take the CSV file ``name`` back out of the raw and the cleaned table;
@@ -123,7 +137,7 @@ def withdraw_file(spark: SparkSession, ws: Workspace, checkpoint: str, name: str
                       f"NOT ({FILE_NAME} <=> {literal(name)})")
     schema = spark.table(ws.table(table)).select(*rules.key).schema
     if not path_exists(spark, noted):
-        return spark.table(ws.table(table)).drop(DAY).limit(0).select(F.lit("").alias("change"), "*")
+        return cleaned_trips(ws, table).limit(0).select(F.lit("").alias("change"), "*")
     keys = spark.read.schema(schema).parquet(noted).distinct()
     return refresh_trips(ws, spark.table(view).drop(LOAD_ID), keys, table, rules)
 

@@ -8,6 +8,7 @@ trigger they stop once all available messages are read.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ MESSAGE_SCHEMA = StructType([
 # File streams otherwise skip files that arrive with an old modification time.
 ANY_AGE = "36500d"
 
+POSITION = "position"  # the Kafka header that names a message's place in its source
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -109,7 +112,9 @@ def publish(messages: DataFrame, topic: Topic) -> None:
     For Kafka the message at partition 0, offset 0 (the header) is sent by
     its own earlier write.  Every other message goes to Kafka partition
     ``partition mod topic.partitions``, and each Kafka partition is written by
-    one task in offset order, so a file's records keep their line order.
+    one task in offset order, so a file's records keep their line order.  A
+    Kafka header carries each message's own partition and offset, by which
+    ``sent_positions`` finds it again.
     """
     if topic.kafka:
         opts = {k: v for k, v in topic.kafka.items() if k not in ("subscribe", "subscribePattern")}
@@ -117,11 +122,13 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             opts["topic"] = topic.kafka["subscribe"]
         first = (F.col("partition") == 0) & (F.col("offset") == 0)
         target = F.pmod(F.col("partition"), F.lit(topic.partitions)).cast("int")
-        messages.filter(first).select(F.lit(0).alias("partition"), "value") \
+        place = F.concat_ws(":", "partition", "offset").cast("binary")
+        messages = messages.withColumn("headers", F.array(F.struct(F.lit(POSITION).alias("key"), place.alias("value"))))
+        messages.filter(first).select(F.lit(0).alias("partition"), "value", "headers") \
             .write.format("kafka").options(**opts).save()
         rest = messages.filter(~first).withColumn("_to", target)
         (rest.repartition(topic.partitions, "_to").sortWithinPartitions("_to", "partition", "offset")
-         .select(F.col("_to").alias("partition"), "value")
+         .select(F.col("_to").alias("partition"), "value", "headers")
          .write.format("kafka").options(**opts).save())
         return
     (messages.select(F.col("partition").cast("int"), F.col("offset").cast("long"),
@@ -131,6 +138,20 @@ def publish(messages: DataFrame, topic: Topic) -> None:
      .write.mode("append").parquet(topic.path))
 
 
+def sent_positions(spark: SparkSession, topic: Topic, partitions: Sequence[int]) -> DataFrame | None:
+    """The (partition, offset) that the topic has of some of the publisher's
+    partitions; None if nothing was ever sent."""
+    if topic.kafka:
+        read = spark.read.format("kafka").options(**topic.kafka).option("includeHeaders", True).load()
+        place = F.split(F.element_at(F.map_from_entries("headers"), POSITION).cast("string"), ":")
+        sent = read.select(place[0].cast("int").alias("partition"), place[1].cast("long").alias("offset"))
+    elif path_exists(spark, topic.path):
+        sent = read_topic(spark, topic).select("partition", "offset")
+    else:
+        return None
+    return sent.filter(F.col("partition").isin(list(partitions)))
+
+
 def csv_messages(lines: DataFrame, file_col: str = "file_name", line_no: str = "line_no",
                  line: str = "line", sep: str = ",", numbered: DataFrame | None = None) -> DataFrame:
     """The messages that publishing CSV files sends, in send order.
