@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import (chat_tokens, decontaminate, licences, line_spread, mixing, quality_model, repeats,
+from fareline.llm import (chat_tokens, collocations, decontaminate, licences, line_spread, mixing, quality_model, repeats,
                           secret_links, sharding, simhash_trie)
 
 
@@ -68,3 +68,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, shards of near-equal bytes."""
     return sharding.shard_digest(table(spark, folder, "documents"), shards=24)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that stand together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def run_digest(found: DataFrame) -> DataFrame:
+    """Figures of every document's runs: their number, the one with most periods, and checksums."""
+    def ahead(a, b):
+        more = a["length"] * b["period"] - b["length"] * a["period"]
+        return F.when(more != 0, F.signum(-more)).otherwise(F.coalesce(
+            F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)), F.signum(a["period"] - b["period"]))).cast("int")
+
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("top", F.get(F.array_sort("runs", ahead), F.lit(0)))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                        F.expr("top.length * 1000 DIV top.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
