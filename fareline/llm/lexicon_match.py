@@ -10,60 +10,25 @@ changed term, so the share of equal ones tells how alike two texts are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.lookup import HashTable, once
+
 LEVELS = 12  # lexicon subsets of level k hold one in 2 ** (k + 5) terms
 PARTS = 16  # subsets of a level
 WHOLE = 16  # hexadecimal digits of the hash of all terms; each subset has two more
 SPARSE = 10  # a level tells something while no more of its subsets are in use
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often and wherever ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def terms(text: Column) -> Column:
     """Distinct terms of a text as 64-bit hashes: lower-cased runs of letters and digits."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
-class Lexicon:
-    """Term hashes that can be looked up inside column expressions.
-
-    They lie in a table with two places or more for each, every hash at the place
-    that its first bits name or soon after it; 0 marks a free place.
-    """
-
-    def __init__(self, hashes: np.ndarray):
-        keys = np.sort(hashes.astype(np.int64).view(np.uint64))
-        self.size, self.bits = len(keys), len(keys).bit_length() + 1
-        home = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
-        nth = np.arange(len(keys))
-        place = nth + np.maximum.accumulate(home - nth) if len(keys) else nth
-        self.reach = int((place - home).max(initial=0))
-        self.places = np.zeros((1 << self.bits) + self.reach + 1, np.int64)
-        self.places[place] = keys.view(np.int64)
-
-    def holding(self, found: Column) -> Column:
-        """Those of an array of term hashes that the lexicon has."""
-        # As text the table reaches Spark in one piece; the optimizer turns it into an array once.
-        places = F.split(F.lit(" ".join(map(str, self.places.tolist()))), " ").cast("array<bigint>")
-
-        def known(term: Column) -> Column:
-            def at(k: int) -> Column:
-                held = F.get(places, F.shiftrightunsigned(term, 64 - self.bits).cast("int") + k)
-                return held == term if k == self.reach else (held == term) | ((held != 0) & at(k + 1))
-            return at(0)
-        return F.filter(found, known)
-
-
-def fit_lexicon(docs: DataFrame, min_share: float = 0.001, max_share: float = 0.05) -> Lexicon:
+def fit_lexicon(docs: DataFrame, min_share: float = 0.001, max_share: float = 0.05) -> HashTable:
     """The terms that at least ``min_share`` and at most ``max_share`` of all texts have, and at least two.
 
     Document frequencies are counted over all rows, whole texts.  As every term
@@ -75,10 +40,10 @@ def fit_lexicon(docs: DataFrame, min_share: float = 0.001, max_share: float = 0.
     n = texts.count()
     frequencies = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     band = frequencies.where(F.col("count").between(max(2, min_share * n), max(2, max_share * n))).select("term")
-    return Lexicon(band.toPandas()["term"].to_numpy(np.int64))
+    return HashTable(band.toPandas()["term"].to_numpy(np.int64))
 
 
-def fingerprint(text: Column, lexicon: Lexicon) -> Column:
+def fingerprint(text: Column, lexicon: HashTable) -> Column:
     """A text's fingerprint: 16 hexadecimal digits for all its terms and two for each lexicon subset.
 
     A subset's digits are 00 if the text has none of its terms.  A text without
@@ -102,7 +67,7 @@ def fingerprint(text: Column, lexicon: Lexicon) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.lit(LEVELS - 1)), start, level, lambda s: s["digits"])
 
     def known(found: Column) -> Column:
-        return once(lexicon.holding(found), lambda held: F.when(F.size(held) > 0, held).otherwise(found))
+        return once(lexicon.members(found), lambda held: F.when(F.size(held) > 0, held).otherwise(found))
 
     return once(once(F.array_sort(terms(text)), known), digits)
 
@@ -131,7 +96,7 @@ def likeness(one: Column, other: Column) -> Column:
     return once(F.struct(one.alias("a"), other.alias("b")), compare)
 
 
-def fingerprint_documents(docs: DataFrame, lexicon: Lexicon | None = None, **band) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, lexicon: HashTable | None = None, **band) -> DataFrame:
     """Every row of ``docs`` as a struct ``doc`` with the fingerprint of its text.
 
     The lexicon comes from the same documents unless given.  NULL and blank

@@ -7,9 +7,11 @@ task.  Lines whose estimate lies near the threshold are counted exactly.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.lookup import HashTable, once
 from fareline.llm.text import staged
 
 
@@ -44,7 +46,24 @@ def boilerplate(lines: DataFrame, min_sites: int = 5, lg_k: int = 10, margin: fl
     return spread.where(F.col("sites") > min_sites * (1 + margin)).select("key").union(exact)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 5, **options) -> DataFrame:
+def lines_to_remove(docs: DataFrame, lines: DataFrame, found: DataFrame, table_lines: int) -> DataFrame:
+    """Add ``gone``, the keys of the boilerplate lines of each document, if it has any.
+
+    Up to ``table_lines`` keys go to every task as a table, in which the lines
+    are looked up where the text is read.  More keys are joined with the lines,
+    and the result with the documents, which moves all texts once.
+    """
+    if found.count() <= table_lines:
+        keys = found.select("key.*").toPandas()
+        first, second = (HashTable(keys[k].to_numpy(np.int64)) for k in ("k1", "k2"))
+        own = F.transform(filled(F.split("text", "\n")), line_key)
+        known = second.members(first.members(own, lambda k: k["k1"]), lambda k: k["k2"])
+        return docs.withColumn("gone", F.when(F.col("doc_id").isNotNull(), known))
+    marks = lines.join(found, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("key").alias("gone"))
+    return docs.join(marks, "doc_id", "left")
+
+
+def remove_boilerplate(docs: DataFrame, min_sites: int = 5, table_lines: int = 200_000, **options) -> DataFrame:
     """doc_id, n_lines, n_removed and the text without boilerplate lines.
 
     ``source`` names the site; NULL is one site.  Lines are compared exactly;
@@ -54,14 +73,14 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, **options) -> DataFr
     """
     docs = docs.select("doc_id", "source", F.col("text").cast("string").alias("text"))
     lines = staged(site_lines(docs), "lines")
-    marks = (lines.join(boilerplate(lines, min_sites, **options), "key", "left_semi")
-             .groupBy("doc_id").agg(F.collect_set("key").alias("gone")))
-    # Written first, so that its size is known and a small table is broadcast instead of shuffling all texts.
-    marks = staged(marks, "marks")
+    marked = lines_to_remove(docs, lines, staged(boilerplate(lines, min_sites, **options), "boilerplate"), table_lines)
     split = F.split("text", "\n")
-    kept = F.filter(split, lambda x: (F.length(F.trim(x)) == 0) | ~F.array_contains(F.col("gone"), line_key(x)))
-    return (docs.join(marks, "doc_id", "left")
-            .withColumn("kept", F.when(F.col("gone").isNull(), split).otherwise(kept))
+
+    def cut(gone: Column) -> Column:
+        left = F.filter(split, lambda x: (F.length(F.trim(x)) == 0) | ~F.array_contains(gone, line_key(x)))
+        return F.when(F.coalesce(F.size(gone), F.lit(0)) == 0, split).otherwise(left)
+
+    return (marked.withColumn("kept", once(F.col("gone"), cut))
             .select("doc_id", F.coalesce(F.size(filled(split)), F.lit(0)).alias("n_lines"),
-                    F.when(F.col("gone").isNull(), 0).otherwise(F.size(split) - F.size("kept")).alias("n_removed"),
+                    F.coalesce(F.size(split) - F.size("kept"), F.lit(0)).alias("n_removed"),
                     F.array_join("kept", "\n").alias("text")))

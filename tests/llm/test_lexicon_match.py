@@ -15,7 +15,7 @@ def test_lexicon_is_the_band_of_document_frequencies(spark):
     lexicon = fit_lexicon(docs, min_share=0.05, max_share=0.5)
     words = ["all", "ALL", "t3", "u3", "only3"]
     known = spark.createDataFrame([(w,) for w in words], "w string").select(
-        "w", (F.size(lexicon.holding(F.array(F.xxhash64(F.lower("w"))))) > 0).alias("held"))
+        "w", (F.size(lexicon.members(F.array(F.xxhash64(F.lower("w"))))) > 0).alias("held"))
     assert {r["w"] for r in known.collect() if r["held"]} == {"t3"}
 
 
