@@ -9,11 +9,10 @@ parts, and every shorter phrase those of its extensions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -21,60 +20,92 @@ from pyspark.sql import functions as F
 from fareline.llm.text import map_batches, staged, utf8
 
 BREAKS = bytes.maketrans(b".;:!?\n\v\f\r", b"," * 9)  # phrases don't cross these marks; a comma stands for all
-BLOCK = 12 << 20  # bytes of text that are counted at a time
-COUNTS = "lang string, phrase string, count long"
+BLOCK = 8 << 20  # bytes of text that are counted at a time
+PART_BYTES = 16 << 20  # bytes of text for each part of the phrases
+STREAM = "part int, lang string, phrases string, counts array<long>"
 
 
-def count_block(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Phrases of 1 to ``longest`` words of some texts, with their counts; first an empty phrase with that of all words."""
+def count_block(texts: list[bytes], longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Phrases of 1 to ``longest`` words of some texts, their hashes and counts; the empty phrase counts all words."""
     marked = pa.array([b", " + t.lower().translate(BREAKS).replace(b",", b" , ") + b" ," for t in texts]).cast(pa.string())
     found = pc.ascii_split_whitespace(marked).flatten().dictionary_encode()
-    order = pc.array_sort_indices(found.dictionary)
-    words, rank = found.dictionary.take(order), np.empty(len(order), np.int64)
-    rank[order.to_numpy()] = np.arange(len(order))
-    word = rank[found.indices.to_numpy()]
+    words, word = found.dictionary, found.indices.to_numpy().astype(np.int64)
+    code = np.fromiter((xxhash.xxh64_intdigest(w.as_buffer()) for w in words), np.uint64, len(words))
     inside = word != pc.index(words, ",").as_py()
-    yield pa.array([""]), np.array([inside.sum()])
     at = np.flatnonzero(inside)  # where phrases of the current length start
-    phrase, texts_of = word[at], words
+    phrase, shorter, mixed = word[at], pa.array([""]), np.zeros(1, np.uint64)
+    phrases, hashes, counts = [shorter], [mixed], [np.array([inside.sum()])]
     for size in range(1, longest + 1):
         key, which, count = np.unique(phrase, return_inverse=True, return_counts=True)
-        if size == 1:
-            texts_of = words.take(pa.array(key))
-        else:
-            texts_of = pc.binary_join_element_wise(texts_of.take(pa.array(key // len(words))), words.take(pa.array(key % len(words))), " ")
-        yield texts_of, count
-        longer = inside[at + size] if len(at) else np.zeros(0, bool)  # every text ends with a mark
+        first, last = np.divmod(key, len(words))
+        shorter = pc.binary_join_element_wise(shorter.take(pa.array(first)), words.take(pa.array(last)), " ") if size > 1 else words.take(pa.array(last))
+        mixed = (mixed[first] ^ code[last]) * np.uint64(0x9E3779B97F4A7C15)
+        phrases.append(shorter)
+        hashes.append(mixed)
+        counts.append(count)
+        longer = inside[at + size]  # every text ends with a mark
         at = at[longer]
         phrase = which[longer] * len(words) + word[at + size]
+    return pa.concat_arrays(phrases), np.concatenate(hashes), np.concatenate(counts)
 
 
-def phrase_counts(docs: DataFrame, longest: int) -> DataFrame:
-    """lang, phrase and count of every phrase; the empty phrase counts all words."""
-    def count(batches):
-        held: dict[str, list[bytes]] = {}
-        size = 0
-
-        def flush():
-            for lang, texts in held.items():
-                for phrases, counts in count_block(texts, longest):
-                    for i in range(0, len(phrases), 1 << 17):
-                        part = phrases.slice(i, 1 << 17)
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(part)), part, pa.array(counts[i:i + len(part)])],
-                                                         names=["lang", "phrase", "count"])
-            held.clear()
+def phrase_counts(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """lang, phrase and count of the phrases that occur ``min_count`` times; the empty phrase counts all words.
+
+    Phrases are dealt to parts by their hash.  What a task finds for a part
+    travels as one row, a phrase a line beside the list of counts.
+    """
+    docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+
+    def streams(held: dict[str, list[bytes]]):
+        for lang, texts in held.items():
+            phrases, hashes, counts = count_block(texts, longest)
+            part = ((hashes >> np.uint64(16)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            used, start = np.unique(part[order], return_index=True)
+            cuts = pa.array(np.append(start, len(order)).astype(np.int32))
+            lines = pc.binary_join(pa.ListArray.from_arrays(cuts, phrases.take(pa.array(order))), "\n")
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.repeat(lang, len(used)), lines,
+                                              pa.ListArray.from_arrays(cuts, pa.array(counts[order]))],
+                                             names=["part", "lang", "phrases", "counts"])
 
+    def count(batches):
+        held, size = {}, 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), utf8(batch, "text")):
                 held.setdefault(lang, []).append(text)
                 size += len(text)
                 if size > BLOCK:
-                    yield from flush()
-                    size = 0
-        yield from flush()
-
-    docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return map_batches(docs, count, COUNTS).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+                    yield from streams(held)
+                    held, size = {}, 0
+        yield from streams(held)
+
+    def merged(tables: list[pa.Table], lang: str) -> pa.RecordBatch:
+        total = pa.concat_tables(tables).group_by("phrase").aggregate([("count", "sum")])
+        often = pc.or_(pc.greater_equal(total["count_sum"], min_count), pc.equal(total["phrase"], ""))
+        total = total.filter(often).combine_chunks()
+        return pa.RecordBatch.from_arrays([pa.repeat(lang, len(total)), *(pa.concat_arrays(total[c].chunks) if len(total) else pa.array([], t)
+                                                                         for c, t in (("phrase", pa.string()), ("count_sum", pa.int64())))],
+                                          names=["lang", "phrase", "count"])
+
+    def merge(batches):
+        held, key = [], None
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                now = row.column("part")[0].as_py(), row.column("lang")[0].as_py()
+                if held and now != key:
+                    yield merged(held, key[1])
+                    held = []
+                key = now
+                lines = pc.split_pattern(row.column("phrases"), "\n").flatten()
+                held.append(pa.table({"phrase": lines, "count": row.column("counts").flatten()}))
+        if held:
+            yield merged(held, key[1])
+
+    dealt = map_batches(docs, count, STREAM).repartition(parts, "part").sortWithinPartitions("part", "lang")
+    return map_batches(dealt, merge, "lang string, phrase string, count long")
 
 
 def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
@@ -92,8 +123,7 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, covered
     texts are empty and a NULL language is 'und'.  Repeated rows count each.
     Arithmetic is exact up to counts of 15 digits.  Other columns are ignored.
     """
-    counts = phrase_counts(docs, longest)
-    counts = staged(counts.where((F.col("count") >= min_count) | (F.col("phrase") == "")), "phrases")
+    counts = staged(phrase_counts(docs, longest, min_count), "phrases")
     n = counts.where("phrase = ''").select("lang", F.col("count").alias("n"))
     size = F.size(F.split("phrase", " "))
     head = F.expr("substring_index(phrase, ' ', k)")
