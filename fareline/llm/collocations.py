@@ -21,7 +21,7 @@ from fareline.llm.text import map_batches, staged, utf8
 
 BREAKS = bytes.maketrans(b".;:!?\n\v\f\r", b"," * 9)  # phrases don't cross these marks; a comma stands for all
 BLOCK = 8 << 20  # bytes of text that are counted at a time
-PART_BYTES = 16 << 20  # bytes of text for each part of the phrases
+PART_BYTES = 4 << 20  # bytes of text for each part of the phrases
 STREAM = "part int, lang string, phrases string, counts array<long>"
 
 
