@@ -25,3 +25,9 @@ def whole_second_minutes(start: Column, end: Column) -> Column:
     when either end is NULL.  Wall-clock arithmetic: no daylight-saving shift.
     """
     return ((epoch_seconds(end) - epoch_seconds(start)).cast("double") / F.lit(60.0)).cast("double")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
+    fraction = F.extract(F.lit("SECOND"), ts) - F.second(ts)
+    return epoch_seconds(ts) * F.lit(1_000_000) + (fraction * F.lit(1_000_000)).cast("long")

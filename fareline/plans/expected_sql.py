@@ -127,6 +127,22 @@ _MEAN_NORM = (f"CAST(sum(least(greatest({_SECS}, 0), 7200)) AS DOUBLE) "
 _MEAN_DISTANCE = ("CAST(sum(CAST(trip_distance AS DECIMAL(38, 6))) AS DOUBLE) "
                   "/ CAST(count(trip_distance) AS DOUBLE)")
 
+# Each level's cells by plain division, shown where the cell that they are part of has over 500 trips.
+_LEVELS = """levels AS (
+  SELECT level, CAST(least(floor(trip_distance * (1 << level) / 200), (1 << level) - 1) AS INTEGER) AS distance_cell,
+         CAST(least(floor(fare_amount * (1 << level) / 300), (1 << level) - 1) AS INTEGER) AS fare_cell, trip_duration
+  FROM cleaned, (SELECT CAST(unnest(range(13)) AS INTEGER) AS level)
+  WHERE trip_distance BETWEEN 0 AND 200 AND fare_amount BETWEEN 0 AND 300),
+cells AS (
+  SELECT level, distance_cell, fare_cell, CAST(count(*) AS BIGINT) AS trips,
+         CAST(sum(least(greatest(CAST(round(trip_duration * 60) AS BIGINT), 0), 7200)) AS DOUBLE) / count(*) / 7200 AS mean_norm
+  FROM levels GROUP BY 1, 2, 3)"""
+
+ZOOM_CELLS_SQL = f"""WITH {_CHAIN}, {_LEVELS}
+SELECT c.*, c.trips > 500 AND c.level < 12 AS is_split FROM cells c
+LEFT JOIN cells p ON p.level = c.level - 1 AND p.distance_cell = c.distance_cell // 2 AND p.fare_cell = c.fare_cell // 2
+WHERE c.level = 0 OR p.trips > 500"""
+
 DISTANCE_FARE_DURATION_GRID_SQL = f"""WITH {_CHAIN}
 SELECT distance_bin, fare_bin, CAST(count(*) AS BIGINT) AS trips,
        {_MEAN_MINUTES} AS mean_duration, {_MEAN_NORM} AS mean_norm

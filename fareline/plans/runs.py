@@ -9,6 +9,8 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from fareline.operators import clean as C
 from fareline.operators import forest as M
 from fareline.operators import insights as V
 from fareline.operators import quality as Q
+from fareline.operators.fare_model import estimate_fares, save_fare_model
+from fareline.operators.fare_summaries import fares_of_spans, store_summaries
+from fareline.operators.zoom import zoom_cells
 from fareline.plans.trips import clean_and_write, report_frame, write_insights
 from fareline.plans.workspace import Workspace
 from fareline.preset import CONTAMINATION, DEFAULT_RULES, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES
@@ -320,3 +325,34 @@ def outlier_removal_report(spark: SparkSession, folder: str) -> DataFrame:
     report = clean_and_write(raw_trips(spark, folder), ws, contamination=CONTAMINATION)
     return report_frame(spark, report,
                         ["raw_rows", "rule_rows", "clean_rows", "outlier_rows", "removed_rows"])
+
+
+# --- stored summaries and zoomed charts ---------------------------------------
+
+FARE_SPANS = ((dt.date(2024, 1, 1), dt.date(2024, 6, 30)), (dt.date(2024, 2, 5), dt.date(2024, 2, 11)))
+
+
+def zone_fare_quantiles(spark: SparkSession, folder: str, spans=FARE_SPANS) -> DataFrame:
+    """Typical and high fares per pickup zone for spans of days, read from
+    stored daily summaries."""
+    ws = Workspace.create(spark, "fares")
+    store_summaries(rule_cleaned(spark, folder), ws.path("zone_fares"))
+    return fares_of_spans(spark, ws.path("zone_fares"), spans)
+
+
+def zoom_distance_fare_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance-versus-fare cells that get finer where trips crowd, with their mean colour position."""
+    return zoom_cells(rule_cleaned(spark, folder))
+
+
+def update_fare_model(spark: SparkSession, folder: str, new_month: dt.date = dt.date(2024, 5, 1),
+                      later: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+    """Fit and save a fare model on the cleaned trips before ``new_month``,
+    update it with those up to ``later``, and estimate all later fares."""
+    ws = Workspace.create(spark, "fare_model")
+    clean_and_write(raw_trips(spark, folder), ws)
+    trips, day = spark.table(ws.table("cleaned_trips")), F.to_date("pickup_datetime")
+    save_fare_model(trips.where(day < F.lit(new_month)), ws.path("model"))
+    save_fare_model(trips.where((day >= F.lit(new_month)) & (day < F.lit(later))), ws.path("updated_model"), update=ws.path("model"))
+    rules = spark.read.parquet(ws.path("cleaned_trips_rules"))
+    return estimate_fares(rules.where(day >= F.lit(later)), ws.path("updated_model")).select(*R.key, "fare_amount", "predicted_fare")

@@ -92,3 +92,25 @@ def parse_csv_lines(lines: DataFrame, **cols) -> DataFrame:
     first file's header."""
     names = header_names(first_header(lines, **cols))
     return bind_fields(csv_records(lines, **cols), names)
+
+
+def parse_by_own_headers(lines: DataFrame, columns: Sequence[str], file_col: str = "file_name", line_no: str = "line_no",
+                         line: str = "line") -> DataFrame:
+    """Read CSV files held as lines whose headers may differ: the file's name and
+    ``columns``, each field under the name that its own file's header gives it.
+
+    Header names compare without byte-order mark, case and surrounding spaces.
+    Empty or missing fields are ''; a column that the file's header lacks is
+    NULL.  A header that names a column twice, or one that ``columns`` lacks, is
+    an error, as its fields would be lost.
+    """
+    names = F.transform(csv_fields(F.ltrim(strip_line(F.col(line)), F.lit(BOM))), lambda n: F.lower(F.trim(n)))
+    headers = lines.filter(F.col(line_no) == 1).select(file_col, names.alias("names"))
+    lost = headers.filter((F.size(F.array_distinct("names")) < F.size("names"))
+                          | (F.size(F.array_except("names", F.array(*map(F.lit, columns)))) > 0)).first()
+    if lost:
+        raise ValueError(f"the header of {lost[0]} has repeated or unknown names: {lost[1]}")
+    records = csv_records(lines, file_col, line_no, line).join(headers, file_col)
+    places = [F.array_position("names", F.lit(c)).cast("int") for c in columns]
+    return records.select(file_col, *(F.when(at > 0, F.coalesce(F.get("fields", at - 1), F.lit(""))).alias(c)
+                                      for at, c in zip(places, columns)))
