@@ -58,6 +58,11 @@ def unescape(text: str) -> str:
     return "".join(out) + text[at:]
 
 
+# Longer runs of one kind of character would overrun the encoder's stack.
+LONG_RUN = 4096
+CUT_RUNS = re.compile(rf"(\s{{{LONG_RUN}}}|\S{{{LONG_RUN}}})")
+
+
 def vocabulary(spark, path: str | None = None):
     """The rank file's bytes (under 2 MB), sent to each executor once."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -74,6 +79,13 @@ def tokenizer(data: bytes):
     return encoder, max(ranks.values()) + 2
 
 
+def encode_text(encoder, text: str) -> list[int]:
+    """Token ids of a text; very long runs of white space or of other characters, which the encoder can't take, are cut."""
+    if len(text) < LONG_RUN:
+        return encoder.encode_ordinary(text)
+    return [i for part in CUT_RUNS.split(text) if part for i in encoder.encode_ordinary(part)]
+
+
 def encode_turns(turns: DataFrame, vocab, trained_role: str = "assistant") -> DataFrame:
     """One row per turn: its token ids, and where its trained text begins and ends.
 
@@ -87,8 +99,8 @@ def encode_turns(turns: DataFrame, vocab, trained_role: str = "assistant") -> Da
         for batch in batches:
             ids, begin, end = [], [], []
             for role, text in zip(strings(batch, "role"), strings(batch, "text")):
-                head = [mark, *encoder.encode_ordinary(escape(role)), mark + 1]
-                body = encoder.encode_ordinary(escape(text))
+                head = [mark, *encode_text(encoder, escape(role)), mark + 1]
+                body = encode_text(encoder, escape(text))
                 ids.append(head + body + [mark + 2])
                 begin.append(len(head))
                 end.append(len(head) + len(body) if role == trained_role else len(head))

@@ -3,7 +3,7 @@
 If a test item occurs in a text with at most k edits, one of k + 1 pieces of
 the item occurs there unchanged.  One automaton finds the pieces of all items
 in a single pass over each text, and Myers' bit-parallel algorithm computes the
-edit distance around each hit.  Short items must occur unchanged, as whole words.
+edit distance around each hit.  Short items must occur as whole words.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.text import map_batches, strings
+from fareline.llm.text import map_batches, staged, strings
 
 log = logging.getLogger(__name__)
 
@@ -70,22 +70,36 @@ def inside_word(outer: str, inner: str) -> bool:
     return outer.isalnum() and inner.isalnum() and max(outer, inner) < "\u2e80"
 
 
-class Whole:
-    """A short item: no edits, and no other letters or digits right before or after it."""
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one):
+        last, row[0] = row[0], i + 1
+        for j, b in enumerate(other):
+            last, row[j + 1] = row[j + 1], min(last + (a != b), row[j] + 1, row[j + 1] + 1)
+    return row[-1]
+
 
-    budget = 0
+class Whole:
+    """A short item as whole words: its first and last character are unchanged, without letters or digits beside them."""
 
-    def __init__(self, length: int):
-        self.length = length
+    def __init__(self, item: str, budget: int):
+        self.item, self.budget = item, budget
 
     def near(self, text: str, start: int) -> int:
-        end = start + self.length
-        return int(start > 0 and inside_word(text[start - 1], text[start])
-                   or end < len(text) and inside_word(text[end], text[end - 1]))
+        """The distance of the closest such place that begins and ends within the budget of the expected one."""
+        def places(at: int) -> range:
+            return range(max(0, at - self.budget), min(len(text), at + self.budget + 1))
+
+        first = [a for a in places(start) if text[a] == self.item[0] and not (a and inside_word(text[a - 1], text[a]))]
+        last = [b for b in places(start + len(self.item) - 1)
+                if text[b] == self.item[-1] and not (b + 1 < len(text) and inside_word(text[b + 1], text[b]))]
+        return min((edit_distance(self.item, text[a:b + 1]) for a in first for b in last if a <= b), default=self.budget + 1)
 
 
 def automaton(items: list[tuple], edits: float, min_chars: int):
-    """The automaton of all items' pieces; items under ``min_chars`` are one piece.
+    """The automaton of all items' pieces.
+
+    Items under ``min_chars`` must also be whole words.
 
     Each piece knows where it lies and the ever longer stretches around it, up
     to the whole item.  n pieces together may have n - 1 edits; if a stretch
@@ -96,6 +110,7 @@ def automaton(items: list[tuple], edits: float, min_chars: int):
     pieces: dict[str, list] = {}
 
     def grow(item_id, text, cuts, i, j, around):
+        """Halve a stretch down to single pieces; ``around`` holds the stretches that it lies in."""
         if j - i == 1:
             pieces.setdefault(text[cuts[i]:cuts[j]], []).append((item_id, cuts[i], around))
             return
@@ -104,11 +119,9 @@ def automaton(items: list[tuple], edits: float, min_chars: int):
         grow(item_id, text, cuts, (i + j) // 2, j, around)
 
     for item_id, text in items:
-        if len(text) < min_chars:
-            pieces.setdefault(text, []).append((item_id, 0, (Whole(len(text)),)))
-            continue
         n = int(len(text) * edits) + 1
-        grow(item_id, text, [len(text) * i // n for i in range(n + 1)], 0, n, ())
+        grow(item_id, text, [len(text) * i // n for i in range(n + 1)], 0, n,
+             (Whole(text, n - 1),) if len(text) < min_chars else ())
     found = ahocorasick.Automaton()
     for piece, places in pieces.items():
         found.add_word(piece, (len(piece), places))
@@ -117,8 +130,8 @@ def automaton(items: list[tuple], edits: float, min_chars: int):
 
 
 def leaks(text: str, pieces) -> dict:
-    """Each item that the normalised text holds, with its fewest edits."""
-    found: dict = {}
+    """Each item that the text holds, with its fewest edits."""
+    text, found = normal(text), {}
     for end, (length, places) in pieces.iter(text):
         for item, at, around in places:
             if found.get(item) == 0:
@@ -173,9 +186,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, min_c
 
     An item may differ by ``edits`` times its length in letters, digits and
     word gaps; case and punctuation don't count.  The item set is matched in
-    blocks of at most ``block_chars`` characters, each a pass over the texts,
-    so the broadcast stays bounded for any benchmark.  Items under ``min_chars``
-    characters must occur without edits, as whole words.  Items too short to
+    blocks of at most ``block_chars`` characters, each a pass over the texts
+    whose results are written before the next one is broadcast.  Items under
+    ``min_chars`` characters must occur as whole words.  Items too short to
     tell from common phrases are not searched for: each has a row whose doc_id
     and distance are NULL.  NULL and empty texts match nothing.  Repeated
     documents repeat; repeated items count once; other columns are ignored.
@@ -185,21 +198,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, min_c
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, distance int"
     out = unsearched_items(benchmark).select(F.lit(None).cast(kinds["doc_id"]).alias("doc_id"), "item_id",
                                              F.lit(None).cast("int").alias("distance"))
-    for block in item_blocks(benchmark, block_chars):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+    blocks = item_blocks(benchmark, block_chars)
+    block = next(blocks, None)
+    while block:
+        shared, block = docs.sparkSession.sparkContext.broadcast(block), next(blocks, None)
 
         def match(batches, shared=shared):
             pieces = automaton(shared.value, edits, min_chars)
             for batch in batches:
                 rows = [(i, item, n) for i, text in enumerate(strings(batch, "text"))
-                        for item, n in leaks(normal(text), pieces).items()]
+                        for item, n in leaks(text, pieces).items()]
                 at, items, edit = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array(items, item_type),
                      pa.array(edit, pa.int32())], names=["doc_id", "item_id", "distance"])
 
         item_type = pa.string() if kinds["item_id"] == "string" else pa.int64()
-        out = out.union(map_batches(source, match, schema.replace("item_id int,", "item_id long,")))
+        found = map_batches(source, match, schema.replace("item_id int,", "item_id long,"))
+        if block:
+            found = staged(found, "leaks")
+            shared.unpersist()
+        out = out.union(found)
     return out
 
 
@@ -210,16 +229,23 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, min
     Items match as in ``find_leaks``.  Those too short to search for are logged
     as a warning; ``unsearched_items`` lists them.
     """
-    unsearched = sorted(r.item_id for r in unsearched_items(benchmark).toLocalIterator() if r.item_id is not None)
-    if unsearched:
-        log.warning("%d benchmark items are too short to search for: %s", len(unsearched), unsearched)
-    for block in item_blocks(benchmark, block_chars):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+    unsearched = unsearched_items(benchmark).where("item_id is not null")
+    number = unsearched.count()
+    if number:
+        some = [r.item_id for r in unsearched.orderBy("item_id").limit(20).collect()]
+        log.warning("%d benchmark items are too short to search for: %s", number, some)
+    blocks = item_blocks(benchmark, block_chars)
+    block = next(blocks, None)
+    while block:
+        shared, block = docs.sparkSession.sparkContext.broadcast(block), next(blocks, None)
 
         def clean(batches, shared=shared):
             pieces = automaton(shared.value, edits, min_chars)
             for batch in batches:
-                yield batch.filter(pa.array([not leaks(normal(t), pieces) for t in strings(batch, "text")], pa.bool_()))
+                yield batch.filter(pa.array([not leaks(t, pieces) for t in strings(batch, "text")], pa.bool_()))
 
         docs = map_batches(docs, clean, docs.schema)
+        if block:
+            docs = staged(docs, "clean")
+            shared.unpersist()
     return docs

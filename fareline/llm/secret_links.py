@@ -89,6 +89,17 @@ def near(part: tuple, others: list, distance: int, bounds: list[int]) -> bool:
                and bisect_left(bounds, others[j][0] + 1) == scope for j in (i - 1, i, i + 1))
 
 
+def merged(parts: list) -> list:
+    """Sorted parts with overlapping ones joined."""
+    found: list = []
+    for start, kind, end in parts:
+        if found and start < found[-1][2]:
+            found[-1] = (*found[-1][:2], max(end, found[-1][2]))
+        else:
+            found.append((start, kind, end))
+    return found
+
+
 def linked(text: str, base: list, distance: int) -> list[tuple[int, int, int]]:
     """The weak parts that complete a credential.
 
@@ -100,8 +111,8 @@ def linked(text: str, base: list, distance: int) -> list[tuple[int, int, int]]:
     if not weak:
         return []
     bounds = [m.end() for m in SCOPE_END.finditer(text)]
-    secrets = sorted([p for p in weak if p[1] == 4] + [p for p in base if p[1] != 1])
-    names = sorted([p for p in weak if p[1] != 4] + [p for p in base if p[1] == 1])
+    secrets = merged(sorted([p for p in weak if p[1] == 4] + [p for p in base if p[1] != 1]))
+    names = merged(sorted([p for p in weak if p[1] != 4] + [p for p in base if p[1] == 1]))
     return [p for p in weak if near(p, names if p[1] == 4 else secrets, distance, bounds)]
 
 

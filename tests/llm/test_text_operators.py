@@ -131,6 +131,34 @@ def test_leaks_survive_small_edits_only(spark):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
 
 
+def test_short_items_may_have_edits_in_proportion(spark):
+    # Benchmark items made up for the test.
+    item = "which river flows through old quebek"
+    texts = [item.replace("river", "rivar"), f"ask: {item.title()}?", f"sub{item}ish", item.replace("old", "the new"), "river flows"]
+    tests = spark.createDataFrame([(7, item), (8, words(3, 30)), (9, words(4, 30))], "item_id long, text string")
+    for block_chars in (1_000_000, 50):
+        found = decontaminate.find_leaks(frame(spark, texts), tests, block_chars=block_chars).collect()
+        assert {r.doc_id: r.distance for r in found} == {0: 1, 1: 0}
+        assert decontaminate.remove_leaks(frame(spark, texts), tests, block_chars=block_chars).count() == 3
+
+
+def test_overlapping_spans_do_not_hide_a_link(spark):
+    # Credentials made up for the test.
+    text = "token=" + "Zz" * 8 + "0a" * 16 + "Q" * 60 + " and so on " * 12 + "user: marta"
+    for t in (text, text.replace("0a" * 16, "xY" * 16)):
+        found = secret_links.find_secrets(frame(spark, [t])).first()
+        assert "marta" in t[found.spans[-1].start:found.spans[-1].end]
+
+
+def test_very_long_runs_of_one_kind_read_back(spark):
+    # Chat turns made up for the test.
+    texts = [" " * 2_000_000, "\n" * 1_000_500 + "x", "a" * 1_000_000]
+    df = spark.createDataFrame([(i, 0, "assistant", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    vocab = chat_tokens.vocabulary(spark)
+    got = {r.conv_id: r for r in chat_tokens.read_chats(chat_tokens.format_chats(df, vocab), vocab).collect()}
+    assert {i: got[i].loss_chars for i in got} == {i: len(t) for i, t in enumerate(texts)}
+
+
 def test_short_items_match_as_whole_words(spark, caplog):
     # Benchmark items made up for the test.
     docs = frame(spark, ["quiz: Who wrote Hamlet? Shakespeare", "who wrote hamlets", "\u201cWho wrote Hamlet\u201d", "who wrote",
