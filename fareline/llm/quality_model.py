@@ -159,8 +159,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Quali
 
     ``labels`` has doc_id and quality (0 or 1; others are ignored).  Training
     uses about ``sample`` labelled documents, half of each class, chosen by
-    hash; a fifth of them is held out for calibration.  None if a class has no
-    documents.
+    hash; a fifth of them is held out for calibration.  Probabilities are
+    corrected for the classes' true shares, so they mean the same for any
+    ``sample``.  None if a class has no documents.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
@@ -168,7 +169,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Quali
     if len(sizes) < 2:
         return None
     spread = (F.xxhash64("doc_id", F.lit("sample")) / F.lit(2.0**64)) + 0.5
-    share = F.when(F.col("quality") == 1, min(1.0, sample / 2 / sizes[1])).otherwise(min(1.0, sample / 2 / sizes[0]))
+    drawn = [min(1.0, sample / 2 / sizes[quality]) for quality in (0, 1)]
+    share = F.when(F.col("quality") == 1, drawn[1]).otherwise(drawn[0])
     chosen = F.broadcast(known.where(spread < share))  # about ``sample`` rows of two numbers
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
 
@@ -194,7 +196,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Quali
     margin = F.element_at(vector_to_array("rawPrediction"), 2)
     pairs = fitted.transform(test).select("label", margin.alias("margin")).collect()  # a fifth of the bounded sample
     slope, offset = calibrate(np.array([p.margin for p in pairs]), np.array([p.label for p in pairs]))
-    return QualityModel(fitted.coefficients.toArray().astype(np.float32), slope, slope * fitted.intercept + offset)
+    return QualityModel(fitted.coefficients.toArray().astype(np.float32), slope,
+                        slope * fitted.intercept + offset + float(np.log(drawn[0] / drawn[1])))
 
 
 def judged(text: bytes, model: QualityModel | None, rules: QualityRules) -> tuple:

@@ -252,8 +252,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, budget: int = 3, leaves:
 def keep_one_each(docs: DataFrame, **options) -> DataFrame:
     """The documents, all columns, reduced to the one with the smallest doc_id of each group.
 
-    Of repeated rows with that doc_id, one stays.  Groups that have no doc_id
-    at all keep all their rows.
+    Of repeated rows with that doc_id, one stays.  Rows without a doc_id all
+    stay, as they can't be told apart.
     """
     found = near_duplicates(docs, **options)
     first = found.where("doc_id = component_id").select(F.col("doc_id").alias("__id")).distinct()
