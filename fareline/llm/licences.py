@@ -15,6 +15,10 @@ from fareline.operators.clean import evaluate_once
 
 # Usual notices of each licence family.
 NOTICES = {
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation.",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -25,17 +29,31 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ],
+    "Boost": [
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
     "Creative Commons": [
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
+    "Eclipse": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -47,14 +65,19 @@ NOTICES = {
 }
 # Titles and identifiers.  They have so few words that all must be there, side by side.
 TITLES = {
+    "AGPL": ["GNU Affero General Public License", "SPDX-License-Identifier: AGPL-3.0"],
     "Apache": ["Apache License", "Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "SPDX-License-Identifier: BSD",
             "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause"],
+    "Boost": ["Boost Software License", "SPDX-License-Identifier: BSL-1.0"],
     "Creative Commons": ["Creative Commons Attribution", "Creative Commons License", "Creative Commons Legal Code",
                          "SPDX-License-Identifier: CC", "SPDX-License-Identifier: CC-BY-4.0",
                          "SPDX-License-Identifier: CC-BY-SA-4.0", "SPDX-License-Identifier: CC0-1.0"],
+    "Eclipse": ["Eclipse Public License", "SPDX-License-Identifier: EPL-1.0", "SPDX-License-Identifier: EPL-2.0"],
     "GPL": ["GNU General Public License", "GNU General Public License, Version 2", "GNU General Public License, Version 3",
             "SPDX-License-Identifier: GPL", "SPDX-License-Identifier: GPL-2.0", "SPDX-License-Identifier: GPL-3.0"],
+    "ISC": ["ISC License", "SPDX-License-Identifier: ISC"],
+    "LGPL": ["GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1", "SPDX-License-Identifier: LGPL-3.0"],
     "MIT": ["MIT License", "SPDX-License-Identifier: MIT"],
     "MPL": ["Mozilla Public License", "Mozilla Public License, Version 2.0", "SPDX-License-Identifier: MPL-2.0"],
 }

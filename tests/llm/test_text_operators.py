@@ -201,6 +201,20 @@ def test_licence_notices_are_told_from_prose(spark):
     assert got == {(60, 0): "MIT", (62, 1): "Apache"}
 
 
+def test_similar_licence_families_are_told_apart(spark):
+    gnu = ("This {} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as\n"
+           "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that "
+           "the above\ncopyright notice and this permission notice appear in all copies.")
+    texts = {gnu.format("program", ""): "GPL", gnu.format("library", "Lesser "): "LGPL", gnu.format("program", "Affero "): "AGPL", isc: "ISC",
+             "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)": "Boost",
+             "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0": "Eclipse",
+             "SPDX-License-Identifier: LGPL-3.0": "LGPL", "SPDX-License-Identifier: ISC": "ISC"}
+    plain = [words(i, 30) + "\n" + words(i + 99, 12) for i in range(60)]
+    got = {r.doc_id: r.family for r in licences.find_licences(frame(spark, [*texts, *plain])).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_wrapped_notices_titles_and_identifiers_are_found(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
            "of this software and associated documentation files (the \"Software\"), to deal\n"
@@ -216,11 +230,12 @@ def test_wrapped_notices_titles_and_identifiers_are_found(spark):
     texts = [f"MIT License\n\n{mit}", f"{around}\n{bsd}\n{around}", f"{around}\n\n{gpl}\n\n{around}",
              "// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: GPL-2.0-or-later\n" + around,
              "SPDX-License-Identifier: ISC", "Apache License\nVersion 2.0, January 2004",
-             "Released under the MIT License.\nLicensed under CC BY-NC 4.0.", mit.replace(" ", "\n", 12)]
+             "Released under the MIT License.\nLicensed under CC BY-NC 4.0.", mit.replace(" ", "\n", 12),
+             "SPDX-License-Identifier: Unlisted-1.0"]
     texts += [words(i, 30) + "\n" + words(i + 99, 12) for i in range(60)]
     got = sorted((r.doc_id, r.place, r.family) for r in licences.find_licences(frame(spark, texts)).collect())
     assert got == [(0, 0, "MIT"), (0, 2, "MIT"), (1, 1, "BSD"), (2, 2, "GPL"), (3, 0, "MIT"), (4, 0, "GPL"),
-                   (6, 0, "Apache"), (7, 0, "MIT"), (7, 1, "Creative Commons"), (8, 0, "MIT")]
+                   (5, 0, "ISC"), (6, 0, "Apache"), (7, 0, "MIT"), (7, 1, "Creative Commons"), (8, 0, "MIT")]
 
 
 def test_mix_meets_its_targets(spark):
