@@ -112,7 +112,7 @@ REASONS = ["incomplete", "fare", "payment", "distance", "duplicate", "implausibl
 
 
 def removal_reasons(raw: DataFrame, row_id: Sequence[str],
-                    rules: TripRules = DEFAULT_RULES) -> DataFrame:
+                    rules: TripRules = DEFAULT_RULES, work: str | None = None) -> DataFrame:
     """Every raw row that the cleaning removes, text unchanged, with the first
     rule that removed it.
 
@@ -126,6 +126,9 @@ def removal_reasons(raw: DataFrame, row_id: Sequence[str],
     instead of a window that would hold the whole group in one task.
     Removed rows plus the raw rows of the cleaned output give the raw table
     back exactly, repeats included.
+
+    With a folder ``work`` the typed rows are written there once, so ``raw`` is
+    read and cast a single time; otherwise each of the three steps reads it.
     """
     raw_cols = [c for c in raw.columns if c not in row_id]
     renamed = {c: rules.renames.get(c, c) for c in raw_cols}
@@ -144,6 +147,9 @@ def removal_reasons(raw: DataFrame, row_id: Sequence[str],
     for stage, keep in stage_filters(rules):
         reason = reason.when(~keep, F.lit(stage))
     tagged = typed.withColumn("reason", reason)
+    if work:
+        tagged.write.parquet(work)
+        tagged = raw.sparkSession.read.schema(tagged.schema).parquet(work)
 
     failed = tagged.filter(F.col("reason").isNotNull()).select("_raw", "reason")
     passing = tagged.filter(F.col("reason").isNull()).drop("reason")

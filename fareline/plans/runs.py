@@ -129,8 +129,8 @@ def removed_trip_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Write every removed raw row with its reason to a quarantine table."""
     raw = spark.read.parquet(f"{folder}/raw_trips.parquet").select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    removed = Q.removal_reasons(raw, ["_file", "_row"], R)
     ws = Workspace.create(spark, "quarantine")
+    removed = Q.removal_reasons(raw, ["_file", "_row"], R, work=ws.path("typed_trips"))
     removed.write.mode("overwrite").parquet(ws.path("removed_trips"))
     return spark.read.parquet(ws.path("removed_trips"))
 
