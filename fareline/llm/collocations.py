@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fareline.llm.text import map_batches, staged, utf8
 
 BREAKS = bytes.maketrans(b".;:!?\n\v\f\r", b"," * 9)  # phrases don't cross these marks; a comma stands for all
-BLOCK = 8 << 20  # bytes of text that are counted at a time
+BLOCK = 3 << 20  # bytes of text that are counted at a time
 PART_BYTES = 4 << 20  # bytes of text for each part of the phrases
 STREAM = "part int, lang string, phrases string, counts array<long>"
 
@@ -69,6 +69,7 @@ def phrase_counts(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.repeat(lang, len(used)), lines,
                                               pa.ListArray.from_arrays(cuts, pa.array(counts[order]))],
                                              names=["part", "lang", "phrases", "counts"])
+        pa.default_memory_pool().release_unused()
 
     def count(batches):
         held, size = {}, 0
@@ -98,6 +99,7 @@ def phrase_counts(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
                 if held and now != key:
                     yield merged(held, key[1])
                     held = []
+                    pa.default_memory_pool().release_unused()
                 key = now
                 lines = pc.split_pattern(row.column("phrases"), "\n").flatten()
                 held.append(pa.table({"phrase": lines, "count": row.column("counts").flatten()}))
