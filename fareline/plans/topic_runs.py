@@ -174,7 +174,7 @@ def stream_revenue_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
 # --- CSV files -------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's CSV lines table, spread over the cores."""
+    """The folder's CSV lines table."""
     return spark.read.parquet(f"{folder}/trip_csv_lines.parquet")
 
 

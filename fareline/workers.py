@@ -1,8 +1,8 @@
 """Let Python workers run this package's UDFs without installing it.
 
-The few operators that run Python on the executors (the forest's growing and
-scoring, the streaming state of kept trips) are serialized by value, so
-executors only need PySpark, NumPy and pandas.
+The few operators that run Python on the executors are serialized by value, so
+executors only need PySpark, NumPy, pandas and PyArrow, and for text corpora
+the packages that the README names.
 """
 
 from __future__ import annotations
