@@ -1,8 +1,8 @@
 """Streaming ingest into the all-text raw table.
 
 The column names are fixed before the stream starts (from the header
-message, read as a small batch query).  Every micro-batch is decoded once;
-its rows and its rejects are written into the batch's own ``load_id``
+message, read as a small batch query).  Every micro-batch is read once; its
+rows and its rejects are written into the batch's own ``load_id``
 partition of the raw and reject tables, so a replayed batch replaces itself
 and each message lands exactly once.  Progress lives in the checkpoint, not
 in the tables.
@@ -58,12 +58,14 @@ def ingest_topic(spark: SparkSession, topic: Topic, header: str, columns: Sequen
     width = len(columns)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_messages(batch, header, width).persist()
+        # Undecoded messages take a fraction of the room that their fields need.
+        messages = batch.persist()
         try:
+            classified = classify_messages(messages, header, width)
             append_load(decoded_rows(classified, columns), table, f"{tag}-{batch_id}")
             append_load(rejected(classified), rejects, f"{tag}-{batch_id}")
         finally:
-            classified.unpersist()
+            messages.unpersist()
 
     stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=max_files_per_trigger,
                         max_offsets_per_trigger=max_offsets_per_trigger)

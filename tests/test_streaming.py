@@ -14,6 +14,7 @@ from fareline.sources import messages as MSG
 from fareline.sources import tables as T
 from fareline.sources.topic import Topic, read_topic
 from fareline.streaming import cleaned as SC
+from fareline.streaming import ingest
 
 
 def batch_decoded(spark, folder):
@@ -50,6 +51,27 @@ def test_restart_adds_no_rows_and_segments_load_once(spark, sf001):
     assert spark.table(ws.table("rejected_messages")).count() == rejects.count()
 
 
+def test_a_batch_keeps_only_undecoded_messages_in_memory(spark, monkeypatch):
+    ws = Workspace.create(spark, "memory_test")
+    header = ",".join(f"c{i}" for i in range(20))
+    value = F.when(F.col("id") == 0, header).otherwise(F.concat_ws(",", *[(F.col("id") * 7919 + i).cast("string") for i in range(20)]))
+    (spark.range(0, 20_000, 1, 1).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.current_timestamp().alias("ts"),
+                                         F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"))
+     .write.parquet(ws.path("topic")))
+    held, append = [], ingest.append_load
+
+    def load(*args):
+        append(*args)
+        held.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(ingest, "append_load", load)
+    TR.consume_into(spark, "", ws, topic=Topic(path=ws.path("topic")))
+    assert spark.table(ws.table("raw_trips")).count() == 19_999
+    size = read_topic(spark, Topic(path=ws.path("topic"))).agg(F.sum(F.length("value"))).first()[0]
+    assert held and max(held) < 1.5 * size
+
+
 def test_clean_stream_equals_batch_cleaning(spark, sf001):
     rows, _ = batch_decoded(spark, sf001)
     expected = clean_trip_rules(rows)
