@@ -283,3 +283,23 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     for s in range(8):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
     assert sharding.shard_documents(docs.limit(0), 8).count() == 0
+
+
+def test_repeats_across_blocks_leave_texts_in_place(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 2000)
+    shared, long = words(200, 60), words(201, 700)
+    texts = [f"{words(300 + i, 40)} {shared} {words(400 + i, 30)}" for i in range(30)] + [long, long, *ODD]
+    docs = frame(spark, texts).union(frame(spark, texts[:2])).union(frame(spark, [shared]).withColumn("doc_id", F.lit(None)))
+    found = repeats.remove_repeats(docs, hashed=True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the answers; texts are read by block
+    got = sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in found.collect()), key=str)
+    first, want = {}, [(None, 60, 0, hashlib.sha256(shared.encode()).hexdigest())]
+    for i, text in enumerate(texts):
+        own, gone = (text or "").split(), set()
+        for j in range(len(own) - 12):
+            if first.setdefault(tuple(own[j:j + 13]), i) < i:
+                gone |= set(range(j, j + 13))
+        kept = " ".join(w for j, w in enumerate(own) if j not in gone)
+        want += [(i, len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest())] * (2 if i < 2 else 1)
+    assert got == sorted(want, key=str)
