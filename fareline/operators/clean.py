@@ -16,6 +16,8 @@ from fareline.functions.casts import cast_as
 from fareline.functions.time import whole_second_minutes
 from fareline.preset import DEFAULT_RULES, TripRules
 
+CASTS_AT_ONCE = 5  # columns
+
 
 def normalize_names(df: DataFrame) -> DataFrame:
     """Lower-case every column name; fail when two names would collide."""
@@ -34,13 +36,16 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def cast_columns(df: DataFrame, types: dict[str, str], default: str = "string") -> DataFrame:
-    """Cast every column by the type map in one projection, keeping order.
+def cast_columns(df: DataFrame, types: dict[str, str], default: str = "string",
+                 only: Sequence[str] | None = None) -> DataFrame:
+    """Cast every column (or ``only`` some) by the type map in one projection, keeping order.
 
     Columns missing from the map get ``default``; map entries missing from the
     table are ignored.  Casts are lenient (see ``fareline.functions.casts``).
     """
-    return df.select(*[cast_as(F.col(c), types.get(c, default)).alias(c) for c in df.columns])
+    cast = df.columns if only is None else only
+    return df.select(*[cast_as(F.col(c), types.get(c, default)).alias(c) if c in cast else F.col(c)
+                       for c in df.columns])
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
@@ -115,8 +120,15 @@ def reject_where(df: DataFrame, condition: Column) -> DataFrame:
 
 def typed_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Raw text trips renamed and cast by the preset type map (each cast
-    evaluated once per row, see ``evaluate_once``)."""
-    return evaluate_once(cast_columns(rename_columns(raw, rules.renames), rules.types))
+    evaluated once per row, see ``evaluate_once``).
+
+    A few columns are cast at a time: the code generated for all 20 casts
+    together is too long for the JVM to compile, and runs at half the speed.
+    """
+    df = rename_columns(raw, rules.renames)
+    for k in range(0, len(df.columns), CASTS_AT_ONCE):
+        df = evaluate_once(cast_columns(df, rules.types, only=df.columns[k:k + CASTS_AT_ONCE]))
+    return df
 
 
 def short_expensive(rules: TripRules = DEFAULT_RULES) -> Column:

@@ -3,8 +3,11 @@ filters and columns pushed to the scan."""
 
 from __future__ import annotations
 
-from fareline.operators.clean import clean_trip_rules
+import re
+
+from fareline.operators.clean import clean_trip_rules, typed_trips
 from fareline.operators.insights import scatter_points
+from fareline.preset import RAW_TRIP_COLUMNS
 
 
 def plan(df) -> str:
@@ -18,6 +21,13 @@ def test_rule_cleaning_has_one_shuffle_and_no_python(spark, sf001):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_typing_code_is_short_enough_to_be_compiled(spark, scratch, capsys):
+    spark.range(10).selectExpr(*[f"cast(id as string) as {c}" for c in RAW_TRIP_COLUMNS]).write.parquet(f"{scratch}/raw")
+    typed_trips(spark.read.parquet(f"{scratch}/raw")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
+
+
 def test_chart_points_read_only_their_columns(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_trips.parquet")
     text = plan(scatter_points(clean_trip_rules(raw)))
